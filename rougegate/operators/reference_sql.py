@@ -270,3 +270,183 @@ SELECT retry_count,
        count(*) AS pairs
 FROM ({_SCORED_RESPONSES}) GROUP BY ALL
 """
+
+
+# -- corpus -------------------------------------------------------------------
+
+def _strip(expr: str) -> str:
+    return f"trim({expr}, {WHITESPACE_SQL})"
+
+
+#: prepare_questions: question text and stripped reference per corpus row.
+PREPARED_QUESTIONS_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(id AS VARCHAR) AS question_id,
+         {_strip("coalesce(question_title, '') || ' ' || coalesce(question_content, '')")}
+             AS question_text,
+         {_strip("coalesce(best_answer, '')")} AS answer_ref
+  FROM qa_corpus)
+WHERE question_text <> ''
+"""
+
+SCAN_CORPUS_SQL = """
+SELECT id, question_title, question_content, best_answer FROM qa_corpus
+"""
+
+SKIP_ANSWERED_SQL = f"""
+SELECT * FROM ({PREPARED_QUESTIONS_SQL}) p
+WHERE NOT EXISTS (SELECT 1 FROM stored_answers s WHERE s.question_id = p.question_id)
+"""
+
+ANSWERED_HITS_SQL = f"""
+SELECT p.question_id, p.question_text, s.llm_answer, s.score
+FROM ({PREPARED_QUESTIONS_SQL}) p JOIN stored_answers s USING (question_id)
+"""
+
+TOKENIZE_TEXTS_SQL = f"""
+SELECT id, {_tokens('best_answer')} AS tokens FROM qa_corpus
+"""
+
+# -- generation -----------------------------------------------------------------
+
+#: One row per (question_id, retry_count) of the recorded model: the calls a
+#: generation makes, whether it succeeds, its waits, latency and answer.
+GENERATIONS_SQL = f"""
+WITH calls AS (
+  SELECT DISTINCT question_id, retry_count, call_no, outcome, error_message, reply_text,
+         latency_ms, coalesce(contains(lower(error_message), 'quota'), false) AS quota
+  FROM model_replies WHERE call_no BETWEEN 1 AND 3),
+g AS (
+  SELECT question_id, retry_count,
+         min(call_no) FILTER (WHERE outcome = 'ok') AS ok_call,
+         max(call_no) AS last_call
+  FROM calls GROUP BY question_id, retry_count),
+made AS (
+  SELECT g.question_id, g.retry_count, coalesce(g.ok_call, g.last_call) AS n_calls, g.ok_call,
+         c.call_no, c.quota, c.latency_ms, c.reply_text
+  FROM g JOIN calls c USING (question_id, retry_count)
+  WHERE c.call_no <= coalesce(g.ok_call, g.last_call))
+SELECT question_id, retry_count, n_calls::INTEGER AS calls, ok_call IS NOT NULL AS succeeded,
+       (ok_call - 1)::INTEGER AS llm_retries,
+       coalesce(sum(CASE WHEN call_no < n_calls THEN
+                     CASE WHEN quota THEN 3600000 ELSE least(2 ** call_no, 60) * 1000 END
+                END), 0)::BIGINT AS wait_ms,
+       CASE WHEN ok_call IS NOT NULL THEN
+            (sum(latency_ms) + coalesce(sum(CASE WHEN call_no < n_calls THEN
+                 CASE WHEN quota THEN 3600000 ELSE least(2 ** call_no, 60) * 1000 END END), 0)
+            )::BIGINT END AS llm_latency_ms,
+       CASE WHEN ok_call IS NOT NULL THEN
+            {_strip("coalesce(max(reply_text) FILTER (WHERE call_no = ok_call), '')")} END
+           AS answer_llm,
+       CASE WHEN ok_call IS NULL THEN
+            CASE WHEN bool_or(quota) FILTER (WHERE call_no = n_calls) THEN 'quota'
+                 ELSE 'error' END END AS last_error
+FROM made GROUP BY question_id, retry_count, n_calls, ok_call
+"""
+
+ATTEMPTS_SQL = f"""
+SELECT r.msg_offset, r.question_id, r.question_text, r.retry_count, r.trace_id, r.answer_ref,
+       coalesce(g.calls, 0) AS calls, coalesce(g.succeeded, false) AS succeeded,
+       g.llm_retries, coalesce(g.wait_ms, 0) AS wait_ms, g.llm_latency_ms, g.answer_llm,
+       g.last_error
+FROM ({VALID_REQUESTS_FULL_SQL}) r
+LEFT JOIN ({GENERATIONS_SQL}) g
+  ON g.question_id = r.question_id AND g.retry_count = coalesce(r.retry_count, 0)
+"""
+
+GENERATE_WITH_RETRIES_SQL = f"""
+SELECT msg_offset AS source_offset, question_id, calls, succeeded, llm_retries, wait_ms
+FROM ({ATTEMPTS_SQL})
+"""
+
+GENERATE_ANSWERS_SQL = f"""
+SELECT msg_offset AS source_offset, question_id, retry_count, answer_llm
+FROM ({ATTEMPTS_SQL}) WHERE succeeded
+"""
+
+MEASURE_CALLS_SQL = f"""
+SELECT msg_offset AS source_offset, question_id, llm_latency_ms, llm_retries
+FROM ({ATTEMPTS_SQL}) WHERE succeeded
+"""
+
+FAILED_GENERATIONS_SQL = f"""
+SELECT msg_offset AS source_offset, question_id, retry_count, calls, last_error
+FROM ({ATTEMPTS_SQL}) WHERE NOT succeeded
+"""
+
+WORKER_STREAM_SQL = f"""
+SELECT msg_offset AS source_offset, question_id, retry_count, trace_id, answer_llm,
+       llm_retries, llm_latency_ms
+FROM ({ATTEMPTS_SQL}) WHERE succeeded
+"""
+
+# -- stored tables and reports -----------------------------------------------------
+
+_ACCEPTED_UPDATES = f"""
+SELECT msg_offset, msg_time, {_id_text()} AS question_id, {_js('answer_llm')} AS answer_llm,
+       CASE WHEN {_is_num('quality_score')} THEN try_cast({_js('quality_score')} AS DOUBLE) END
+           AS quality_score
+FROM (SELECT msg_offset, msg_time, value FROM accepted_topic WHERE {DECODE_OK})
+WHERE {_truthy_id()} AND {_is_str('answer_llm')}
+"""
+
+LATEST_PER_KEY_SQL = f"""
+SELECT question_id, max(msg_offset) AS last_offset,
+       arg_max(answer_llm, msg_offset) AS answer_llm,
+       arg_max(quality_score, msg_offset) AS quality_score,
+       min(msg_time) AS first_time, count(*) AS updates
+FROM ({_ACCEPTED_UPDATES}) GROUP BY question_id
+"""
+
+RETRY_SCORE_SUMMARY_SQL = """
+SELECT question_id, count(*) AS events, max(retry_count) AS max_retry_count,
+       min(quality_score) AS min_score, max(quality_score) AS max_score,
+       avg(quality_score) AS avg_score
+FROM stored_scores GROUP BY question_id
+"""
+
+LATENCY_SUMMARY_SQL = """
+SELECT llm_retries, count(*) AS questions, avg(llm_latency_ms::DOUBLE) AS avg_latency_ms,
+       max(llm_latency_ms) AS max_latency_ms,
+       count(*) FILTER (WHERE llm_latency_ms >= 3600000) AS hour_waits
+FROM stored_metrics GROUP BY llm_retries
+"""
+
+RESCORE_STORED_ANSWERS_SQL = f"""
+WITH pairs AS (
+  SELECT s.question_id, s.score AS stored_score, coalesce(s.llm_answer, '') AS answer_llm,
+         {_strip("coalesce(c.best_answer, '')")} AS answer_ref
+  FROM stored_answers s JOIN qa_corpus c ON s.question_id = CAST(c.id AS VARCHAR)),
+o AS ({overlap_sql("SELECT question_id, answer_ref, answer_llm FROM pairs", "question_id")})
+SELECT pairs.question_id, stored_score, {_f1('o.m', 'o.n', 'o.lcs')} AS new_score,
+       {_f1('o.m', 'o.n', 'o.lcs')} >= 0.5 AS accepted
+FROM pairs JOIN o USING (question_id)
+"""
+
+DRAWS_PER_QUESTION_SQL = f"""
+SELECT question_id, count(*) AS requests,
+       count(*) FILTER (WHERE coalesce(retry_count, 0) = 0) AS new_requests,
+       count(*) FILTER (WHERE coalesce(retry_count, 0) <> 0) AS requeues
+FROM ({VALID_REQUESTS_SQL}) GROUP BY question_id
+"""
+
+PENDING_BACKLOG_SQL = f"""
+SELECT r.msg_offset, r.question_id, r.retry_count, r.trace_id
+FROM ({VALID_REQUESTS_FULL_SQL}) r
+WHERE r.trace_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM ({DECODED_RESPONSES_SQL}) d WHERE d.trace_id = r.trace_id)
+"""
+
+
+def _repeats(topic: str, table: str) -> str:
+    return f"""
+SELECT '{topic}' AS topic, msg_offset, min(msg_offset) OVER (PARTITION BY value) AS first_offset
+FROM {table} WHERE value IS NOT NULL AND value <> ''
+"""
+
+
+REDELIVERED_RECORDS_SQL = f"""
+SELECT * FROM ({' UNION ALL '.join(_repeats(t, f'{t}_topic')
+                                   for t in ('pending', 'response', 'accepted', 'retry'))})
+WHERE msg_offset > first_offset
+"""
