@@ -6,108 +6,116 @@ is then inspected by its JSON type (``schema_of_variant``) before it is cast:
 variant cast would turn ``"1"`` or ``1.5`` into the integer 1, both of which
 the validation rules must refuse.
 
-A field's type is NULL when the key is absent and ``'VOID'`` for a JSON
-``null``.
+:func:`parse_record` extracts every field a consumer needs and its JSON type
+into columns of their own (``_f_<name>`` and ``_t_<name>``) in projections
+that run once per record.  The accessors of :class:`JsonRecord` return Spark
+SQL expression text over those columns; a consumer combines them into a
+few ``expr`` calls, so building a decoder costs a handful of round trips to
+the JVM rather than one per expression node.  A field's type is NULL when the
+key is absent and ``'VOID'`` for a JSON ``null``.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from pyspark.sql import DataFrame
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+INT_TYPES = "('TINYINT', 'SMALLINT', 'INT', 'BIGINT')"
+NUM_TYPES = "('TINYINT', 'SMALLINT', 'INT', 'BIGINT', 'DOUBLE', 'FLOAT')"
 
-INT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
-
-@dataclass(frozen=True)
 class JsonRecord:
-    """Field accessors over a parsed message in column ``variant``."""
-
-    variant: str = "_v"
-
-    @property
-    def v(self) -> Column:
-        return F.col(self.variant)
+    """SQL expression text for the fields :func:`parse_record` extracted."""
 
-    def path(self, name: str) -> str:
-        return f"$['{name}']"
+    @staticmethod
+    def field(name: str) -> str:
+        return f"`_f_{name}`"
 
-    def jtype(self, name: str) -> Column:
+    @staticmethod
+    def jtype(name: str) -> str:
         """JSON type name of a field; NULL if absent, 'VOID' if JSON null."""
-        return F.schema_of_variant(F.variant_get(self.v, self.path(name), "variant"))
+        return f"`_t_{name}`"
 
-    def get(self, name: str, spark_type: str) -> Column:
-        return F.try_variant_get(self.v, self.path(name), spark_type)
+    def get(self, name: str, spark_type: str) -> str:
+        return f"try_variant_get({self.field(name)}, '$', '{spark_type}')"
 
     # -- type tests -------------------------------------------------------
-    def missing(self, name: str) -> Column:
+    def missing(self, name: str) -> str:
         """Absent or JSON null."""
-        t = self.jtype(name)
-        return t.isNull() | (t == "VOID")
+        return f"coalesce({self.jtype(name)} = 'VOID', true)"
 
-    def is_string(self, name: str) -> Column:
-        return F.coalesce(self.jtype(name) == "STRING", F.lit(False))
+    def is_string(self, name: str) -> str:
+        return f"coalesce({self.jtype(name)} = 'STRING', false)"
 
-    def is_integer(self, name: str) -> Column:
-        return F.coalesce(self.jtype(name).isin(*INT_TYPES), F.lit(False))
+    def is_integer(self, name: str) -> str:
+        return f"coalesce({self.jtype(name)} IN {INT_TYPES}, false)"
 
-    def is_number(self, name: str) -> Column:
+    def is_number(self, name: str) -> str:
         t = self.jtype(name)
-        return F.coalesce(t.isin(*INT_TYPES, "DOUBLE", "FLOAT") | t.startswith("DECIMAL"),
-                          F.lit(False))
+        return f"coalesce({t} IN {NUM_TYPES} OR startswith({t}, 'DECIMAL'), false)"
 
-    def is_whole_number(self, name: str) -> Column:
+    def is_whole_number(self, name: str) -> str:
         """A JSON number without a fractional part (``2`` or ``2.0``)."""
-        t = self.jtype(name)
-        whole_decimal = t.startswith("DECIMAL") & t.endswith(",0)")
-        dbl = self.get(name, "double")
-        whole_double = t.isin("DOUBLE", "FLOAT") & (dbl == F.floor(dbl))
-        return F.coalesce(t.isin(*INT_TYPES) | whole_decimal | whole_double, F.lit(False))
+        t, dbl = self.jtype(name), self.get(name, "double")
+        return (f"coalesce({t} IN {INT_TYPES} "
+                f"OR (startswith({t}, 'DECIMAL') AND endswith({t}, ',0)')) "
+                f"OR ({t} IN ('DOUBLE', 'FLOAT') AND {dbl} = floor({dbl})), false)")
 
     # -- values -----------------------------------------------------------
-    def string(self, name: str) -> Column:
+    def string(self, name: str) -> str:
         """The field if it is a JSON string, else NULL."""
-        return F.when(self.is_string(name), self.get(name, "string"))
+        return f"CASE WHEN {self.is_string(name)} THEN {self.get(name, 'string')} END"
 
-    def id_text(self, name: str) -> Column:
+    def id_text(self, name: str) -> str:
         """A string as is, a number as its decimal text, else NULL."""
-        return F.when(self.is_string(name) | self.is_number(name), self.get(name, "string"))
+        return (f"CASE WHEN {self.is_string(name)} OR {self.is_number(name)} "
+                f"THEN {self.get(name, 'string')} END")
 
-    def truthy_id(self, name: str) -> Column:
+    def truthy_id(self, name: str) -> str:
         """True for a non-empty string or a non-zero number (JavaScript truthiness
         restricted to the two types an id may have)."""
-        return F.coalesce(
-            (self.is_string(name) & (self.get(name, "string") != ""))
-            | (self.is_number(name) & (self.get(name, "double") != 0)),
-            F.lit(False))
+        return (f"coalesce(({self.is_string(name)} AND {self.get(name, 'string')} != '') "
+                f"OR ({self.is_number(name)} AND {self.get(name, 'double')} != 0), false)")
 
-    def integer(self, name: str) -> Column:
+    def integer(self, name: str) -> str:
         """The field as INT if it is a JSON integer that fits, else NULL."""
-        return F.when(self.is_integer(name), self.get(name, "int"))
+        return f"CASE WHEN {self.is_integer(name)} THEN {self.get(name, 'int')} END"
 
-    def whole_integer(self, name: str) -> Column:
-        return F.when(self.is_whole_number(name), self.get(name, "int"))
+    def whole_integer(self, name: str) -> str:
+        return f"CASE WHEN {self.is_whole_number(name)} THEN {self.get(name, 'int')} END"
 
-    def double(self, name: str) -> Column:
+    def bigint(self, name: str) -> str:
+        return f"CASE WHEN {self.is_integer(name)} THEN {self.get(name, 'bigint')} END"
+
+    def double(self, name: str) -> str:
         """The field as DOUBLE if it is a JSON number, else NULL."""
-        return F.when(self.is_number(name), self.get(name, "double"))
+        return f"CASE WHEN {self.is_number(name)} THEN {self.get(name, 'double')} END"
+
+
+DECODE_ERROR_SQL = """CASE
+  WHEN value IS NULL THEN 'null value'
+  WHEN value = '' THEN 'empty value'
+  WHEN _v IS NULL THEN 'malformed JSON or repeated key'
+  WHEN NOT startswith(schema_of_variant(_v), 'OBJECT') THEN 'not a JSON object'
+  WHEN right(value, 1) = '}' THEN NULL
+  WHEN NOT value RLIKE '\\\\}[ \\\\t\\\\r\\\\n]*$' THEN 'text after the JSON object'
+END"""
 
 
-def parse_record(df: DataFrame, value_col: str = "value", variant: str = "_v",
-                 error: str = "_decode_error") -> DataFrame:
-    """Parse ``value_col`` into a VARIANT column and add the decode error, if any.
+def parse_record(df: DataFrame, fields: list[str], error: str = "_decode_error") -> DataFrame:
+    """Parse the ``value`` column once and add each field with its JSON type,
+    plus the decode error, if any.
 
     A value fails to decode when it is NULL or '', is not valid JSON (including
     text after the closing brace), has a repeated key, or is not an object.
     """
-    value = F.col(value_col)
-    parsed = F.try_parse_json(value)
-    df = df.withColumn(variant, parsed)
-    v = F.col(variant)
-    err = (F.when(value.isNull(), F.lit("null value"))
-           .when(value == "", F.lit("empty value"))
-           .when(v.isNull(), F.lit("malformed JSON or repeated key"))
-           .when(~F.schema_of_variant(v).startswith("OBJECT"), F.lit("not a JSON object"))
-           .when(~value.rlike(r"\}[ \t\r\n]*$"), F.lit("text after the JSON object")))
-    return df.withColumn(error, err)
+    df = df.selectExpr("*", "try_parse_json(value) AS _v")
+    df = df.selectExpr("*", f"{DECODE_ERROR_SQL} AS `{error}`",
+                       *[f"variant_get(_v, '$.{n}', 'variant') AS `_f_{n}`" for n in fields])
+    return df.selectExpr("*", *[f"schema_of_variant(`_f_{n}`) AS `_t_{n}`" for n in fields]) \
+             .drop("_v")
+
+
+def drop_parsed(df: DataFrame, fields: list[str], error: str = "_decode_error") -> list[str]:
+    """The columns of ``df`` other than those :func:`parse_record` added."""
+    added = {error, *[f"_f_{n}" for n in fields], *[f"_t_{n}" for n in fields]}
+    return [c for c in df.columns if c not in added]

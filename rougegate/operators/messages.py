@@ -27,94 +27,104 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rougegate.functions.json_fields import JsonRecord, parse_record
+from rougegate.functions.json_fields import JsonRecord, drop_parsed, parse_record
+from rougegate.partitioning import spread
 
 R = JsonRecord()
 
 TOPIC_META = ["msg_offset", "msg_partition", "msg_time", "value"]
 
 
-def _finish(df: DataFrame, fields: dict[str, Column],
-            rules: list[tuple[Column, str]]) -> DataFrame:
+def _finish(df: DataFrame, names: list[str], fields: dict[str, str],
+            rules: list[tuple[str, str]]) -> DataFrame:
     """Attach decoded fields and the first failing rule.
 
-    The fields, stage and reason are built as one struct and unpacked with
-    ``inline``: a filter on ``_stage`` then stays above the generator instead
-    of being pushed into the scan with the whole decode inlined into it, so
-    each value is parsed once.
+    ``fields`` and ``rules`` are SQL expression text.  The fields, stage and
+    reason are built as one struct and unpacked with ``inline``: a filter on
+    ``_stage`` then stays above the generator instead of being pushed into the
+    scan with the whole decode inlined into it, so each value is parsed once.
     """
-    reason = F.lit(None).cast("string")
-    for ok, why in reversed(rules):
-        reason = F.when(~ok, F.lit(why)).otherwise(reason)
-    decode_err = F.col("_decode_error")
-    keep = [c for c in df.columns if c not in ("_v", "_decode_error")]
-    decoded = F.struct(
-        *[col.alias(name) for name, col in fields.items()],
-        F.when(decode_err.isNotNull(), F.lit("decode"))
-         .when(reason.isNotNull(), F.lit("validate")).alias("_stage"),
-        F.coalesce(decode_err, reason).alias("_reason"),
-    )
-    return df.select(*keep, F.inline(F.array(decoded)))
+    reason = "CASE " + " ".join(f"WHEN NOT ({ok}) THEN '{why}'" for ok, why in rules) + " END"
+    parts = ", ".join(f"'{name}', {sql}" for name, sql in fields.items())
+    struct = (f"named_struct({parts}, "
+              f"'_stage', CASE WHEN _decode_error IS NOT NULL THEN 'decode' "
+              f"WHEN ({reason}) IS NOT NULL THEN 'validate' END, "
+              f"'_reason', coalesce(_decode_error, {reason}))")
+    keep = [f"`{c}`" for c in drop_parsed(df, names)]
+    return df.selectExpr(*keep, f"inline(array({struct}))")
 
 
-def _missing_or(cond: Column, name: str) -> Column:
-    return R.missing(name) | cond
+def _missing_or(cond: str, name: str) -> str:
+    return f"({R.missing(name)} OR ({cond}))"
+
+
+def _int_fits(name: str) -> str:
+    return f"{R.is_integer(name)} AND {R.integer(name)} IS NOT NULL"
+
+
+REQUEST_FIELDS = ["question_id", "question_text", "answer_ref", "attempt", "retry_count",
+                  "trace_id", "ts", "origin_offset"]
+RESPONSE_FIELDS = ["question_id", "question_text", "answer_ref", "answer_llm", "retry_count",
+                   "trace_id", "ts", "origin_offset"]
+ACCEPTED_FIELDS = ["question_id", "question_text", "answer_ref", "answer_llm", "quality_score",
+                   "retry_count", "trace_id"]
+RETRY_FIELDS = ["question_id", "retry_count", "quality_score", "trace_id"]
+
+
+def _trace_id() -> str:
+    return f"nullif({R.string('trace_id')}, '')"
 
 
 def parse_requests(topic: DataFrame) -> DataFrame:
     """The worker's view of pending-topic records (new requests and requeues)."""
-    df = parse_record(topic)
+    df = parse_record(spread(topic), REQUEST_FIELDS)
     fields = {
         "question_id": R.id_text("question_id"),
         "question_text": R.string("question_text"),
-        "answer_ref": F.coalesce(R.string("answer_ref"), F.lit("")),
+        "answer_ref": f"coalesce({R.string('answer_ref')}, '')",
         "attempt": R.integer("attempt"),
         "retry_count": R.integer("retry_count"),
-        "trace_id": F.nullif(R.string("trace_id"), F.lit("")),
+        "trace_id": _trace_id(),
         "ts": R.double("ts"),
-        "origin_offset": F.when(R.is_integer("origin_offset"),
-                                R.get("origin_offset", "bigint")),
+        "origin_offset": R.bigint("origin_offset"),
     }
     rules = [
         (R.truthy_id("question_id"), "question_id absent or falsy"),
-        (R.is_string("question_text") & (R.get("question_text", "string") != ""),
+        (f"{R.is_string('question_text')} AND {R.get('question_text', 'string')} != ''",
          "question_text absent or empty"),
-        (_missing_or(R.is_integer("retry_count") & R.integer("retry_count").isNotNull(),
-                     "retry_count"), "retry_count is not an integer"),
+        (_missing_or(_int_fits("retry_count"), "retry_count"), "retry_count is not an integer"),
     ]
-    return _finish(df, fields, rules)
+    return _finish(df, REQUEST_FIELDS, fields, rules)
 
 
 def parse_responses(topic: DataFrame) -> DataFrame:
     """The scorer's view of response-topic records, with its defaults."""
-    df = parse_record(topic)
+    df = parse_record(spread(topic), RESPONSE_FIELDS)
     fields = {
         "question_id": R.id_text("question_id"),
-        "question_text": F.coalesce(R.string("question_text"), F.lit("")),
-        "answer_ref": F.coalesce(R.string("answer_ref"), F.lit("")),
-        "answer_llm": F.coalesce(R.string("answer_llm"), F.lit("")),
-        "retry_count": F.coalesce(R.integer("retry_count"), F.lit(0)),
-        "trace_id": F.nullif(R.string("trace_id"), F.lit("")),
-        "ts": F.timestamp_millis(F.when(R.is_integer("ts"), R.get("ts", "bigint"))),
-        "origin_offset": F.when(R.is_integer("origin_offset"),
-                                R.get("origin_offset", "bigint")),
+        "question_text": f"coalesce({R.string('question_text')}, '')",
+        "answer_ref": f"coalesce({R.string('answer_ref')}, '')",
+        "answer_llm": f"coalesce({R.string('answer_llm')}, '')",
+        "retry_count": f"coalesce({R.integer('retry_count')}, 0)",
+        "trace_id": _trace_id(),
+        "ts": f"timestamp_millis({R.bigint('ts')})",
+        "origin_offset": R.bigint("origin_offset"),
     }
     rules = [
-        (_missing_or(R.is_string("question_id") | R.is_number("question_id"), "question_id"),
-         "question_id has the wrong type"),
+        (_missing_or(f"{R.is_string('question_id')} OR {R.is_number('question_id')}",
+                     "question_id"), "question_id has the wrong type"),
         *[(_missing_or(R.is_string(f), f), f"{f} is not a string")
           for f in ("question_text", "answer_ref", "answer_llm")],
-        (_missing_or(R.is_integer("retry_count") & R.integer("retry_count").isNotNull(),
-                     "retry_count"), "retry_count is not an integer"),
+        (_missing_or(_int_fits("retry_count"), "retry_count"), "retry_count is not an integer"),
         (_missing_or(R.is_string("trace_id"), "trace_id"), "trace_id is not a string"),
         (_missing_or(R.is_integer("ts"), "ts"), "ts is not an integer"),
     ]
-    return _finish(df, fields, rules)
+    return _finish(df, RESPONSE_FIELDS, fields, rules)
 
 
 def parse_accepted(topic: DataFrame) -> DataFrame:
     """The answer persister's view of accepted-topic records."""
-    df = parse_record(topic)
+    df = parse_record(spread(topic), ACCEPTED_FIELDS)
     fields = {
         "question_id": R.id_text("question_id"),
         "question_text": R.string("question_text"),
@@ -122,31 +132,31 @@ def parse_accepted(topic: DataFrame) -> DataFrame:
         "answer_llm": R.string("answer_llm"),
         "quality_score": R.double("quality_score"),
         "retry_count": R.integer("retry_count"),
-        "trace_id": F.nullif(R.string("trace_id"), F.lit("")),
+        "trace_id": _trace_id(),
     }
     rules = [
         (R.truthy_id("question_id"), "question_id absent or falsy"),
         (R.is_string("answer_llm"), "answer_llm is not a string"),
     ]
-    return _finish(df, fields, rules)
+    return _finish(df, ACCEPTED_FIELDS, fields, rules)
 
 
 def parse_retries(topic: DataFrame) -> DataFrame:
     """The retry persister's view of retry-topic records."""
-    df = parse_record(topic)
+    df = parse_record(spread(topic), RETRY_FIELDS)
     fields = {
         "question_id": R.id_text("question_id"),
         "retry_count": R.whole_integer("retry_count"),
         "quality_score": R.double("quality_score"),
-        "trace_id": F.nullif(R.string("trace_id"), F.lit("")),
+        "trace_id": _trace_id(),
     }
     rules = [
         (R.truthy_id("question_id"), "question_id absent or falsy"),
         (R.is_number("retry_count"), "retry_count is not a number"),
-        (R.whole_integer("retry_count").isNotNull(), "retry_count is not a whole integer"),
+        (f"{R.whole_integer('retry_count')} IS NOT NULL", "retry_count is not a whole integer"),
         (R.is_number("quality_score"), "quality_score is not a number"),
     ]
-    return _finish(df, fields, rules)
+    return _finish(df, RETRY_FIELDS, fields, rules)
 
 
 #: Consumer of each topic, by the topic's short name.

@@ -16,22 +16,7 @@ from pyspark.sql import functions as F
 
 from rougegate.functions.lcs import lcs_alignment, lcs_length
 from rougegate.functions.text import tokenize
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch over the cluster's cores before per-pair Python work.
-
-    A few large input files (or one small one) can arrive as fewer partitions
-    than there are cores; the LCS step is CPU-bound, so such an input is
-    round-robin repartitioned.  Inputs that are already well split pass
-    through without a shuffle.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+from rougegate.partitioning import spread
 
 
 def f1_expr(m: Column, n: Column, lcs: Column) -> Column:

@@ -140,9 +140,10 @@ def conform_accepted(spark: SparkSession, accepted_topic: DataFrame, stored_answ
 
     Violating rows are written to a quarantine table under ``work_dir``.
     """
-    parsed = parse_record(accepted_topic).filter(F.col("_decode_error").isNull())
-    candidates = parsed.select("msg_offset", R.id_text("question_id").alias("question_id"),
-                               R.string("question_text").alias("question_text"), "value")
+    parsed = parse_record(accepted_topic, ["question_id", "question_text"]) \
+        .filter(F.col("_decode_error").isNull())
+    candidates = parsed.selectExpr("msg_offset", f"{R.id_text('question_id')} AS question_id",
+                                   f"{R.string('question_text')} AS question_text", "value")
     checked = TB.conform_answers(candidates, stored_answers).join(
         candidates.select("msg_offset", "value"), "msg_offset")
     path = f"{work_dir}/conformance"
