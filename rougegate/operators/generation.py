@@ -18,11 +18,13 @@ Two interchangeable generators produce the same columns:
 
 from __future__ import annotations
 
+import sys
 import time
 from collections.abc import Callable, Iterator
 from datetime import datetime
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +35,10 @@ DEFAULT_MAX_CALLS = 3
 QUOTA_WAIT_MS = 3_600_000
 BACKOFF_CAP_S = 60
 
+# The live generator runs inside Python workers; ship this module by value so
+# they need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 OUTCOME_COLUMNS = ["calls", "succeeded", "llm_retries", "wait_ms", "llm_latency_ms",
                    "answer_llm", "last_error"]
 
