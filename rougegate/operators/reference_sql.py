@@ -450,3 +450,19 @@ SELECT * FROM ({' UNION ALL '.join(_repeats(t, f'{t}_topic')
                                    for t in ('pending', 'response', 'accepted', 'retry'))})
 WHERE msg_offset > first_offset
 """
+
+#: conform_to_table: constraint violations of accepted-topic objects.
+CONFORM_TO_TABLE_SQL = f"""
+WITH c AS (
+  SELECT msg_offset, {_id_text()} AS question_id,
+         CASE WHEN {_is_str('question_text')} THEN {_js('question_text')} END AS question_text
+  FROM accepted_topic WHERE {DECODE_OK}),
+firsts AS (SELECT question_id, min(msg_offset) AS first_offset FROM c
+           WHERE question_id IS NOT NULL GROUP BY question_id)
+SELECT c.msg_offset, c.question_id,
+       CASE WHEN c.question_id IS NULL THEN 'not_null:question_id'
+            WHEN c.question_text IS NULL THEN 'not_null:question_text'
+            WHEN EXISTS (SELECT 1 FROM stored_answers s WHERE s.question_id = c.question_id)
+              OR f.first_offset < c.msg_offset THEN 'duplicate_key' END AS violation
+FROM c LEFT JOIN firsts f USING (question_id)
+"""

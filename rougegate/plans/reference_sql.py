@@ -9,7 +9,8 @@ every time.
 
 from __future__ import annotations
 
-from rougegate.operators.reference_sql import GENERATIONS_SQL, PREPARED_QUESTIONS_SQL, overlap_sql
+from rougegate.operators.reference_sql import (GENERATIONS_SQL, PREPARED_QUESTIONS_SQL,
+                                              VALID_REQUESTS_FULL_SQL, overlap_sql)
 
 _STEPS = f"""
 WITH q AS ({PREPARED_QUESTIONS_SQL}),
@@ -50,3 +51,40 @@ SELECT f.question_id, f.outcome, f.retry_count AS final_retry_count, f.quality_s
 FROM fin f JOIN first_end e
   ON f.question_id = e.question_id AND f.retry_count = e.final_retry_count
 """
+
+
+def _chain_steps(max_hops: int = 4) -> str:
+    """Each valid request record's chain: its steps from its own retry count on."""
+    return f"""
+WITH req AS ({VALID_REQUESTS_FULL_SQL}),
+s AS (SELECT r.msg_offset, r.question_id, r.answer_ref,
+             coalesce(r.retry_count, 0) + h.hop AS retry_count, h.hop
+      FROM req r, (SELECT unnest(range(0, {max_hops}))::INTEGER AS hop) h
+      WHERE h.hop = 0 OR coalesce(r.retry_count, 0) + h.hop <= 3),
+g AS (SELECT s.*, coalesce(gen.succeeded, false) AS succeeded, gen.answer_llm
+      FROM s LEFT JOIN ({GENERATIONS_SQL}) gen USING (question_id, retry_count)),
+o AS ({overlap_sql("SELECT msg_offset || ':' || hop AS k2, answer_ref, answer_llm "
+                   "FROM g WHERE succeeded", "k2")})
+SELECT g.msg_offset, g.question_id, g.retry_count, g.hop, g.succeeded,
+       CASE WHEN g.succeeded THEN
+            CASE WHEN o.m = 0 OR o.n = 0 THEN 0.0 ELSE 2.0 * o.lcs / (o.m + o.n) END END
+           AS quality_score
+FROM g LEFT JOIN o ON o.k2 = g.msg_offset || ':' || g.hop
+"""
+
+
+#: quality_loop_stream: how each valid request's chain ends.
+QUALITY_LOOP_STREAM_SQL = f"""
+WITH st AS ({_chain_steps()}),
+fin AS (SELECT *, CASE WHEN NOT succeeded THEN 'failed'
+                       WHEN quality_score >= 0.5 THEN 'accepted'
+                       WHEN retry_count >= 3 THEN 'rejected' END AS outcome
+        FROM st),
+first_end AS (SELECT msg_offset, min(hop) AS hop FROM fin WHERE outcome IS NOT NULL
+              GROUP BY msg_offset)
+SELECT f.msg_offset AS source_offset, f.question_id, f.outcome,
+       f.retry_count AS final_retry_count, f.quality_score,
+       (SELECT count(*) FROM fin x WHERE x.msg_offset = f.msg_offset
+          AND x.succeeded AND x.hop <= f.hop)::INTEGER AS generations
+FROM fin f JOIN first_end e ON f.msg_offset = e.msg_offset AND f.hop = e.hop
+"""

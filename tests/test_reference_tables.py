@@ -29,6 +29,8 @@ CASES = {
     "redelivered_records": REF.REDELIVERED_RECORDS_SQL,
     "score_and_route": PREF.SCORE_AND_ROUTE_SQL,
     "run_quality_loop": PREF.QUALITY_LOOP_SQL,
+    "quality_loop_stream": PREF.QUALITY_LOOP_STREAM_SQL,
+    "conform_to_table": REF.CONFORM_TO_TABLE_SQL,
 }
 
 
