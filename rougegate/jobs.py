@@ -291,11 +291,23 @@ def score_and_route(spark: SparkSession, base: str) -> DataFrame:
     return QL.score_and_route(C.prepare_questions(_corpus(spark, base)), _outcomes(spark, base))
 
 
-def run_quality_loop(spark: SparkSession, base: str) -> DataFrame:
+def _loop(spark: SparkSession, base: str) -> QL.LoopResult:
     ensure_checkpoint_dir(spark)
     outcomes = _outcomes(spark, base).checkpoint(eager=True)
-    result = QL.run_rounds(C.prepare_questions(_corpus(spark, base)),
-                           QL.recorded_generator(outcomes))
+    return QL.run_rounds(C.prepare_questions(_corpus(spark, base)),
+                         QL.recorded_generator(outcomes))
+
+
+def outcome_by_class(spark: SparkSession, base: str) -> DataFrame:
+    return QL.outcome_by_class(_loop(spark, base), _corpus(spark, base))
+
+
+def loop_latency_by_outcome(spark: SparkSession, base: str) -> DataFrame:
+    return QL.latency_by_outcome(_loop(spark, base))
+
+
+def run_quality_loop(spark: SparkSession, base: str) -> DataFrame:
+    result = _loop(spark, base)
     out = new_work_dir(spark, "quality-loop")
     written = QL.persist_loop_tables(result, read_table(spark, base, "stored_answers"),
                                      read_table(spark, base, "stored_scores"),

@@ -132,3 +132,40 @@ def score_and_route(prepared: DataFrame, outcomes: DataFrame,
              .when(F.col("retry_count") < F.lit(max_retries), F.lit("retry"))
              .otherwise(F.lit("rejected")))
     return scored.select("question_id", "retry_count", "quality_score", route.alias("route"))
+
+
+def outcome_by_class(result: LoopResult, corpus: DataFrame) -> DataFrame:
+    """Loop outcomes per corpus class: which kinds of question the model answers well.
+
+    One row per ``(class_index, outcome)`` with the questions, their mean final
+    score (NULL when every generation failed) and mean generations.  Classes
+    are skewed, so this is a grouped aggregate that combines map-side.
+    """
+    classes = corpus.select(F.col("id").cast("string").alias("question_id"), "class_index")
+    return (result.outcomes.join(classes, "question_id")
+            .groupBy("class_index", "outcome")
+            .agg(F.count(F.lit(1)).alias("questions"),
+                 F.avg("quality_score").alias("avg_final_score"),
+                 F.avg("generations").alias("avg_generations")))
+
+
+def latency_by_outcome(result: LoopResult) -> DataFrame:
+    """Model call cost per final loop outcome.
+
+    For each outcome: questions, successful generations, failed calls before
+    those successes, and the mean and maximum latency of a generation
+    (waits included).  Failed generations add no latency row, as they write
+    no metrics.
+    """
+    per_question = result.call_metrics.groupBy("question_id").agg(
+        F.count(F.lit(1)).alias("_gens"),
+        F.sum("llm_retries").alias("_failed_calls"),
+        F.sum("llm_latency_ms").alias("_latency_sum"),
+        F.max("llm_latency_ms").alias("_latency_max"))
+    j = result.outcomes.join(per_question, "question_id", "left")
+    return j.groupBy("outcome").agg(
+        F.count(F.lit(1)).alias("questions"),
+        F.coalesce(F.sum("_gens"), F.lit(0)).alias("generations"),
+        F.coalesce(F.sum("_failed_calls"), F.lit(0)).alias("failed_calls"),
+        (F.sum("_latency_sum") / F.sum("_gens")).alias("avg_latency_ms"),
+        F.max("_latency_max").alias("max_latency_ms"))

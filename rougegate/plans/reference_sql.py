@@ -88,3 +88,28 @@ SELECT f.msg_offset AS source_offset, f.question_id, f.outcome,
           AND x.succeeded AND x.hop <= f.hop)::INTEGER AS generations
 FROM fin f JOIN first_end e ON f.msg_offset = e.msg_offset AND f.hop = e.hop
 """
+
+#: outcome_by_class: loop outcomes per corpus class.
+OUTCOME_BY_CLASS_SQL = f"""
+SELECT c.class_index, l.outcome, count(*) AS questions,
+       avg(l.quality_score) AS avg_final_score, avg(l.generations) AS avg_generations
+FROM ({QUALITY_LOOP_SQL}) l JOIN qa_corpus c ON l.question_id = CAST(c.id AS VARCHAR)
+GROUP BY c.class_index, l.outcome
+"""
+
+#: loop_latency_by_outcome: call cost of the loop's successful generations per outcome.
+LOOP_LATENCY_BY_OUTCOME_SQL = f"""
+WITH l AS ({QUALITY_LOOP_SQL}),
+gens AS (SELECT l.question_id, g.llm_retries, g.llm_latency_ms
+         FROM l JOIN ({GENERATIONS_SQL}) g
+           ON g.question_id = l.question_id AND g.retry_count <= l.final_retry_count
+         WHERE g.succeeded),
+per_q AS (SELECT question_id, count(*) AS gens, sum(llm_retries) AS failed_calls,
+                 sum(llm_latency_ms) AS latency_sum, max(llm_latency_ms) AS latency_max
+          FROM gens GROUP BY question_id)
+SELECT l.outcome, count(*) AS questions, coalesce(sum(p.gens), 0) AS generations,
+       coalesce(sum(p.failed_calls), 0) AS failed_calls,
+       sum(p.latency_sum) / sum(p.gens) AS avg_latency_ms, max(p.latency_max) AS max_latency_ms
+FROM l LEFT JOIN per_q p USING (question_id)
+GROUP BY l.outcome
+"""

@@ -31,6 +31,8 @@ CASES = {
     "run_quality_loop": PREF.QUALITY_LOOP_SQL,
     "quality_loop_stream": PREF.QUALITY_LOOP_STREAM_SQL,
     "conform_to_table": REF.CONFORM_TO_TABLE_SQL,
+    "outcome_by_class": PREF.OUTCOME_BY_CLASS_SQL,
+    "loop_latency_by_outcome": PREF.LOOP_LATENCY_BY_OUTCOME_SQL,
 }
 
 
