@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rougegate.functions.text import strip_ws
+from rougegate.partitioning import spread
 from rougegate.operators import messages as M
 from rougegate.operators.routing import DEFAULT_MAX_RETRIES, DEFAULT_THRESHOLD
 from rougegate.operators.scoring import (f1_expr, measure_overlap, recall_expr, score_bin,
@@ -94,7 +95,7 @@ def rescore_stored_answers(stored_answers: DataFrame, corpus: DataFrame,
     """Recompute stored answers' F1 against the corpus reference."""
     refs = corpus.select(F.col("id").cast("string").alias("question_id"),
                          strip_ws(F.coalesce("best_answer", F.lit(""))).alias("answer_ref"))
-    pairs = stored_answers.select(
+    pairs = spread(stored_answers).select(
         "question_id", F.col("score").alias("stored_score"),
         F.coalesce("llm_answer", F.lit("")).alias("answer_llm")).join(refs, "question_id")
     scored = score_rouge_l(pairs, out="new_score")
@@ -134,13 +135,14 @@ def pending_backlog(requests: DataFrame, responses: DataFrame) -> DataFrame:
 def redelivered_records(topics: dict[str, DataFrame]) -> DataFrame:
     """Records repeating an earlier record's value in the same topic.
 
-    Values are grouped by their SHA-256 digest and length, so only digests
-    are shuffled, not message texts.
+    Values are grouped by their SHA-256 digest (32 bytes) and length, so only
+    digests are shuffled, not message texts; the grouped minimum combines
+    map-side even when one value is redelivered very often.
     """
     out = None
     for name, df in topics.items():
         keyed = df.filter(F.col("value").isNotNull() & (F.col("value") != "")).select(
-            "msg_offset", F.sha2(F.col("value"), 256).alias("_digest"),
+            "msg_offset", F.unhex(F.sha2(F.col("value"), 256)).alias("_digest"),
             F.length("value").alias("_len"))
         first = keyed.groupBy("_digest", "_len").agg(F.min("msg_offset").alias("first_offset"))
         rep = keyed.join(first, ["_digest", "_len"]).filter(

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from rougegate.functions.lcs import lcs_alignment, lcs_length
 from rougegate.functions.text import tokenize
-from rougegate.partitioning import spread
 
 
 def f1_expr(m: Column, n: Column, lcs: Column) -> Column:
@@ -34,11 +33,14 @@ def with_tokens(df: DataFrame, ref: str = "answer_ref", cand: str = "answer_llm"
               .withColumn("_cand_tokens", tokenize(cand)))
 
 
-def measure_overlap(df: DataFrame, ref: str = "answer_ref", cand: str = "answer_llm",
-                    spread_input: bool = True) -> DataFrame:
-    """Add ``m``, ``n`` and ``lcs`` to every pair."""
-    if spread_input:
-        df = spread(df)
+def measure_overlap(df: DataFrame, ref: str = "answer_ref", cand: str = "answer_llm"
+                    ) -> DataFrame:
+    """Add ``m``, ``n`` and ``lcs`` to every pair.
+
+    The pairs keep their partitioning: callers spread small leaf inputs
+    (:func:`rougegate.partitioning.spread`) before joins, so the CPU-heavy LCS
+    step runs on every core without an extra shuffle here.
+    """
     t = with_tokens(df, ref, cand)
     return (t.withColumn("m", F.size("_ref_tokens"))
              .withColumn("n", F.size("_cand_tokens"))
@@ -65,7 +67,7 @@ def score_rouge_l_recall(df: DataFrame, ref: str = "answer_ref", cand: str = "an
 def align_answers(df: DataFrame, ref: str = "answer_ref", cand: str = "answer_llm",
                   out: str = "common") -> DataFrame:
     """Add the shared tokens of one LCS of every pair as ``out``."""
-    t = with_tokens(spread(df), ref, cand)
+    t = with_tokens(df, ref, cand)
     return t.withColumn(out, lcs_alignment(F.col("_ref_tokens"), F.col("_cand_tokens"))) \
             .drop("_ref_tokens", "_cand_tokens")
 

@@ -22,6 +22,7 @@ from rougegate.operators import tables as TB
 from rougegate.operators.generation import apply_outcomes
 from rougegate.operators.routing import DEFAULT_MAX_RETRIES, DEFAULT_THRESHOLD
 from rougegate.operators.scoring import score_rouge_l
+from rougegate.partitioning import spread
 from rougegate.session import ensure_checkpoint_dir
 
 Generator = Callable[[DataFrame], DataFrame]
@@ -50,7 +51,7 @@ def run_rounds(prepared: DataFrame, generate: Generator,
     adds the generation outcome columns to a frame of requests.
     """
     ensure_checkpoint_dir(prepared.sparkSession)
-    pending = prepared.select("question_id", "question_text", "answer_ref",
+    pending = spread(prepared).select("question_id", "question_text", "answer_ref",
                               F.lit(0).alias("retry_count"), F.lit(0).alias("generations"))
     rounds = []
     for _ in range(max_retries + 1):
@@ -123,7 +124,7 @@ def score_and_route(prepared: DataFrame, outcomes: DataFrame,
     generator (not a cross join), joined to the recorded generations and
     scored; failed generations give no row.
     """
-    expanded = prepared.select(
+    expanded = spread(prepared).select(
         "question_id", "question_text", "answer_ref",
         F.explode(F.sequence(F.lit(0), F.lit(max_retries))).alias("retry_count"))
     attempts = apply_outcomes(expanded, outcomes).filter("succeeded")
