@@ -93,6 +93,17 @@ def read_kafka_topic(spark: SparkSession, servers: str, topic: str,
                     F.col("value").cast("string").alias("value")))
 
 
+def write_kafka_topic(stream: DataFrame, servers: str, topic: str, checkpoint: str):
+    """Publish a stream's ``value`` column to a Kafka topic (unkeyed, UTF-8).
+
+    Spark's Kafka sink is at-least-once; consumers must tolerate redelivery.
+    Needs the Kafka connector on the classpath.
+    """
+    return (stream.selectExpr("CAST(value AS STRING) AS value").writeStream.format("kafka")
+            .option("kafka.bootstrap.servers", servers).option("topic", topic)
+            .option("checkpointLocation", checkpoint).start())
+
+
 # -- start positions ----------------------------------------------------------
 
 def resolve_start(spark: SparkSession, source: TopicSource, start, state_dir: str
