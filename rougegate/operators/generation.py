@@ -189,7 +189,7 @@ def respond(requests: DataFrame, make_responder: Callable[[], Responder],
     return requests.mapInPandas(run, out_schema)
 
 
-# -- contract-level views -----------------------------------------------------
+# -- views returning one result each ------------------------------------------
 
 def generate_with_retries(attempts: DataFrame) -> DataFrame:
     return attempts.select(F.col("msg_offset").alias("source_offset"), "question_id", "calls",

@@ -178,7 +178,7 @@ def bad(parsed: DataFrame, topic_name: str) -> DataFrame:
         F.col("_stage").alias("stage"), F.col("_reason").alias("reason"), "value")
 
 
-# -- contract-level views ---------------------------------------------------
+# -- views returning one result each ------------------------------------------
 
 def decode_messages(response_topic: DataFrame) -> DataFrame:
     """Decoded generated-answer records, with the scorer's defaults."""
