@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rougegate import schemas as S
 from rougegate.catalog import read_table
 from rougegate.functions.json_fields import JsonRecord, parse_record
 from rougegate.operators import tables as TB
@@ -165,14 +166,16 @@ def run_linked_loop(spark: SparkSession, pending: TopicSource, outcomes: DataFra
     The worker reads the pending topic and the scorer's requeues; the scorer
     reads the worker's responses.  Both run as ``availableNow`` queries in
     turn until a scorer run adds no requeue.  Every valid request ends once as
-    accepted, rejected or failed (quarantined).
+    accepted, rejected or failed (quarantined).  The two persisters then read
+    the scorer's accepted and retry topics, and the answers, retry history and
+    call metrics tables are written under ``work_dir``.
     """
     worker = SV.JobFolders(work_dir, "worker")
     scorer = SV.JobFolders(work_dir, "scorer")
     SV.ensure_log(spark, scorer)
     outcomes = outcomes.checkpoint(eager=True)
-    requeues = TopicSource.log(scorer.log, "route", "pending")
-    responses = TopicSource.log(worker.log, "kind", "response")
+    requeues = SV.scorer_topic(scorer, "pending")
+    responses = SV.worker_topic(worker, "response")
     seen = -1
     for _ in range(max_retries + 2):
         _await(SV.start_worker(spark, [pending, requeues], outcomes, worker, "earliest"))
@@ -181,9 +184,28 @@ def run_linked_loop(spark: SparkSession, pending: TopicSource, outcomes: DataFra
         if count == seen:
             break
         seen = count
+    persist_linked_tables(spark, worker, scorer, work_dir)
     return linked_loop_outcomes(spark, worker, scorer)
 
 
+def persist_linked_tables(spark: SparkSession, worker: SV.JobFolders, scorer: SV.JobFolders,
+                          work_dir: str) -> None:
+    """Persist what the linked loop produced, starting from empty stored tables."""
+    answers = SV.JobFolders(work_dir, "answer-persister")
+    retries = SV.JobFolders(work_dir, "retry-persister")
+    _await(SV.start_answer_persister(spark, SV.scorer_topic(scorer, "accepted"), answers,
+                                     "earliest"),
+           SV.start_retry_persister(spark, SV.scorer_topic(scorer, "retry"), retries,
+                                    "earliest"))
+    empty = {name: spark.createDataFrame([], schema)
+             for name, schema in (("answers", S.ANSWERS), ("scores", S.RETRY_SCORES),
+                                  ("metrics", S.CALL_METRICS))}
+    answers_table(spark, answers, empty["answers"]).write.parquet(f"{work_dir}/answers")
+    retry_history(spark, retries, empty["scores"]).write.parquet(f"{work_dir}/retry_scores")
+    worker_metrics_table(spark, worker, empty["metrics"]).write.parquet(
+        f"{work_dir}/call_metrics")
+
+
 def linked_loop_outcomes(spark: SparkSession, worker: SV.JobFolders,
                          scorer: SV.JobFolders) -> DataFrame:
     """One row per valid request that started a chain, with how the chain ended."""

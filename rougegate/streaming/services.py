@@ -130,8 +130,10 @@ def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def worker_responses(spark: SparkSession, folders: JobFolders) -> TopicSource:
-    return TopicSource.log(folders.log, "kind", "response")
+def worker_topic(folders: JobFolders, kind: str = "response") -> TopicSource:
+    """One record kind of the worker's log as a topic: ``'response'`` is the
+    response topic, ``'failed'`` and ``'invalid'`` are its quarantine."""
+    return TopicSource.log(folders.log, "kind", kind)
 
 
 # -- quality scorer ---------------------------------------------------------------
@@ -188,6 +190,16 @@ def scorer_log_stream(responses: DataFrame, threshold: float = DEFAULT_THRESHOLD
         value.alias("value"))
 
 
+#: The scorer's output topics and the route that feeds each.
+SCORER_TOPICS = {"accepted": "scored", "pending": "pending", "retry": "retry",
+                 "rejected": "rejected", "quarantine": "quarantine"}
+
+
+def scorer_topic(folders: JobFolders, name: str) -> TopicSource:
+    """One of the scorer's output topics (see ``SCORER_TOPICS``)."""
+    return TopicSource.log(folders.log, "route", SCORER_TOPICS[name])
+
+
 SCORER_LOG_SCHEMA = (
     "source_offset bigint, msg_partition int, msg_offset bigint, msg_time timestamp, "
     "question_id string, retry_count int, incoming_retry_count int, quality_score double, "

@@ -130,3 +130,17 @@ def test_linked_loop_matches_a_direct_simulation(spark, sf0001, tmp_path):
             assert got.quality_score is None
         else:
             assert abs(got.quality_score - score) < 1e-12
+
+
+def test_linked_loop_persists_its_tables(spark, sf0001, tmp_path):
+    outcomes = G.recorded_outcomes(read_table(spark, sf0001, "model_replies"))
+    result = PL.run_linked_loop(spark, TopicSource.table(sf0001, "pending_topic"), outcomes,
+                                str(tmp_path))
+    accepted = {r.question_id for r in result.collect() if r.outcome == "accepted"}
+    answers = spark.read.parquet(str(tmp_path / "answers"))
+    assert {r.question_id for r in answers.collect()} == accepted
+    retries = spark.read.parquet(str(tmp_path / "retry_scores")).count()
+    scorer = PL.scorer_log(spark, SV.JobFolders(str(tmp_path), "scorer"))
+    assert retries == scorer.filter("route = 'retry'").count()
+    metrics = spark.read.parquet(str(tmp_path / "call_metrics"))
+    assert metrics.count() == metrics.select("question_id").distinct().count() > 0
