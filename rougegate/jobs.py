@@ -261,6 +261,10 @@ def quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
     return RP.quarantine_summary(read_topics(spark, base))
 
 
+def quarantine_by_hour(spark: SparkSession, base: str) -> DataFrame:
+    return RP.quarantine_by_hour(read_topics(spark, base))
+
+
 def draws_per_question(spark: SparkSession, base: str) -> DataFrame:
     return RP.draws_per_question(filter_valid_requests(spark, base))
 

@@ -172,10 +172,11 @@ def good(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("_stage").isNull()).drop("_stage", "_reason")
 
 
-def bad(parsed: DataFrame, topic_name: str) -> DataFrame:
+def bad(parsed: DataFrame, topic_name: str, with_time: bool = False) -> DataFrame:
     return parsed.filter(F.col("_stage").isNotNull()).select(
         F.lit(topic_name).alias("topic"), "msg_offset",
-        F.col("_stage").alias("stage"), F.col("_reason").alias("reason"), "value")
+        F.col("_stage").alias("stage"), F.col("_reason").alias("reason"), "value",
+        *(["msg_time"] if with_time else []))
 
 
 # -- views returning one result each ------------------------------------------
@@ -202,13 +203,13 @@ def filter_valid_retry_scores(retry_topic: DataFrame) -> DataFrame:
         "msg_offset", "question_id", "retry_count", "quality_score")
 
 
-def quarantine_records(topics: dict[str, DataFrame]) -> DataFrame:
+def quarantine_records(topics: dict[str, DataFrame], with_time: bool = False) -> DataFrame:
     """Every record its consumer rejects, with topic, stage, reason and raw value.
 
     ``topics`` maps short topic names ('pending', 'response', 'accepted',
     'retry') to topic tables.
     """
-    parts = [bad(CONSUMERS[name](df), name) for name, df in topics.items()]
+    parts = [bad(CONSUMERS[name](df), name, with_time) for name, df in topics.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

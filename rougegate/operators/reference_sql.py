@@ -63,7 +63,7 @@ def _id_text() -> str:
 DECODE_OK = (
     "(value IS NOT NULL AND value <> '' AND json_valid(value) "
     "AND try(json_type(value)) = 'OBJECT' "
-    "AND len(json_keys(value)) = len(list_distinct(json_keys(value))))"
+    "AND len(try(json_keys(value))) = len(list_distinct(try(json_keys(value)))))"
 )
 
 
@@ -466,3 +466,37 @@ SELECT c.msg_offset, c.question_id,
               OR f.first_offset < c.msg_offset THEN 'duplicate_key' END AS violation
 FROM c LEFT JOIN firsts f USING (question_id)
 """
+
+
+def _quarantined(topic: str, valid_sql: str) -> str:
+    return f"""
+SELECT '{topic}' AS topic, t.msg_offset, t.msg_time,
+       CASE WHEN NOT coalesce({DECODE_OK}, false) THEN 'decode' ELSE 'validate' END AS stage
+FROM {topic}_topic t
+WHERE t.msg_offset NOT IN (SELECT msg_offset FROM ({valid_sql}))
+"""
+
+
+_QUARANTINED = " UNION ALL ".join([
+    _quarantined("pending", VALID_REQUESTS_SQL),
+    _quarantined("response", DECODED_RESPONSES_SQL),
+    _quarantined("accepted", VALID_ANSWERS_SQL),
+    _quarantined("retry", VALID_RETRY_SCORES_SQL),
+])
+
+#: quarantine_summary: quarantined records per (topic, stage) and their share.
+QUARANTINE_SUMMARY_SQL = f"""
+WITH q AS ({_QUARANTINED}),
+totals AS (SELECT 'pending' AS topic, count(*) AS total FROM pending_topic
+           UNION ALL SELECT 'response', count(*) FROM response_topic
+           UNION ALL SELECT 'accepted', count(*) FROM accepted_topic
+           UNION ALL SELECT 'retry', count(*) FROM retry_topic)
+SELECT q.topic, q.stage, count(*) AS records, count(*) / any_value(t.total) AS share
+FROM q JOIN totals t USING (topic) GROUP BY q.topic, q.stage
+"""
+
+#: quarantine_by_hour: quarantined records per topic, stage and hour.
+QUARANTINE_BY_HOUR_SQL = f"""
+SELECT topic, stage, date_trunc('hour', msg_time) AS hour, count(*) AS records
+FROM ({_QUARANTINED}) GROUP BY ALL
+"""

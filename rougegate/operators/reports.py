@@ -115,6 +115,13 @@ def quarantine_summary(topics: dict[str, DataFrame]) -> DataFrame:
         "topic", "stage", "records", (F.col("records") / F.col("total")).alias("share"))
 
 
+def quarantine_by_hour(topics: dict[str, DataFrame]) -> DataFrame:
+    """Quarantined records per topic, stage and broker hour, to spot producer incidents."""
+    q = M.quarantine_records(topics, with_time=True)
+    return q.groupBy("topic", "stage", F.date_trunc("hour", "msg_time").alias("hour")) \
+        .agg(F.count(F.lit(1)).alias("records"))
+
+
 def draws_per_question(valid_requests: DataFrame) -> DataFrame:
     """Valid pending requests per question, split into new draws and requeues."""
     new = F.coalesce(F.col("retry_count"), F.lit(0)) == 0

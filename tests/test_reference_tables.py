@@ -33,6 +33,8 @@ CASES = {
     "conform_to_table": REF.CONFORM_TO_TABLE_SQL,
     "outcome_by_class": PREF.OUTCOME_BY_CLASS_SQL,
     "loop_latency_by_outcome": PREF.LOOP_LATENCY_BY_OUTCOME_SQL,
+    "quarantine_summary": REF.QUARANTINE_SUMMARY_SQL,
+    "quarantine_by_hour": REF.QUARANTINE_BY_HOUR_SQL,
 }
 
 
