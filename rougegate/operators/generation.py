@@ -162,33 +162,61 @@ OUTCOME_SCHEMA = T.StructType([
 ])
 
 
+_NOT_CALLED = {"calls": 0, "succeeded": False, "llm_retries": None, "wait_ms": 0,
+               "llm_latency_ms": None, "answer_llm": None, "last_error": None}
+
+
 def respond(requests: DataFrame, make_responder: Callable[[], Responder],
             max_calls: int = DEFAULT_MAX_CALLS, max_tokens: int = 200,
             quota_wait_ms: int = QUOTA_WAIT_MS,
             sleep: Callable[[float], None] = time.sleep,
-            clock: Callable[[], float] = time.monotonic) -> DataFrame:
+            clock: Callable[[], float] = time.monotonic,
+            skip: str | None = None) -> DataFrame:
     """Generate answers with a live model, one responder per partition.
 
     ``make_responder()`` runs on the executor and returns a callable
     ``(prompt, max_tokens) -> text``; the question text is the only prompt.
-    Concurrency equals the number of partitions, so repartition the requests
-    to bound the load on the model.  A retried task calls the model again:
-    calls are at-least-once, which is why the result should be written out
-    before anything else reads it.
+    Rows whose boolean column ``skip`` is true (invalid records) are passed
+    through without a call.  Concurrency equals the number of partitions, so
+    repartition the requests to bound the load on the model.  A retried task
+    calls the model again: calls are at-least-once, which is why the result
+    should be written out before anything else reads it.
     """
     out_schema = T.StructType([*requests.schema.fields, *OUTCOME_SCHEMA.fields])
+    names = [f.name for f in OUTCOME_SCHEMA.fields]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         responder = make_responder()
         for pdf in batches:
-            rows = [_call_with_policy(responder, q, max_tokens, max_calls, quota_wait_ms,
-                                      sleep, clock) for q in pdf["question_text"]]
-            res = pd.DataFrame(rows, columns=[f.name for f in OUTCOME_SCHEMA.fields])
+            skipped = pdf[skip].fillna(False) if skip else pd.Series(False, index=pdf.index)
+            rows = [_NOT_CALLED if s else
+                    _call_with_policy(responder, q, max_tokens, max_calls, quota_wait_ms,
+                                      sleep, clock)
+                    for q, s in zip(pdf["question_text"], skipped)]
+            res = pd.DataFrame(rows, columns=names)
             yield pd.concat([pdf.reset_index(drop=True), res], axis=1)
 
     return requests.mapInPandas(run, out_schema)
 
 
+def live_generator(make_responder: Callable[[], Responder], **policy
+                   ) -> Callable[[DataFrame], DataFrame]:
+    """A generator (requests -> requests with outcome columns) backed by a live model.
+
+    Requests carrying a boolean ``_skip`` column (set by the worker for
+    records that failed validation) are not sent to the model.
+    """
+    def generate(requests: DataFrame) -> DataFrame:
+        skip = "_skip" if "_skip" in requests.columns else None
+        return respond(requests, make_responder, skip=skip, **policy)
+    return generate
+
+
+def recorded_generator(outcomes: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A generator that replays a recorded model summarised by :func:`recorded_outcomes`."""
+    return lambda requests: apply_outcomes(requests, outcomes)
+
+
 # -- views returning one result each ------------------------------------------
 
 def generate_with_retries(attempts: DataFrame) -> DataFrame:

@@ -19,18 +19,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rougegate.operators import tables as TB
-from rougegate.operators.generation import apply_outcomes
+from rougegate.operators.generation import apply_outcomes, recorded_generator
 from rougegate.operators.routing import DEFAULT_MAX_RETRIES, DEFAULT_THRESHOLD
 from rougegate.operators.scoring import score_rouge_l
 from rougegate.partitioning import spread
 from rougegate.session import ensure_checkpoint_dir
 
+#: Adds the generation outcome columns to a frame of requests; see
+#: ``generation.recorded_generator`` and ``generation.live_generator``.
 Generator = Callable[[DataFrame], DataFrame]
 
-
-def recorded_generator(outcomes: DataFrame) -> Generator:
-    """A generator that replays a recorded model summarised by ``recorded_outcomes``."""
-    return lambda requests: apply_outcomes(requests, outcomes)
+__all__ = ["Generator", "LoopResult", "recorded_generator", "run_rounds", "score_and_route",
+           "persist_loop_tables", "outcome_by_class", "latency_by_outcome"]
 
 
 @dataclass

@@ -21,13 +21,14 @@ a requeued request adds ``HOP_STRIDE`` to it.  Every message also carries
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rougegate.operators import messages as M
-from rougegate.operators.generation import apply_outcomes
+from rougegate.operators.generation import recorded_generator
 from rougegate.operators.routing import DEFAULT_MAX_RETRIES, DEFAULT_THRESHOLD, route_tags
 from rougegate.operators.scoring import score_rouge_l
 from rougegate.sources.topics import (TopicSource, make_folder, resolve_start, start_filter,
@@ -78,10 +79,20 @@ class JobFolders:
 WORKER_KINDS = ("response", "failed", "invalid")
 
 
-def worker_log_stream(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Validate requests, generate answers and shape every outcome as a log row."""
-    parsed = M.parse_requests(requests)
-    attempts = apply_outcomes(parsed, outcomes)
+def _generator(model) -> Callable[[DataFrame], DataFrame]:
+    """A recorded model (summary DataFrame) or a generator callable, as a callable."""
+    return recorded_generator(model) if isinstance(model, DataFrame) else model
+
+
+def worker_log_stream(requests: DataFrame, model) -> DataFrame:
+    """Validate requests, generate answers and shape every outcome as a log row.
+
+    ``model`` is a recorded model summary (see ``generation.recorded_outcomes``)
+    or a generator such as ``generation.live_generator(make_responder)``;
+    invalid records are marked ``_skip`` and never reach a live model.
+    """
+    parsed = M.parse_requests(requests).withColumn("_skip", F.col("_stage").isNotNull())
+    attempts = _generator(model)(parsed)
     valid = F.col("_stage").isNull()
     ok = valid & F.col("succeeded")
     origin = F.coalesce(F.col("origin_offset"), F.col("msg_offset"))
@@ -109,11 +120,11 @@ def worker_log_stream(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
               .otherwise(F.col("raw_value")).alias("value")).drop("raw_value")
 
 
-def start_worker(spark: SparkSession, sources: list[TopicSource], outcomes: DataFrame,
+def start_worker(spark: SparkSession, sources: list[TopicSource], model,
                  folders: JobFolders, start="latest", available_now: bool = True):
     """Start the answer worker over one or more request topics."""
     stream = _read_sources(spark, sources, start, folders.checkpoint + "-start")
-    return write_log(worker_log_stream(stream, outcomes), folders.log, folders.checkpoint,
+    return write_log(worker_log_stream(stream, model), folders.log, folders.checkpoint,
                      partition_by=["kind"], available_now=available_now,
                      query_name=None)
 

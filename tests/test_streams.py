@@ -144,3 +144,28 @@ def test_linked_loop_persists_its_tables(spark, sf0001, tmp_path):
     assert retries == scorer.filter("route = 'retry'").count()
     metrics = spark.read.parquet(str(tmp_path / "call_metrics"))
     assert metrics.count() == metrics.select("question_id").distinct().count() > 0
+
+
+class EchoResponder:
+    """A made-up model for the test: answers every question with its own text."""
+
+    def __call__(self, prompt, max_tokens):
+        return "  " + prompt + "  "
+
+
+def test_worker_with_a_live_responder(spark, sf0001, tmp_path):
+    import sys
+
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    folders = SV.JobFolders(str(tmp_path), "worker")
+    model = G.live_generator(EchoResponder, sleep=lambda s: None)
+    SV.start_worker(spark, [TopicSource.table(sf0001, "pending_topic")], model, folders,
+                    start="earliest").awaitTermination()
+    log = PL.worker_log(spark, folders)
+    responses = log.filter("kind = 'response'").collect()
+    valid = M.good(M.parse_requests(read_table(spark, sf0001, "pending_topic"))).count()
+    assert len(responses) == valid
+    assert all(r.answer_llm == r.question_text.strip() for r in responses)
+    assert all(r.calls == 0 for r in log.filter("kind = 'invalid'").collect())
+    assert log.filter("kind = 'failed'").count() == 0
