@@ -30,11 +30,15 @@ from pyspark.sql import types as T
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _match_masks(tokens) -> dict:
-    """Map each distinct token to a bit mask of its positions."""
+def _match_masks(tokens, wanted) -> dict:
+    """Map each token that is also in ``wanted`` to a bit mask of its positions.
+
+    Tokens the other text never contains can never match, so they get no mask.
+    """
     positions: dict = {}
     for i, tok in enumerate(tokens):
-        positions.setdefault(tok, []).append(i)
+        if tok in wanted:
+            positions.setdefault(tok, []).append(i)
     masks = {}
     for tok, idx in positions.items():
         mask = 0
@@ -52,7 +56,7 @@ def lcs_len(a, b) -> int:
         a, b = b, a
     m = len(a)
     full = (1 << m) - 1
-    masks = _match_masks(a)
+    masks = _match_masks(a, set(b))
     v = full
     for tok in b:
         mk = masks.get(tok)
@@ -73,7 +77,7 @@ def lcs_common(a, b) -> list:
     if m == 0 or n == 0:
         return []
     full = (1 << m) - 1
-    masks = _match_masks(a)
+    masks = _match_masks(a, set(b))
     cols = [full]
     v = full
     for tok in b:
