@@ -105,15 +105,24 @@ def _hash_unit(seed: int, *parts: Column) -> Column:
     return F.conv(F.substring(F.md5(key), 1, 15), 16, 10).cast("long")
 
 
+#: Largest sample drawn with a top-k merge; larger samples are numbered in a
+#: distributed sort instead, so no single task ever holds them.
+TOP_K_LIMIT = 100_000
+
+
 def sample_questions_distinct(corpus: DataFrame, k: int = 1000, seed: int = 0) -> DataFrame:
     """``min(k, N)`` distinct corpus ids, every subset of that size equally likely.
 
     Each row gets an independent pseudo-random key from ``(seed, id)``; the k
-    smallest keys win, which Spark runs as a per-partition top-k followed by
-    one merge of at most ``k`` rows per partition (``TakeOrderedAndProject``).
+    smallest keys win.  Up to ``TOP_K_LIMIT`` this runs as a per-partition
+    top-k followed by one merge of at most ``k`` rows per partition
+    (``TakeOrderedAndProject``); beyond it, rows are numbered by key with a
+    range-partitioned sort and the first ``k`` are kept.
     """
     keyed = corpus.select("id", _hash_unit(seed, F.col("id")).alias("_key"))
-    return keyed.orderBy("_key", "id").limit(k).select("id")
+    if k <= TOP_K_LIMIT:
+        return keyed.orderBy("_key", "id").limit(k).select("id")
+    return dense_ids(keyed, ["_key", "id"]).filter(F.col("_row") <= k).select("id")
 
 
 def dense_ids(df: DataFrame, order: str | list[str] = "id") -> DataFrame:

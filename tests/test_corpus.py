@@ -111,3 +111,11 @@ def test_feed_publishes_and_skips(spark, sf001, tmp_path):
         sorted(r.question_id for r in published)
     offsets = [r.msg_offset for r in TopicSource.folder(topic_dir).read(spark).collect()]
     assert len(offsets) == len(set(offsets)) == 2 * len(published)
+
+
+def test_distinct_sampling_large_k_path(spark, monkeypatch):
+    corpus = spark.range(1, 301)
+    small = sorted(r.id for r in C.sample_questions_distinct(corpus, 120, seed=5).collect())
+    monkeypatch.setattr(C, "TOP_K_LIMIT", 10)
+    large = sorted(r.id for r in C.sample_questions_distinct(corpus, 120, seed=5).collect())
+    assert small == large and len(large) == 120
