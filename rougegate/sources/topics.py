@@ -80,13 +80,20 @@ class TopicSource:
 
 
 def read_kafka_topic(spark: SparkSession, servers: str, topic: str,
-                     starting_offsets: str = "earliest") -> DataFrame:
-    """A Kafka topic as a stream of topic records (values as UTF-8 text)."""
-    return (spark.readStream.format("kafka")
-            .option("kafka.bootstrap.servers", servers)
-            .option("subscribe", topic)
-            .option("startingOffsets", starting_offsets)
-            .load()
+                     starting_offsets: str = "earliest",
+                     min_partitions: int | None = None) -> DataFrame:
+    """A Kafka topic as a stream of topic records (values as UTF-8 text).
+
+    ``min_partitions`` splits large offset ranges of few Kafka partitions into
+    more Spark tasks, without a shuffle.
+    """
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", servers)
+              .option("subscribe", topic)
+              .option("startingOffsets", starting_offsets))
+    if min_partitions:
+        reader = reader.option("minPartitions", min_partitions)
+    return (reader.load()
             .select(F.col("partition").alias("msg_partition"),
                     F.col("offset").alias("msg_offset"),
                     F.col("timestamp").alias("msg_time"),

@@ -28,6 +28,11 @@ def _await(*queries) -> None:
         q.awaitTermination()
 
 
+def _cores(spark: SparkSession) -> int:
+    """Spread each micro-batch over every core: the runners drain whole topics."""
+    return spark.sparkContext.defaultParallelism
+
+
 # -- plain topic reading and writing --------------------------------------------
 
 def drain_topic(spark: SparkSession, source: TopicSource, work_dir: str, start="earliest",
@@ -73,7 +78,7 @@ def run_worker(spark: SparkSession, source: TopicSource, outcomes: DataFrame,
                stored_metrics: DataFrame, work_dir: str, start="earliest") -> DataFrame:
     folders = SV.JobFolders(work_dir, "worker")
     outcomes = outcomes.checkpoint(eager=True)
-    _await(SV.start_worker(spark, [source], outcomes, folders, start))
+    _await(SV.start_worker(spark, [source], outcomes, folders, start, parallelism=_cores(spark)))
     worker_metrics_table(spark, folders, stored_metrics).write.parquet(
         f"{work_dir}/call_metrics")
     return worker_log(spark, folders).filter(F.col("kind") == "response").select(
@@ -91,7 +96,8 @@ def run_scorer(spark: SparkSession, source: TopicSource, work_dir: str, start="e
                threshold: float = DEFAULT_THRESHOLD,
                max_retries: int = DEFAULT_MAX_RETRIES) -> DataFrame:
     folders = SV.JobFolders(work_dir, "scorer")
-    _await(SV.start_scorer(spark, source, folders, start, threshold, max_retries))
+    _await(SV.start_scorer(spark, source, folders, start, threshold, max_retries,
+                           parallelism=_cores(spark)))
     return scorer_log(spark, folders).filter(F.col("route") != "quarantine").select(
         "source_offset", "route", "question_id", "retry_count", "quality_score")
 
@@ -118,7 +124,7 @@ def retry_history(spark: SparkSession, folders: SV.JobFolders,
 def run_answer_persister(spark: SparkSession, source: TopicSource, stored_answers: DataFrame,
                          work_dir: str, start="latest") -> DataFrame:
     folders = SV.JobFolders(work_dir, "answer-persister")
-    _await(SV.start_answer_persister(spark, source, folders, start))
+    _await(SV.start_answer_persister(spark, source, folders, start, parallelism=_cores(spark)))
     path = f"{work_dir}/answers"
     answers_table(spark, folders, stored_answers).write.parquet(path)
     return spark.read.parquet(path)
@@ -127,7 +133,7 @@ def run_answer_persister(spark: SparkSession, source: TopicSource, stored_answer
 def run_retry_persister(spark: SparkSession, source: TopicSource, stored_scores: DataFrame,
                         work_dir: str, start="latest") -> DataFrame:
     folders = SV.JobFolders(work_dir, "retry-persister")
-    _await(SV.start_retry_persister(spark, source, folders, start))
+    _await(SV.start_retry_persister(spark, source, folders, start, parallelism=_cores(spark)))
     path = f"{work_dir}/retry_scores"
     retry_history(spark, folders, stored_scores).write.parquet(path)
     return spark.read.parquet(path)
@@ -178,8 +184,10 @@ def run_linked_loop(spark: SparkSession, pending: TopicSource, outcomes: DataFra
     responses = SV.worker_topic(worker, "response")
     seen = -1
     for _ in range(max_retries + 2):
-        _await(SV.start_worker(spark, [pending, requeues], outcomes, worker, "earliest"))
-        _await(SV.start_scorer(spark, responses, scorer, "earliest", threshold, max_retries))
+        _await(SV.start_worker(spark, [pending, requeues], outcomes, worker, "earliest",
+                               parallelism=_cores(spark)))
+        _await(SV.start_scorer(spark, responses, scorer, "earliest", threshold, max_retries,
+                               parallelism=_cores(spark)))
         count = scorer_log(spark, scorer).filter(F.col("route") == "pending").count()
         if count == seen:
             break
@@ -194,9 +202,9 @@ def persist_linked_tables(spark: SparkSession, worker: SV.JobFolders, scorer: SV
     answers = SV.JobFolders(work_dir, "answer-persister")
     retries = SV.JobFolders(work_dir, "retry-persister")
     _await(SV.start_answer_persister(spark, SV.scorer_topic(scorer, "accepted"), answers,
-                                     "earliest"),
+                                     "earliest", parallelism=_cores(spark)),
            SV.start_retry_persister(spark, SV.scorer_topic(scorer, "retry"), retries,
-                                    "earliest"))
+                                    "earliest", parallelism=_cores(spark)))
     empty = {name: spark.createDataFrame([], schema)
              for name, schema in (("answers", S.ANSWERS), ("scores", S.RETRY_SCORES),
                                   ("metrics", S.CALL_METRICS))}
@@ -251,11 +259,11 @@ def run_service(spark: SparkSession, base: str, outcomes: DataFrame, work_dir: s
     for _ in range(2):
         queries = [
             SV.start_worker(spark, [TopicSource.table(base, "pending_topic")], outcomes,
-                            worker, start),
+                            worker, start, parallelism=_cores(spark)),
             SV.start_answer_persister(spark, TopicSource.table(base, "accepted_topic"),
-                                      answers, start),
+                                      answers, start, parallelism=_cores(spark)),
             SV.start_retry_persister(spark, TopicSource.table(base, "retry_topic"),
-                                     retries, start),
+                                     retries, start, parallelism=_cores(spark)),
         ]
         _await(*queries)
     logs = {

@@ -50,14 +50,21 @@ def _union_streams(streams: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _read_sources(spark: SparkSession, sources: list[TopicSource], start, state_dir: str
-                  ) -> DataFrame:
+def _read_sources(spark: SparkSession, sources: list[TopicSource], start, state_dir: str,
+                  parallelism: int | None = None) -> DataFrame:
+    """The union of the source topics from ``start``.
+
+    ``parallelism`` round-robin repartitions each micro-batch; set it when a
+    topic has fewer partitions (files, or Kafka partitions) than the cluster
+    has cores, since decoding and scoring are CPU-bound per record.
+    """
     parts = []
     for i, src in enumerate(sources):
         starts = resolve_start(spark, src, start if i == 0 else "earliest",
                                f"{state_dir}/source{i}")
         parts.append(src.read_stream(spark).filter(start_filter(starts)))
-    return _union_streams(parts)
+    stream = _union_streams(parts)
+    return stream.repartition(parallelism) if parallelism else stream
 
 
 @dataclass
@@ -121,9 +128,10 @@ def worker_log_stream(requests: DataFrame, model) -> DataFrame:
 
 
 def start_worker(spark: SparkSession, sources: list[TopicSource], model,
-                 folders: JobFolders, start="latest", available_now: bool = True):
+                 folders: JobFolders, start="latest", available_now: bool = True,
+                 parallelism: int | None = None):
     """Start the answer worker over one or more request topics."""
-    stream = _read_sources(spark, sources, start, folders.checkpoint + "-start")
+    stream = _read_sources(spark, sources, start, folders.checkpoint + "-start", parallelism)
     return write_log(worker_log_stream(stream, model), folders.log, folders.checkpoint,
                      partition_by=["kind"], available_now=available_now,
                      query_name=None)
@@ -220,8 +228,10 @@ SCORER_LOG_SCHEMA = (
 
 def start_scorer(spark: SparkSession, source: TopicSource, folders: JobFolders,
                  start="earliest", threshold: float = DEFAULT_THRESHOLD,
-                 max_retries: int = DEFAULT_MAX_RETRIES, available_now: bool = True):
-    stream = _read_sources(spark, [source], start, folders.checkpoint + "-start")
+                 max_retries: int = DEFAULT_MAX_RETRIES, available_now: bool = True,
+                 parallelism: int | None = None):
+    """Start the quality scorer over a response topic."""
+    stream = _read_sources(spark, [source], start, folders.checkpoint + "-start", parallelism)
     return write_log(scorer_log_stream(stream, threshold, max_retries), folders.log,
                      folders.checkpoint, partition_by=["route"], available_now=available_now)
 
@@ -261,15 +271,19 @@ RETRIES_LOG_SCHEMA = (
 
 
 def start_answer_persister(spark: SparkSession, source: TopicSource, folders: JobFolders,
-                           start="latest", available_now: bool = True):
-    stream = _read_sources(spark, [source], start, folders.checkpoint + "-start")
+                           start="latest", available_now: bool = True,
+                           parallelism: int | None = None):
+    """Start the persister of accepted answers."""
+    stream = _read_sources(spark, [source], start, folders.checkpoint + "-start", parallelism)
     return write_log(answers_log_stream(stream), folders.log, folders.checkpoint,
                      partition_by=["kind"], available_now=available_now)
 
 
 def start_retry_persister(spark: SparkSession, source: TopicSource, folders: JobFolders,
-                          start="latest", available_now: bool = True):
-    stream = _read_sources(spark, [source], start, folders.checkpoint + "-start")
+                          start="latest", available_now: bool = True,
+                          parallelism: int | None = None):
+    """Start the persister of retry scores."""
+    stream = _read_sources(spark, [source], start, folders.checkpoint + "-start", parallelism)
     return write_log(retries_log_stream(stream), folders.log, folders.checkpoint,
                      partition_by=["kind"], available_now=available_now)
 
