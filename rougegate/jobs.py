@@ -325,40 +325,40 @@ def run_quality_loop(spark: SparkSession, base: str) -> DataFrame:
 # -- streams ----------------------------------------------------------------------
 
 def read_topic(spark: SparkSession, base: str) -> DataFrame:
-    return PL.drain_topic(spark, TP.TopicSource.table(base, "pending_topic"),
+    return PL.drain_topic(spark, TP.table_topic(spark, base, "pending_topic"),
                           new_work_dir(spark, "read-topic"), start="earliest")
 
 
 def write_topic(spark: SparkSession, base: str) -> DataFrame:
-    return PL.copy_topic(spark, TP.TopicSource.table(base, "pending_topic"),
+    return PL.copy_topic(spark, TP.table_topic(spark, base, "pending_topic"),
                          new_work_dir(spark, "write-topic"))
 
 
 def worker_stream(spark: SparkSession, base: str) -> DataFrame:
-    return PL.run_worker(spark, TP.TopicSource.table(base, "pending_topic"),
+    return PL.run_worker(spark, TP.table_topic(spark, base, "pending_topic"),
                          _outcomes(spark, base), read_table(spark, base, "stored_metrics"),
                          new_work_dir(spark, "worker"), start="earliest")
 
 
 def quality_stream(spark: SparkSession, base: str) -> DataFrame:
-    return PL.run_scorer(spark, TP.TopicSource.table(base, "response_topic"),
+    return PL.run_scorer(spark, TP.table_topic(spark, base, "response_topic"),
                          new_work_dir(spark, "scorer"), start="earliest")
 
 
 def persist_answers_stream(spark: SparkSession, base: str) -> DataFrame:
-    return PL.run_answer_persister(spark, TP.TopicSource.table(base, "accepted_topic"),
+    return PL.run_answer_persister(spark, TP.table_topic(spark, base, "accepted_topic"),
                                    read_table(spark, base, "stored_answers"),
                                    new_work_dir(spark, "answers"), start=0)
 
 
 def persist_retries_stream(spark: SparkSession, base: str) -> DataFrame:
-    return PL.run_retry_persister(spark, TP.TopicSource.table(base, "retry_topic"),
+    return PL.run_retry_persister(spark, TP.table_topic(spark, base, "retry_topic"),
                                   read_table(spark, base, "stored_scores"),
                                   new_work_dir(spark, "retries"), start=0)
 
 
 def quality_loop_stream(spark: SparkSession, base: str) -> DataFrame:
-    return PL.run_linked_loop(spark, TP.TopicSource.table(base, "pending_topic"),
+    return PL.run_linked_loop(spark, TP.table_topic(spark, base, "pending_topic"),
                               _outcomes(spark, base), new_work_dir(spark, "linked-loop"))
 
 

@@ -10,8 +10,11 @@ from pyspark.sql import SparkSession
 
 #: Settings the jobs are tuned for.  AQE coalesces the small shuffles of the
 #: report queries and splits skewed join partitions (one hot question can hold
-#: a large share of a topic).
+#: a large share of a topic).  Concurrent output writers let the partitioned
+#: job logs (one folder per route or record kind) be written without sorting
+#: each task's rows by the partition column.
 DEFAULT_CONF = {
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -79,6 +79,17 @@ class TopicSource:
         return self._finish(reader.parquet(self.folder_path))
 
 
+def table_topic(spark: SparkSession, base_dir: str, table_name: str) -> TopicSource:
+    """The topic stored as ``<base_dir>/<table_name>.parquet``, a file or a folder."""
+    path = f"{base_dir.rstrip('/')}/{table_name}.parquet"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return TopicSource.folder(path)
+    return TopicSource.table(base_dir, table_name)
+
+
 def read_kafka_topic(spark: SparkSession, servers: str, topic: str,
                      starting_offsets: str = "earliest",
                      min_partitions: int | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from rougegate.functions.json_fields import JsonRecord, parse_record
 from rougegate.operators import tables as TB
 from rougegate.operators.routing import DEFAULT_MAX_RETRIES, DEFAULT_THRESHOLD
 from rougegate.sources.topics import (TOPIC_COLUMNS, TopicSource, resolve_start,
-                                      start_filter, write_log)
+                                      start_filter, table_topic, write_log)
 from rougegate.streaming import services as SV
 
 R = JsonRecord()
@@ -258,11 +258,11 @@ def run_service(spark: SparkSession, base: str, outcomes: DataFrame, work_dir: s
     outcomes = outcomes.checkpoint(eager=True)
     for _ in range(2):
         queries = [
-            SV.start_worker(spark, [TopicSource.table(base, "pending_topic")], outcomes,
+            SV.start_worker(spark, [table_topic(spark, base, "pending_topic")], outcomes,
                             worker, start, parallelism=_cores(spark)),
-            SV.start_answer_persister(spark, TopicSource.table(base, "accepted_topic"),
+            SV.start_answer_persister(spark, table_topic(spark, base, "accepted_topic"),
                                       answers, start, parallelism=_cores(spark)),
-            SV.start_retry_persister(spark, TopicSource.table(base, "retry_topic"),
+            SV.start_retry_persister(spark, table_topic(spark, base, "retry_topic"),
                                      retries, start, parallelism=_cores(spark)),
         ]
         _await(*queries)
