@@ -182,16 +182,19 @@ def run_linked_loop(spark: SparkSession, pending: TopicSource, outcomes: DataFra
     outcomes = outcomes.checkpoint(eager=True)
     requeues = SV.scorer_topic(scorer, "pending")
     responses = SV.worker_topic(worker, "response")
-    seen = -1
-    for _ in range(max_retries + 2):
+    requeued = 0
+    # A chain from retry count 0 needs max_retries + 1 passes; the loop stops at the
+    # first pass that requeues nothing, and the bound only guards against chains
+    # starting at odd (negative) retry counts.
+    for _ in range(max_retries + 1 + 16):
         _await(SV.start_worker(spark, [pending, requeues], outcomes, worker, "earliest",
                                parallelism=_cores(spark)))
         _await(SV.start_scorer(spark, responses, scorer, "earliest", threshold, max_retries,
                                parallelism=_cores(spark)))
-        count = scorer_log(spark, scorer).filter(F.col("route") == "pending").count()
-        if count == seen:
+        total = scorer_log(spark, scorer).filter(F.col("route") == "pending").count()
+        if total == requeued:
             break
-        seen = count
+        requeued = total
     persist_linked_tables(spark, worker, scorer, work_dir)
     return linked_loop_outcomes(spark, worker, scorer)
 
