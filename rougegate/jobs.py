@@ -265,6 +265,10 @@ def quarantine_by_hour(spark: SparkSession, base: str) -> DataFrame:
     return RP.quarantine_by_hour(read_topics(spark, base))
 
 
+def answer_churn(spark: SparkSession, base: str) -> DataFrame:
+    return RP.answer_churn(TB.accepted_updates(_topic(spark, base, "accepted")))
+
+
 def draws_per_question(spark: SparkSession, base: str) -> DataFrame:
     return RP.draws_per_question(filter_valid_requests(spark, base))
 

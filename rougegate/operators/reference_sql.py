@@ -500,3 +500,11 @@ QUARANTINE_BY_HOUR_SQL = f"""
 SELECT topic, stage, date_trunc('hour', msg_time) AS hour, count(*) AS records
 FROM ({_QUARANTINED}) GROUP BY ALL
 """
+
+#: answer_churn: answer changes and score regressions per question.
+ANSWER_CHURN_SQL = f"""
+SELECT question_id, count(*) AS updates, count(DISTINCT answer_llm) AS distinct_answers,
+       max(quality_score) AS best_score, arg_max(quality_score, msg_offset) AS last_score,
+       coalesce(arg_max(quality_score, msg_offset) < max(quality_score), false) AS regressed
+FROM ({_ACCEPTED_UPDATES}) GROUP BY question_id
+"""

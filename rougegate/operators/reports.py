@@ -122,6 +122,25 @@ def quarantine_by_hour(topics: dict[str, DataFrame]) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("records"))
 
 
+def answer_churn(updates: DataFrame) -> DataFrame:
+    """How often each question's accepted answer changed, and whether the newest
+    answer scored below the best one seen.
+
+    ``updates`` are valid accepted-answer records (``msg_offset``,
+    ``question_id``, ``answer_llm``, ``quality_score``).  Everything is a
+    grouped aggregate: the distinct count is split into two aggregation levels
+    by Spark and the newest score is a ``max_by`` on the offset, so a hot
+    question never has its records sorted in one task.
+    """
+    g = updates.groupBy("question_id").agg(
+        F.count(F.lit(1)).alias("updates"),
+        F.countDistinct("answer_llm").alias("distinct_answers"),
+        F.max("quality_score").alias("best_score"),
+        F.max_by("quality_score", "msg_offset").alias("last_score"))
+    return g.withColumn("regressed", F.coalesce(F.col("last_score") < F.col("best_score"),
+                                                F.lit(False)))
+
+
 def draws_per_question(valid_requests: DataFrame) -> DataFrame:
     """Valid pending requests per question, split into new draws and requeues."""
     new = F.coalesce(F.col("retry_count"), F.lit(0)) == 0

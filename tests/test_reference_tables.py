@@ -35,6 +35,7 @@ CASES = {
     "loop_latency_by_outcome": PREF.LOOP_LATENCY_BY_OUTCOME_SQL,
     "quarantine_summary": REF.QUARANTINE_SUMMARY_SQL,
     "quarantine_by_hour": REF.QUARANTINE_BY_HOUR_SQL,
+    "answer_churn": REF.ANSWER_CHURN_SQL,
 }
 
 
