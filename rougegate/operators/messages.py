@@ -32,9 +32,6 @@ from rougegate.partitioning import spread
 
 R = JsonRecord()
 
-TOPIC_META = ["msg_offset", "msg_partition", "msg_time", "value"]
-
-
 def _finish(df: DataFrame, names: list[str], fields: dict[str, str],
             rules: list[tuple[str, str]]) -> DataFrame:
     """Attach decoded fields and the first failing rule.

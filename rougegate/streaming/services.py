@@ -83,9 +83,6 @@ class JobFolders:
 
 # -- answer worker --------------------------------------------------------------
 
-WORKER_KINDS = ("response", "failed", "invalid")
-
-
 def _generator(model) -> Callable[[DataFrame], DataFrame]:
     """A recorded model (summary DataFrame) or a generator callable, as a callable."""
     return recorded_generator(model) if isinstance(model, DataFrame) else model
