@@ -10,8 +10,9 @@ other things), so the two pair measures the scorer needs run in Python:
 * :func:`lcs_alignment` - the shared tokens of one LCS, recovered by walking
   back from ``(m, n)``.  The walk takes an equal pair of tokens, otherwise
   steps back in the reference only when that keeps a strictly longer LCS and
-  else in the candidate.  It keeps every bit-parallel column (``n`` integers of
-  ``m`` bits), so memory is ``m * n / 8`` bytes per pair, freed after the pair.
+  else in the candidate.  It keeps only every ``sqrt(n)``-th bit-parallel
+  column and recomputes the rest block by block, so memory stays near
+  ``2 * sqrt(n) * m`` bits per pair.
 
 The module is shipped to executors by value so workers need not have the
 package installed.
@@ -19,6 +20,7 @@ package installed.
 
 from __future__ import annotations
 
+import math
 import sys
 
 import pandas as pd
@@ -72,26 +74,57 @@ def lcs_common(a, b) -> list:
 
     Walking back from the end: equal tokens are taken; otherwise the
     reference steps back only if ``T(i-1, j) > T(i, j-1)``, else the candidate.
+
+    The forward pass keeps every ``step``-th bit-parallel column
+    (``step = isqrt(n)``); the walk back recomputes one block of ``step``
+    columns at a time from the checkpoint below it.  Memory is about
+    ``2 * sqrt(n)`` columns of ``m`` bits and time about twice the forward pass,
+    so long texts are aligned whole without holding ``n * m`` bits.
     """
     m, n = len(a), len(b)
     if m == 0 or n == 0:
         return []
     full = (1 << m) - 1
     masks = _match_masks(a, set(b))
-    cols = [full]
+    step = max(1, math.isqrt(n))
+
+    def advance(v: int, j: int) -> int:
+        # Column j from column j - 1, consuming candidate token j.
+        mk = masks.get(b[j - 1])
+        if mk is None:
+            return v
+        u = v & mk
+        return ((v + u) | (v - u)) & full
+
+    checkpoints = {0: full}
     v = full
-    for tok in b:
-        mk = masks.get(tok)
-        if mk is not None:
-            u = v & mk
-            v = ((v + u) | (v - u)) & full
-        cols.append(v)
+    for j in range(1, n + 1):
+        v = advance(v, j)
+        if j % step == 0:
+            checkpoints[j] = v
+
+    block_start = -1
+    block: list = []
+
+    def column(j: int) -> int:
+        nonlocal block_start, block
+        start = (j // step) * step
+        if start == j:
+            return checkpoints[j]
+        if start != block_start:
+            v = checkpoints[start]
+            block = [v]
+            for jj in range(start + 1, min(start + step, n + 1)):
+                v = advance(v, jj)
+                block.append(v)
+            block_start = start
+        return block[j - start]
 
     def table(i: int, j: int) -> int:
         # T(i, j): zero bits among the low i bits of column j.
         if i == 0 or j == 0:
             return 0
-        return i - (cols[j] & ((1 << i) - 1)).bit_count()
+        return i - (column(j) & ((1 << i) - 1)).bit_count()
 
     out = []
     i, j = m, n
