@@ -255,20 +255,16 @@ def run_service(spark: SparkSession, base: str, outcomes: DataFrame, work_dir: s
     restart of the whole service and must add nothing.  Returns, per
     consumer and record kind, how many records its log holds.
     """
-    worker = SV.JobFolders(work_dir, "worker")
-    answers = SV.JobFolders(work_dir, "answer-persister")
-    retries = SV.JobFolders(work_dir, "retry-persister")
     outcomes = outcomes.checkpoint(eager=True)
+    service = SV.GenerationService(
+        spark, work_dir, table_topic(spark, base, "pending_topic"),
+        table_topic(spark, base, "accepted_topic"), table_topic(spark, base, "retry_topic"),
+        outcomes, start, _cores(spark))
     for _ in range(2):
-        queries = [
-            SV.start_worker(spark, [table_topic(spark, base, "pending_topic")], outcomes,
-                            worker, start, parallelism=_cores(spark)),
-            SV.start_answer_persister(spark, table_topic(spark, base, "accepted_topic"),
-                                      answers, start, parallelism=_cores(spark)),
-            SV.start_retry_persister(spark, table_topic(spark, base, "retry_topic"),
-                                     retries, start, parallelism=_cores(spark)),
-        ]
-        _await(*queries)
+        service.start(available_now=True).await_termination()
+    worker = service.folders["worker"]
+    answers = service.folders["answer-persister"]
+    retries = service.folders["retry-persister"]
     logs = {
         "worker": (worker, SV.WORKER_LOG_SCHEMA),
         "answer_persister": (answers, SV.ANSWERS_LOG_SCHEMA),

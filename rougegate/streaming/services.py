@@ -288,3 +288,51 @@ def start_retry_persister(spark: SparkSession, source: TopicSource, folders: Job
 def ensure_log(spark: SparkSession, folders: JobFolders) -> None:
     """Create a job's log folder so other streams can watch it before it writes."""
     make_folder(spark, folders.log)
+
+
+@dataclass
+class GenerationService:
+    """The answer worker and both persisters run together as one service.
+
+    Each consumer keeps its own checkpoint under ``root``, so the three keep
+    separate positions; stopping and starting the service resumes all three
+    where they stopped.  ``available_now=True`` drains what the topics hold and
+    returns (batch-style runs and tests); otherwise the queries run until
+    :meth:`stop`.
+    """
+
+    spark: SparkSession
+    root: str
+    pending: TopicSource
+    accepted: TopicSource
+    retry: TopicSource
+    model: object
+    start_at: object = "latest"
+    parallelism: int | None = None
+    queries: list = field(default_factory=list)
+
+    @property
+    def folders(self) -> dict[str, JobFolders]:
+        return {name: JobFolders(self.root, name)
+                for name in ("worker", "answer-persister", "retry-persister")}
+
+    def start(self, available_now: bool = False) -> "GenerationService":
+        f = self.folders
+        self.queries = [
+            start_worker(self.spark, [self.pending], self.model, f["worker"], self.start_at,
+                         available_now, self.parallelism),
+            start_answer_persister(self.spark, self.accepted, f["answer-persister"],
+                                   self.start_at, available_now, self.parallelism),
+            start_retry_persister(self.spark, self.retry, f["retry-persister"],
+                                  self.start_at, available_now, self.parallelism),
+        ]
+        return self
+
+    def await_termination(self) -> None:
+        for q in self.queries:
+            q.awaitTermination()
+
+    def stop(self) -> None:
+        for q in self.queries:
+            q.stop()
+        self.queries = []

@@ -169,3 +169,26 @@ def test_worker_with_a_live_responder(spark, sf0001, tmp_path):
     assert all(r.answer_llm == r.question_text.strip() for r in responses)
     assert all(r.calls == 0 for r in log.filter("kind = 'invalid'").collect())
     assert log.filter("kind = 'failed'").count() == 0
+
+
+def test_service_runs_continuously_and_restarts(spark, sf0001, tmp_path):
+    outcomes = G.recorded_outcomes(read_table(spark, sf0001, "model_replies")).checkpoint()
+    service = SV.GenerationService(
+        spark, str(tmp_path), TopicSource.table(sf0001, "pending_topic"),
+        TopicSource.table(sf0001, "accepted_topic"), TopicSource.table(sf0001, "retry_topic"),
+        outcomes, "earliest", 4)
+
+    def sizes():
+        return {name: spark.read.parquet(f.log).count() for name, f in service.folders.items()}
+
+    service.start()
+    for q in service.queries:
+        q.processAllAvailable()
+    service.stop()
+    first = sizes()
+    assert first["worker"] == read_table(spark, sf0001, "pending_topic").count()
+    service.start()
+    for q in service.queries:
+        q.processAllAvailable()
+    service.stop()
+    assert sizes() == first
