@@ -81,13 +81,12 @@ class TopicSource:
 
 def table_topic(spark: SparkSession, base_dir: str, table_name: str) -> TopicSource:
     """The topic stored as ``<base_dir>/<table_name>.parquet``, a file or a folder."""
-    path = f"{base_dir.rstrip('/')}/{table_name}.parquet"
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
-        return TopicSource.folder(path)
-    return TopicSource.table(base_dir, table_name)
+    name = f"{table_name}.parquet"
+    path = f"{base_dir.rstrip('/')}/{name}"
+    files = spark.read.schema(TOPIC).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
+        return TopicSource.table(base_dir, table_name)
+    return TopicSource.folder(path)
 
 
 def read_kafka_topic(spark: SparkSession, servers: str, topic: str,
@@ -185,11 +184,11 @@ def write_log(stream: DataFrame, path: str, checkpoint: str,
     return w.start(path)
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder (on any Hadoop file system) so a stream can watch it."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+def make_folder(spark: SparkSession, path: str, schema: str) -> None:
+    """Create a job log folder, holding no rows, so a stream can watch it before
+    the job first writes.  The job's file sink later adds its commit log, and
+    readers then see only committed files."""
+    spark.createDataFrame([], schema).write.mode("append").parquet(path)
 
 
 def publish_batch(records: DataFrame, path: str) -> None:

@@ -178,7 +178,7 @@ def run_linked_loop(spark: SparkSession, pending: TopicSource, outcomes: DataFra
     """
     worker = SV.JobFolders(work_dir, "worker")
     scorer = SV.JobFolders(work_dir, "scorer")
-    SV.ensure_log(spark, scorer)
+    SV.ensure_log(spark, scorer, SV.SCORER_LOG_SCHEMA)
     outcomes = outcomes.checkpoint(eager=True)
     requeues = SV.scorer_topic(scorer, "pending")
     responses = SV.worker_topic(worker, "response")

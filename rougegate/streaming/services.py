@@ -285,9 +285,9 @@ def start_retry_persister(spark: SparkSession, source: TopicSource, folders: Job
                      partition_by=["kind"], available_now=available_now)
 
 
-def ensure_log(spark: SparkSession, folders: JobFolders) -> None:
+def ensure_log(spark: SparkSession, folders: JobFolders, schema: str) -> None:
     """Create a job's log folder so other streams can watch it before it writes."""
-    make_folder(spark, folders.log)
+    make_folder(spark, folders.log, schema)
 
 
 @dataclass
