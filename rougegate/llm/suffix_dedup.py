@@ -17,7 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rougegate.llm.document_parts import NO_ID, ids, in_parts, part_numbers
+from rougegate.llm.document_parts import (ids, in_parts, packed_texts, part_numbers,
+                                            unpack_texts)
 from rougegate.llm.rolling import RollingHash
 from rougegate.llm.suffix_array import common_prefixes, suffix_array
 from rougegate.llm.text import covered
@@ -161,17 +162,12 @@ def _by_document(table: pa.Table) -> dict[tuple[int, int], np.ndarray]:
             for a, b in zip(runs, np.append(runs[1:], len(order)))}
 
 
-def _texts(table: pa.Table):
-    values = (v.as_py() for chunk in table["text"].chunks for v in chunk.cast(pa.binary()))
-    return zip(zip(ids(table["doc_id"]).tolist(), table["text_hash"].to_pylist()), values)
-
-
 def _fetch_passages(left: pa.Table, right: pa.Table) -> pa.Table:
     """The bytes of the passages that shards look at."""
     asked = _by_document(right)
     anchor, start, end = (right[c].to_numpy() for c in ("anchor", "start", "end"))
     rows = [(anchor[i], *key, start[i], value[start[i]:end[i]])
-            for key, value in _texts(left) for i in asked.pop(key, ())]
+            for key, value in unpack_texts(left) for i in asked.pop(key, ())]
     return pa.table([pa.array([r[k] for r in rows], pa.binary() if k == 4 else pa.int64())
                      for k in range(5)], ["anchor", "doc", "text_hash", "start", "bytes"])
 
@@ -221,7 +217,7 @@ def _remove(left: pa.Table, right: pa.Table) -> pa.Table:
     found = _by_document(right)
     start, end = right["start"].to_numpy(), right["end"].to_numpy()
     rows = []
-    for key, value in _texts(left):
+    for key, value in unpack_texts(left):
         at, kept, spans = 0, [], ([], [])
         if key in found:
             spans = _merge(start[found[key]], end[found[key]])
@@ -249,7 +245,7 @@ def remove_repeated_strings(documents: DataFrame, width: int = 400) -> DataFrame
              .mapInArrow(_find_passages(width), _schema(PASSAGES))
              .groupBy(F.pmod("anchor", F.lit(parts)).alias("bucket"))
              .applyInArrow(_compare_passages(parts), _schema(FOUND)).checkpoint())
-    grouped = keyed.groupBy("part")
+    grouped = packed_texts(keyed).groupBy("part")
     shards = (grouped.cogroup(found.filter("anchor <> 0").groupBy(F.col("part").cast("int")))
               .applyInArrow(_fetch_passages, _schema(["anchor", "doc", "text_hash", "start"])
                             + ", bytes binary")

@@ -18,7 +18,8 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from rougegate.llm.document_parts import ids, in_parts, part_numbers
+from rougegate.llm.document_parts import (ids, in_parts, packed_texts, part_numbers,
+                                            unpack_texts)
 from rougegate.llm.rolling import BASES, RollingHash
 from rougegate.llm.text import covered
 
@@ -29,32 +30,40 @@ WINDOWS = ("bucket int, hashes binary, doc_ids binary, text_hashes binary, count
 MARKS = "part int, doc_ids binary, text_hashes binary, counts binary, places binary"
 
 
-def pack_places(places: np.ndarray) -> bytes:
-    """32-bit numbers as differences, all low bytes first: small steps compress well."""
-    steps = np.diff(places.astype(np.uint32), prepend=np.uint32(0))
-    return steps.view(np.uint8).reshape(-1, 4).T.tobytes()
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """Whole numbers as differences, all low bytes first: small steps compress well."""
+    steps = np.diff(numbers.astype(np.int64), prepend=0)
+    return steps.view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def unpack_places(packed: bytes) -> np.ndarray:
-    steps = np.frombuffer(packed, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
-    return np.cumsum(steps, dtype=np.uint32).astype(np.int64)
+def unpack_numbers(packed: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel())
 
 
 def _by_document(doc: np.ndarray, text: np.ndarray, places: np.ndarray) -> list[bytes]:
-    """Places sorted by document, as packed columns with one entry a document."""
+    """Places sorted by document, as packed columns with one entry a document.
+
+    Places count on from one document to the next, so that they only grow.
+    """
     new = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (text[1:] != text[:-1])]))
-    counts = np.diff(np.append(new, len(doc))).astype(np.uint32)
-    return [doc[new].tobytes(), text[new].tobytes(), counts.tobytes(), pack_places(places)]
+    counts = np.diff(np.append(new, len(doc)))
+    last = places[new + counts - 1] + 1
+    base = np.cumsum(last) - last
+    return [pack_numbers(doc[new]), text[new].tobytes(), pack_numbers(np.cumsum(counts)),
+            pack_numbers(places + np.repeat(base, counts))]
 
 
 def _unpack(table: pa.Table) -> list[np.ndarray]:
     """Document id, text hash and place of everything in packed rows."""
-    rows = list(zip(*(table[c].to_pylist() for c in ("doc_ids", "text_hashes", "counts", "places"))))
-    out = []
-    for k in (0, 1):
-        out.append(np.concatenate([np.zeros(0, np.int64)] + [
-            np.repeat(np.frombuffer(r[k], np.int64), np.frombuffer(r[2], np.uint32)) for r in rows]))
-    return [*out, np.concatenate([np.zeros(0, np.int64)] + [unpack_places(r[3]) for r in rows])]
+    out: list[tuple[np.ndarray, ...]] = [(np.zeros(0, np.int64),) * 3]
+    for docs, texts, counts, places in zip(*(table[c].to_pylist() for c in (
+            "doc_ids", "text_hashes", "counts", "places"))):
+        ends, places = unpack_numbers(counts), unpack_numbers(places)
+        counts = np.diff(ends, prepend=0)
+        base = np.concatenate([[0], places[ends[:-1] - 1] + 1])
+        out.append((np.repeat(unpack_numbers(docs), counts),
+                    np.repeat(np.frombuffer(texts, np.int64), counts), places - np.repeat(base, counts)))
+    return [np.concatenate(c) for c in zip(*out)]
 
 
 def _pack_block(docs: dict, width: int, parts: int):
@@ -153,9 +162,8 @@ def _remove(width: int):
         marks = {(int(doc[a]), int(text[a])): place[a:b]
                  for a, b in zip(new, np.append(new[1:], len(doc)))}
         rows = []
-        for key, value in zip(zip(ids(left["doc_id"]).tolist(), left["text_hash"].to_pylist()),
-                              (v for c in left["text"].chunks for v in c.cast(pa.binary()))):
-            words = value.as_py().split()
+        for key, text in unpack_texts(left):
+            words = text.split()
             n = len(words)
             if key in marks:
                 gone = covered(marks[key], width, n)
@@ -179,5 +187,5 @@ def remove_repeated_passages(documents: DataFrame, width: int = 20) -> DataFrame
     marks = (keyed.select("doc_id", "text", "text_hash")
              .mapInArrow(_hash_windows(width, parts), WINDOWS)
              .groupBy("bucket").applyInArrow(_mark_repeats(parts), MARKS))
-    return (keyed.groupBy("part").cogroup(marks.groupBy("part")).applyInArrow(
+    return (packed_texts(keyed).groupBy("part").cogroup(marks.groupBy("part")).applyInArrow(
         _remove(width), "doc_id bigint, n_words bigint, n_removed bigint, kept string"))
