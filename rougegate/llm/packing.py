@@ -26,32 +26,81 @@ PIECES = "array<struct<start:bigint,length:bigint,ids_crc32:bigint>>"
 REMEMBERED = 200_000
 
 
-@cache
-def _tokenizer(path: str):
-    from tokenizers import Tokenizer
-    return Tokenizer.from_file(path)
+#: May follow a word's letters and then is a piece of its own.
+MARKS = "!\"#$%&()*+,-./:;=?@[\\]^_`{}~"
+#: Ends a piece for the fast encoder, as ``</w>`` does in the vocabulary.
+END = "\x01"
 
 
-@cache
-def _known_words(path: str) -> dict[bytes, bytes]:
-    return {}
+class WordTokenizer:
+    """Ids of single words, by a tokenizer file whose pieces end in ``</w>``.
+
+    White space is dropped and no piece crosses it, so each word can be
+    tokenized once and looked up afterwards.  Most words are letters up to
+    U+00FF with marks after them.  Normalizing these is lower-casing, and the
+    vocabulary, as byte ranks, gives the same ids in a fraction of the time.
+    All other words go through the tokenizer itself.
+    """
 
+    def __init__(self, path: str):
+        from tiktoken import Encoding
+        from tokenizers import Tokenizer
+        self.full, self.known = Tokenizer.from_file(path), {}
+        special = {t.content for t in self.full.get_added_tokens_decoder().values()}
+        vocabulary = {k: v for k, v in self.full.get_vocab().items() if k not in special}
+        # the vocabulary writes each byte as a character: printable ones as
+        # themselves, all others as the characters from U+0100 on, in order
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = [b for b in range(256) if b not in printable]
+        byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+        ranks, self.ends = {}, np.zeros(max(vocabulary.values()) + 1, bool)
+        for token, number in vocabulary.items():
+            whole = token.removesuffix("</w>")
+            self.ends[number] = whole != token
+            ranks[bytes(byte[c] for c in whole) + END.encode() * (whole != token)] = number
+        self.fast = Encoding("words", pat_str=f"[^{END}]+{END}", mergeable_ranks=ranks,
+                             special_tokens={})
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Adds the ids of new words to ``known``, as little-endian 32-bit integers."""
+        plain, pieces, counts, other = [], [], [], []
+        for word in words:
+            text = word.decode()
+            letters = text.rstrip(MARKS)
+            if letters.isalpha() and max(letters) < "\u0100":
+                plain.append(word)
+                pieces.append(letters.lower())
+                if marks := text[len(letters):]:
+                    pieces.append(marks)
+                counts.append(1 + bool(marks))
+            else:
+                other.append(word)
+        if plain:
+            ids = np.array(self.fast.encode_ordinary(END.join([*pieces, ""])), "<u4")
+            ends = np.flatnonzero(self.ends[ids])[np.cumsum(counts) - 1] * 4 + 4
+            data, at = ids.tobytes(), 0
+            for word, end in zip(plain, ends.tolist()):
+                self.known[word] = data[at:end]
+                at = end
+        if other:
+            coded = self.full.encode_batch_fast([w.decode() for w in other],
+                                                add_special_tokens=False)
+            self.known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(other, coded))
+
+    def ids(self, text: bytes) -> bytes:
+        """The text's ids as little-endian 32-bit integers."""
+        words = text.split()
+        if new := [w for w in set(words) if w not in self.known]:
+            if len(self.known) + len(new) > REMEMBERED:
+                self.known.clear()
+                new = list(set(words))
+            self._learn(new)
+        return b"".join(map(self.known.__getitem__, words))
 
-def token_ids(text: bytes, path: str) -> bytes:
-    """The text's ids as little-endian 32-bit integers.
 
-    The tokenizer drops white space and never joins text across it, so each
-    word between white space is tokenized once and then looked up.
-    """
-    known, words = _known_words(path), text.split()
-    if new := [w for w in set(words) if w not in known]:
-        if len(known) + len(new) > REMEMBERED:
-            known.clear()
-            new = list(set(words))
-        coded = _tokenizer(path).encode_batch_fast([w.decode() for w in new],
-                                                   add_special_tokens=False)
-        known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(new, coded))
-    return b"".join(map(known.__getitem__, words))
+@cache
+def _tokenizer(path: str) -> WordTokenizer:
+    return WordTokenizer(path)
 
 
 def cut_documents(text: Column, tokenizer_path: str, size: int = 2048, end_id: int = 0) -> Column:
@@ -62,7 +111,7 @@ def cut_documents(text: Column, tokenizer_path: str, size: int = 2048, end_id: i
     def cut(texts: pa.Array) -> pa.Array:
         rows = []
         for text in utf8(texts):
-            ids = token_ids(text, tokenizer_path) + end_id.to_bytes(4, "little")
+            ids = _tokenizer(tokenizer_path).ids(text) + end_id.to_bytes(4, "little")
             rows.append([{"start": at // 4, "length": min(len(ids) - at, 4 * size) // 4,
                           "ids_crc32": zlib.crc32(ids[at:at + 4 * size])}
                          for at in range(0, len(ids), 4 * size)])
