@@ -67,7 +67,11 @@ class JsonRecord:
 
     def id_text(self, name: str) -> str:
         """A string as is, a number as its decimal text, else NULL."""
-        return (f"CASE WHEN {self.is_string(name)} OR {self.is_number(name)} "
+        whole = self.get(name, "decimal(38,0)")
+        return (f"CASE WHEN {self.jtype(name)} IN ('DOUBLE', 'FLOAT') "
+                f"AND {self.get(name, 'double')} = CAST({whole} AS DOUBLE) "
+                f"THEN CAST({whole} AS STRING) "
+                f"WHEN {self.is_string(name)} OR {self.is_number(name)} "
                 f"THEN {self.get(name, 'string')} END")
 
     def truthy_id(self, name: str) -> str:
@@ -91,13 +95,18 @@ class JsonRecord:
         return f"CASE WHEN {self.is_number(name)} THEN {self.get(name, 'double')} END"
 
 
+#: The parser ignores what follows the first JSON value of a text.  So a value
+#: is parsed as the first element of an array that ends in a marker: only a
+#: single JSON value is followed directly by the marker, and by nothing else.
+PARSE_SQL = """try_parse_json(concat('[', value, ',"end-of-record"]'))"""
+
 DECODE_ERROR_SQL = """CASE
   WHEN value IS NULL THEN 'null value'
   WHEN value = '' THEN 'empty value'
-  WHEN _v IS NULL THEN 'malformed JSON or repeated key'
+  WHEN _a IS NULL THEN 'malformed JSON or repeated key'
+  WHEN coalesce(try_variant_get(_a, '$[1]', 'string') <> 'end-of-record', true)
+    OR variant_get(_a, '$[2]', 'variant') IS NOT NULL THEN 'text after the JSON object'
   WHEN NOT startswith(schema_of_variant(_v), 'OBJECT') THEN 'not a JSON object'
-  WHEN right(value, 1) = '}' THEN NULL
-  WHEN NOT value RLIKE '\\\\}[ \\\\t\\\\r\\\\n]*$' THEN 'text after the JSON object'
 END"""
 
 
@@ -108,11 +117,12 @@ def parse_record(df: DataFrame, fields: list[str], error: str = "_decode_error")
     A value fails to decode when it is NULL or '', is not valid JSON (including
     text after the closing brace), has a repeated key, or is not an object.
     """
-    df = df.selectExpr("*", "try_parse_json(value) AS _v")
+    df = df.selectExpr("*", f"{PARSE_SQL} AS _a")
+    df = df.selectExpr("*", "variant_get(_a, '$[0]', 'variant') AS _v")
     df = df.selectExpr("*", f"{DECODE_ERROR_SQL} AS `{error}`",
                        *[f"variant_get(_v, '$.{n}', 'variant') AS `_f_{n}`" for n in fields])
     return df.selectExpr("*", *[f"schema_of_variant(`_f_{n}`) AS `_t_{n}`" for n in fields]) \
-             .drop("_v")
+             .drop("_a", "_v")
 
 
 def drop_parsed(df: DataFrame, fields: list[str], error: str = "_decode_error") -> list[str]:

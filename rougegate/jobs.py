@@ -130,8 +130,11 @@ def filter_valid_retry_scores(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine_records(spark: SparkSession, base: str) -> DataFrame:
-    """Every record its consumer rejects, with topic, stage, reason and raw value."""
-    return M.quarantine_records(read_topics(spark, base))
+    """Every record its consumer rejects, with topic, stage, reason and raw value.
+
+    They are written to a quarantine table and read back from it.
+    """
+    return _write_and_read(spark, M.quarantine_records(read_topics(spark, base)), "quarantine")
 
 
 def merge_pending(spark: SparkSession, base: str) -> DataFrame:
@@ -200,8 +203,13 @@ def generate_with_retries(spark: SparkSession, base: str) -> DataFrame:
 
 
 def generate_answers(spark: SparkSession, base: str) -> DataFrame:
-    """The model answer of every valid request whose generation succeeds."""
-    return G.generate_answers(_attempts(spark, base))
+    """The model answer of every valid request whose generation succeeds.
+
+    Failed generations go to a quarantine table.
+    """
+    attempts = _attempts(spark, base)
+    G.failed_generations(attempts).write.parquet(new_work_dir(spark, "failed-generations"))
+    return G.generate_answers(attempts)
 
 
 def measure_calls(spark: SparkSession, base: str) -> DataFrame:
@@ -241,10 +249,13 @@ def upsert_call_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 
 def append_retry_scores(spark: SparkSession, base: str) -> DataFrame:
-    """The retry score history after appending the valid retry records."""
-    appended = TB.append_retry_scores(read_table(spark, base, "stored_scores"),
-                                      M.filter_valid_retry_scores(_topic(spark, base, "retry")))
-    return _write_and_read(spark, appended, "retry-scores")
+    """The retry score history after appending the valid retry records.
+
+    Only the new rows are written; the stored history stays where it is.
+    """
+    valid = M.filter_valid_retry_scores(_topic(spark, base, "retry"))
+    new = TB.append_batch(TB.new_retry_scores(valid), new_work_dir(spark, "retry-scores"), "first")
+    return read_table(spark, base, "stored_scores").select(*new.columns).unionByName(new)
 
 
 def conform_to_table(spark: SparkSession, base: str) -> DataFrame:

@@ -105,24 +105,30 @@ def _hash_unit(seed: int, *parts: Column) -> Column:
     return F.conv(F.substring(F.md5(key), 1, 15), 16, 10).cast("long")
 
 
-#: Largest sample drawn with a top-k merge; larger samples are numbered in a
-#: distributed sort instead, so no single task ever holds them.
-TOP_K_LIMIT = 100_000
+def _lowest_keys(corpus: DataFrame, k: int, seed: int) -> DataFrame:
+    """``_row`` and ``id`` of the ``k`` rows with the smallest pseudo-random keys.
+
+    Rows are counted by the first 12 bits of their key.  Only the lowest
+    groups that together hold ``k`` rows are sorted and numbered.
+    """
+    keyed = corpus.select("id", _hash_unit(seed, F.col("id")).alias("_key"))
+    group = F.shiftright("_key", 48)
+    counts = keyed.groupBy(group.alias("g")).agg(F.count("*").alias("n")).orderBy("g").collect()
+    held, last = 0, -1
+    for row in counts:  # at most 4096
+        if held >= k:
+            break
+        held, last = held + row["n"], row["g"]
+    return dense_ids(keyed.filter(group <= last), ["_key", "id"]).filter(F.col("_row") <= k)
 
 
 def sample_questions_distinct(corpus: DataFrame, k: int = 1000, seed: int = 0) -> DataFrame:
     """``min(k, N)`` distinct corpus ids, every subset of that size equally likely.
 
     Each row gets an independent pseudo-random key from ``(seed, id)``; the k
-    smallest keys win.  Up to ``TOP_K_LIMIT`` this runs as a per-partition
-    top-k followed by one merge of at most ``k`` rows per partition
-    (``TakeOrderedAndProject``); beyond it, rows are numbered by key with a
-    range-partitioned sort and the first ``k`` are kept.
+    smallest keys win.
     """
-    keyed = corpus.select("id", _hash_unit(seed, F.col("id")).alias("_key"))
-    if k <= TOP_K_LIMIT:
-        return keyed.orderBy("_key", "id").limit(k).select("id")
-    return dense_ids(keyed, ["_key", "id"]).filter(F.col("_row") <= k).select("id")
+    return _lowest_keys(corpus, k, seed).select("id")
 
 
 def dense_ids(df: DataFrame, order: str | list[str] = "id") -> DataFrame:
@@ -153,17 +159,17 @@ def dense_ids(df: DataFrame, order: str | list[str] = "id") -> DataFrame:
 def sample_questions(corpus: DataFrame, k: int = 1000, seed: int = 0) -> DataFrame:
     """``k`` independent uniform draws of corpus ids, with replacement.
 
-    Draw ``d`` picks the row whose dense number is ``hash(seed, d) mod N + 1``;
-    the draws are a generated range joined to the numbered corpus on that
-    number, so nothing but the row count is gathered.
+    Draw ``d`` gets the label ``hash(seed, d) mod N``.  Draws with the same
+    label draw the same row: the distinct labels, in order, stand for the rows
+    of a random sample of as many rows.  So only about ``k`` rows are sorted.
     """
     spark = corpus.sparkSession
-    numbered = dense_ids(corpus.select("id"))
-    n_rows = numbered.count()
+    n_rows = corpus.count()
     if n_rows == 0:
         return spark.createDataFrame([], "draw_no bigint, id bigint")
     draws = spark.range(1, k + 1).select(
         F.col("id").alias("draw_no"),
-        (F.pmod(_hash_unit(seed, F.lit("draw"), F.col("id")), F.lit(n_rows)) + 1)
-        .alias("_row"))
-    return draws.join(numbered.select("_row", "id"), "_row").select("draw_no", "id")
+        F.pmod(_hash_unit(seed, F.lit("draw"), F.col("id")), F.lit(n_rows)).alias("label"))
+    labels = dense_ids(draws.select("label").distinct(), "label")
+    rows = _lowest_keys(corpus, labels.count(), seed).select("_row", "id")
+    return draws.join(labels, "label").join(rows, "_row").select("draw_no", "id")

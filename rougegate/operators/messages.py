@@ -68,6 +68,14 @@ ACCEPTED_FIELDS = ["question_id", "question_text", "answer_ref", "answer_llm", "
 RETRY_FIELDS = ["question_id", "retry_count", "quality_score", "trace_id"]
 
 
+#: Milliseconds of the years 1 to 9999; other times can't be read or written.
+TIME_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
+
+
+def _time_fits(name: str) -> str:
+    return f"coalesce({R.bigint(name)} BETWEEN {TIME_RANGE[0]} AND {TIME_RANGE[1]}, false)"
+
+
 def _trace_id() -> str:
     return f"nullif({R.string('trace_id')}, '')"
 
@@ -104,7 +112,7 @@ def parse_responses(topic: DataFrame) -> DataFrame:
         "answer_llm": f"coalesce({R.string('answer_llm')}, '')",
         "retry_count": f"coalesce({R.integer('retry_count')}, 0)",
         "trace_id": _trace_id(),
-        "ts": f"timestamp_millis({R.bigint('ts')})",
+        "ts": f"CASE WHEN {_time_fits('ts')} THEN timestamp_millis({R.bigint('ts')}) END",
         "origin_offset": R.bigint("origin_offset"),
     }
     rules = [
@@ -115,6 +123,7 @@ def parse_responses(topic: DataFrame) -> DataFrame:
         (_missing_or(_int_fits("retry_count"), "retry_count"), "retry_count is not an integer"),
         (_missing_or(R.is_string("trace_id"), "trace_id"), "trace_id is not a string"),
         (_missing_or(R.is_integer("ts"), "ts"), "ts is not an integer"),
+        (_missing_or(_time_fits("ts"), "ts"), "ts is out of range"),
     ]
     return _finish(df, RESPONSE_FIELDS, fields, rules)
 

@@ -75,32 +75,38 @@ def latest_accepted(accepted_topic: DataFrame) -> DataFrame:
                          "answer_llm", "quality_score", "first_time", "updates")
 
 
+def _first_insert(time_col: str | None, now: datetime | None) -> Column:
+    return F.col("first_time").cast("timestamp_ntz") if time_col else insert_time(now)
+
+
 def upsert_answers(stored: DataFrame, updates: DataFrame, now: datetime | None = None,
-                   seq: str = "msg_offset") -> DataFrame:
+                   seq: str = "msg_offset", time_col: str | None = None) -> DataFrame:
     """Merge accepted answers: newest update per question wins, even with a lower score.
 
     ``updates`` has ``question_id, question_text, answer_llm, quality_score``
     and a sequence column.  Existing rows keep ``question_text`` and
     ``created_at``; a new question takes the update's text ('' if none) and
-    the insert time.
+    the insert time: the first ``time_col`` of its updates, if that is given.
     """
     winners = latest_per_key(updates, "question_id", seq,
-                             ["answer_llm", "quality_score", "question_text"])
+                             ["answer_llm", "quality_score", "question_text"], time_col)
     winners = winners.select("question_id", F.col("answer_llm").alias("llm_answer"),
                              F.col("quality_score").alias("score"),
-                             F.coalesce("question_text", F.lit("")).alias("_text"))
+                             F.coalesce("question_text", F.lit("")).alias("_text"),
+                             _first_insert(time_col, now).alias("_time"))
     merged = merge_latest(stored, winners, "question_id", ["llm_answer", "score"],
                           ["question_text", "created_at"],
-                          {"question_text": F.col("_text"), "created_at": insert_time(now)})
+                          {"question_text": F.col("_text"), "created_at": F.col("_time")})
     return merged.select("question_id", "question_text", "llm_answer", "score", "created_at")
 
 
 def upsert_call_metrics(stored: DataFrame, measured: DataFrame, now: datetime | None = None,
-                        seq: str = "source_offset") -> DataFrame:
+                        seq: str = "source_offset", time_col: str | None = None) -> DataFrame:
     """Merge call metrics: the latest generation per question replaces, nothing is summed."""
-    winners = latest_per_key(measured, "question_id", seq, ["llm_latency_ms", "llm_retries"])
+    winners = latest_per_key(measured, "question_id", seq, ["llm_latency_ms", "llm_retries"],
+                             time_col)
     merged = merge_latest(stored, winners, "question_id", ["llm_latency_ms", "llm_retries"],
-                          ["created_at"], {"created_at": insert_time(now)})
+                          ["created_at"], {"created_at": _first_insert(time_col, now)})
     return merged.select("question_id", "llm_latency_ms", "llm_retries", "created_at")
 
 
@@ -109,6 +115,15 @@ def new_retry_scores(valid_retries: DataFrame, now: datetime | None = None) -> D
                                 insert_time(now).alias("created_t"))
 
 
+def append_batch(new: DataFrame, folder: str, batch_id: str) -> DataFrame:
+    """Append rows to a history kept as one folder a batch; returns all its rows.
+
+    A batch id that is there already is a replay and adds nothing.
+    """
+    new.write.mode("ignore").parquet(f"{folder}/batch_id={batch_id}")
+    return new.sparkSession.read.schema(new.schema).parquet(folder).select(*new.columns)
+
+
 def append_retry_scores(stored: DataFrame, valid_retries: DataFrame,
                         now: datetime | None = None) -> DataFrame:
     """All stored history rows followed by one row per valid retry, repeats kept."""
@@ -133,4 +148,5 @@ def conform_answers(candidates: DataFrame, stored: DataFrame) -> DataFrame:
                  .when(F.col("question_text").isNull(), F.lit("not_null:question_text"))
                  .when(F.coalesce(F.col("_stored"), F.lit(False))
                        | (F.col("_first_offset") < F.col("msg_offset")), F.lit("duplicate_key")))
-    return j.select("msg_offset", "question_id", violation.alias("violation"))
+    return j.select("msg_offset", "question_id", violation.alias("violation"),
+                    *(["value"] if "value" in candidates.columns else []))

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -123,6 +124,10 @@ def write_kafka_topic(stream: DataFrame, servers: str, topic: str, checkpoint: s
 
 # -- start positions ----------------------------------------------------------
 
+def _is_missing(error: AnalysisException) -> bool:
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def resolve_start(spark: SparkSession, source: TopicSource, start, state_dir: str
                   ) -> dict[int, int] | None:
     """Turn a start setting into per-partition first offsets (None = earliest).
@@ -141,16 +146,17 @@ def resolve_start(spark: SparkSession, source: TopicSource, start, state_dir: st
     if start != "latest":
         raise ValueError(f"unknown start {start!r}")
     marker = f"{state_dir.rstrip('/')}/start_offsets"
+    read = spark.read.schema("msg_partition int, next bigint")
     try:
-        saved = spark.read.schema("msg_partition int, next bigint").json(marker).collect()
-    except Exception:  # no marker yet: this consumer starts for the first time
-        saved = None
-    if saved:
-        return {r["msg_partition"]: r["next"] for r in saved}
-    starts = source.read(spark).groupBy("msg_partition").agg(
-        (F.max("msg_offset") + 1).alias("next"))
-    starts.write.mode("errorifexists").json(marker)
-    return {r["msg_partition"]: r["next"] for r in spark.read.json(marker).collect()}
+        saved = read.json(marker).collect()  # no rows: the topic was empty at first start
+    except AnalysisException as error:
+        if not _is_missing(error):
+            raise
+        starts = source.read(spark).groupBy("msg_partition").agg(
+            (F.max("msg_offset") + 1).alias("next"))
+        starts.write.mode("errorifexists").json(marker)
+        saved = read.json(marker).collect()
+    return {r["msg_partition"]: r["next"] for r in saved}
 
 
 def start_filter(starts: dict[int, int] | None) -> Column:
@@ -201,6 +207,8 @@ def next_offset(spark: SparkSession, path: str) -> int:
     """The next free offset of a job-written topic folder (0 if it has no records)."""
     try:
         row = spark.read.schema(TOPIC).parquet(path).agg(F.max("msg_offset")).first()
-    except Exception:  # the folder does not exist yet
+    except AnalysisException as error:
+        if not _is_missing(error):
+            raise
         return 0
     return 0 if row[0] is None else int(row[0]) + 1

@@ -8,6 +8,8 @@ its log.  Production deployments call the ``start_*`` functions of
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,25 @@ def _await(*queries) -> None:
         q.awaitTermination()
 
 
+def write_snapshot(table: DataFrame, path: str) -> DataFrame:
+    """Write a table as a new snapshot under ``path``; earlier ones stay readable."""
+    folder = f"{path}/snapshot={time.time_ns()}"
+    table.write.parquet(folder)
+    return table.sparkSession.read.parquet(folder)
+
+
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The newest snapshot under ``path``."""
+    snapshots = spark.read.parquet(path)
+    newest = snapshots.agg(F.max("snapshot")).first()[0]
+    return snapshots.filter(F.col("snapshot") == newest).drop("snapshot")
+
+
+def _published(offset: str, linked: bool):
+    """What orders updates: the offset or, for topics that jobs write, time first."""
+    return F.struct("msg_time", "msg_partition", offset) if linked else F.col(offset)
+
+
 def _cores(spark: SparkSession) -> int:
     """Spread each micro-batch over every core: the runners drain whole topics."""
     return spark.sparkContext.defaultParallelism
@@ -67,11 +88,15 @@ def worker_log(spark: SparkSession, folders: SV.JobFolders) -> DataFrame:
 
 
 def worker_metrics_table(spark: SparkSession, folders: SV.JobFolders,
-                         stored_metrics: DataFrame) -> DataFrame:
-    """The stored metrics merged with the worker's updates (later generation wins)."""
+                         stored_metrics: DataFrame, linked: bool = False) -> DataFrame:
+    """The stored metrics merged with the worker's updates (later generation wins).
+
+    ``linked``: the worker also read requeues, whose offsets don't say when they came.
+    """
     updates = worker_log(spark, folders).filter(F.col("kind") == "response").select(
-        "question_id", "llm_latency_ms", "llm_retries", "source_offset")
-    return TB.upsert_call_metrics(stored_metrics, updates)
+        "question_id", "llm_latency_ms", "llm_retries", "msg_time",
+        _published("source_offset", linked).alias("order"))
+    return TB.upsert_call_metrics(stored_metrics, updates, seq="order", time_col="msg_time")
 
 
 def run_worker(spark: SparkSession, source: TopicSource, outcomes: DataFrame,
@@ -79,8 +104,7 @@ def run_worker(spark: SparkSession, source: TopicSource, outcomes: DataFrame,
     folders = SV.JobFolders(work_dir, "worker")
     outcomes = outcomes.checkpoint(eager=True)
     _await(SV.start_worker(spark, [source], outcomes, folders, start, parallelism=_cores(spark)))
-    worker_metrics_table(spark, folders, stored_metrics).write.parquet(
-        f"{work_dir}/call_metrics")
+    write_snapshot(worker_metrics_table(spark, folders, stored_metrics), f"{work_dir}/call_metrics")
     return worker_log(spark, folders).filter(F.col("kind") == "response").select(
         "source_offset", "question_id", "retry_count", "trace_id", "answer_llm",
         "llm_retries", "llm_latency_ms")
@@ -105,10 +129,14 @@ def run_scorer(spark: SparkSession, source: TopicSource, work_dir: str, start="e
 # -- persisters -----------------------------------------------------------------------
 
 def answers_table(spark: SparkSession, folders: SV.JobFolders,
-                  stored_answers: DataFrame) -> DataFrame:
+                  stored_answers: DataFrame, linked: bool = False) -> DataFrame:
+    """The stored answers merged with the persister's log.
+
+    ``linked``: the persister read a topic that the scorer wrote.
+    """
     updates = SV.read_log(spark, folders.log, SV.ANSWERS_LOG_SCHEMA) \
-        .filter(F.col("kind") == "update")
-    return TB.upsert_answers(stored_answers, updates)
+        .filter(F.col("kind") == "update").withColumn("order", _published("msg_offset", linked))
+    return TB.upsert_answers(stored_answers, updates, seq="order", time_col="applied_at")
 
 
 def retry_history(spark: SparkSession, folders: SV.JobFolders,
@@ -125,18 +153,14 @@ def run_answer_persister(spark: SparkSession, source: TopicSource, stored_answer
                          work_dir: str, start="latest") -> DataFrame:
     folders = SV.JobFolders(work_dir, "answer-persister")
     _await(SV.start_answer_persister(spark, source, folders, start, parallelism=_cores(spark)))
-    path = f"{work_dir}/answers"
-    answers_table(spark, folders, stored_answers).write.parquet(path)
-    return spark.read.parquet(path)
+    return write_snapshot(answers_table(spark, folders, stored_answers), f"{work_dir}/answers")
 
 
 def run_retry_persister(spark: SparkSession, source: TopicSource, stored_scores: DataFrame,
                         work_dir: str, start="latest") -> DataFrame:
     folders = SV.JobFolders(work_dir, "retry-persister")
     _await(SV.start_retry_persister(spark, source, folders, start, parallelism=_cores(spark)))
-    path = f"{work_dir}/retry_scores"
-    retry_history(spark, folders, stored_scores).write.parquet(path)
-    return spark.read.parquet(path)
+    return write_snapshot(retry_history(spark, folders, stored_scores), f"{work_dir}/retry_scores")
 
 
 # -- constraint check -------------------------------------------------------------------
@@ -151,8 +175,7 @@ def conform_accepted(spark: SparkSession, accepted_topic: DataFrame, stored_answ
         .filter(F.col("_decode_error").isNull())
     candidates = parsed.selectExpr("msg_offset", f"{R.id_text('question_id')} AS question_id",
                                    f"{R.string('question_text')} AS question_text", "value")
-    checked = TB.conform_answers(candidates, stored_answers).join(
-        candidates.select("msg_offset", "value"), "msg_offset")
+    checked = TB.conform_answers(candidates.checkpoint(), stored_answers)
     path = f"{work_dir}/conformance"
     checked.write.parquet(path)
     result = spark.read.parquet(path)
@@ -183,10 +206,8 @@ def run_linked_loop(spark: SparkSession, pending: TopicSource, outcomes: DataFra
     requeues = SV.scorer_topic(scorer, "pending")
     responses = SV.worker_topic(worker, "response")
     requeued = 0
-    # A chain from retry count 0 needs max_retries + 1 passes; the loop stops at the
-    # first pass that requeues nothing, and the bound only guards against chains
-    # starting at odd (negative) retry counts.
-    for _ in range(max_retries + 1 + 16):
+    # Every hop raises the retry count, so at some pass nothing is requeued.
+    while True:
         _await(SV.start_worker(spark, [pending, requeues], outcomes, worker, "earliest",
                                parallelism=_cores(spark)))
         _await(SV.start_scorer(spark, responses, scorer, "earliest", threshold, max_retries,
@@ -211,10 +232,10 @@ def persist_linked_tables(spark: SparkSession, worker: SV.JobFolders, scorer: SV
     empty = {name: spark.createDataFrame([], schema)
              for name, schema in (("answers", S.ANSWERS), ("scores", S.RETRY_SCORES),
                                   ("metrics", S.CALL_METRICS))}
-    answers_table(spark, answers, empty["answers"]).write.parquet(f"{work_dir}/answers")
-    retry_history(spark, retries, empty["scores"]).write.parquet(f"{work_dir}/retry_scores")
-    worker_metrics_table(spark, worker, empty["metrics"]).write.parquet(
-        f"{work_dir}/call_metrics")
+    write_snapshot(answers_table(spark, answers, empty["answers"], True), f"{work_dir}/answers")
+    write_snapshot(retry_history(spark, retries, empty["scores"]), f"{work_dir}/retry_scores")
+    write_snapshot(worker_metrics_table(spark, worker, empty["metrics"], True),
+                   f"{work_dir}/call_metrics")
 
 
 def linked_loop_outcomes(spark: SparkSession, worker: SV.JobFolders,
@@ -222,8 +243,7 @@ def linked_loop_outcomes(spark: SparkSession, worker: SV.JobFolders,
     """One row per valid request that started a chain, with how the chain ended."""
     w = worker_log(spark, worker)
     s = scorer_log(spark, scorer)
-    starts = w.filter((F.col("kind") != "invalid")
-                      & (F.col("source_offset") == F.col("origin_offset"))) \
+    starts = w.filter((F.col("kind") != "invalid") & ~F.col("requeued")) \
         .select(F.col("origin_offset").alias("source_offset"), "question_id")
     generations = w.filter(F.col("kind") == "response").groupBy("origin_offset") \
         .agg(F.count(F.lit(1)).cast("int").alias("generations")) \
@@ -276,10 +296,11 @@ def run_service(spark: SparkSession, base: str, outcomes: DataFrame, work_dir: s
             .agg(F.count(F.lit(1)).alias("records")) \
             .select(F.lit(name).alias("consumer"), "kind", "records")
         out = counts if out is None else out.unionByName(counts)
-    worker_metrics_table(spark, worker, read_table(spark, base, "stored_metrics")) \
-        .write.parquet(f"{work_dir}/call_metrics")
-    answers_table(spark, answers, read_table(spark, base, "stored_answers")) \
-        .write.parquet(f"{work_dir}/answers")
-    retry_history(spark, retries, read_table(spark, base, "stored_scores")) \
-        .write.parquet(f"{work_dir}/retry_scores")
+    for name, table in (
+            ("call_metrics", worker_metrics_table(spark, worker,
+                                                  read_table(spark, base, "stored_metrics"))),
+            ("answers", answers_table(spark, answers, read_table(spark, base, "stored_answers"))),
+            ("retry_scores", retry_history(spark, retries,
+                                           read_table(spark, base, "stored_scores")))):
+        write_snapshot(table, f"{work_dir}/{name}")
     return out

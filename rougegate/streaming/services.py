@@ -13,10 +13,11 @@ update, the quarantine row), tagged by a partition column, so:
   (:class:`~rougegate.sources.topics.TopicSource.log`), and a keyed table is
   its snapshot merged with the log's updates on read (newest update wins).
 
-Offsets of published records derive from the source record, which keeps
-them unique without coordination: a response keeps its request's offset and
-a requeued request adds ``HOP_STRIDE`` to it.  Every message also carries
-``origin_offset``, the offset of the request that started its chain.
+A published record keeps the partition and offset of the record it comes
+from, and ``msg_time`` is when it was published: tables fed by these topics
+order updates by time first.  Every message also carries ``origin_offset``,
+the offset of the request that started its chain.  The worker trusts it only
+in requeues, which it reads from a topic of their own.
 """
 
 from __future__ import annotations
@@ -34,11 +35,6 @@ from rougegate.operators.scoring import score_rouge_l
 from rougegate.sources.topics import (TopicSource, make_folder, resolve_start, start_filter,
                                       write_log)
 
-#: Offset distance between a request and its requeue.  Source offsets stay
-#: below it, so chains of up to ``2**23`` hops never collide.
-HOP_STRIDE = 1 << 40
-
-
 def _now_ms() -> Column:
     return F.unix_millis(F.current_timestamp())
 
@@ -54,6 +50,8 @@ def _read_sources(spark: SparkSession, sources: list[TopicSource], start, state_
                   parallelism: int | None = None) -> DataFrame:
     """The union of the source topics from ``start``.
 
+    ``requeued`` is true for all sources but the first.
+
     ``parallelism`` round-robin repartitions each micro-batch; set it when a
     topic has fewer partitions (files, or Kafka partitions) than the cluster
     has cores, since decoding and scoring are CPU-bound per record.
@@ -62,7 +60,8 @@ def _read_sources(spark: SparkSession, sources: list[TopicSource], start, state_
     for i, src in enumerate(sources):
         starts = resolve_start(spark, src, start if i == 0 else "earliest",
                                f"{state_dir}/source{i}")
-        parts.append(src.read_stream(spark).filter(start_filter(starts)))
+        parts.append(src.read_stream(spark).filter(start_filter(starts))
+                     .withColumn("requeued", F.lit(i > 0)))
     stream = _union_streams(parts)
     return stream.repartition(parallelism) if parallelism else stream
 
@@ -99,11 +98,11 @@ def worker_log_stream(requests: DataFrame, model) -> DataFrame:
     attempts = _generator(model)(parsed)
     valid = F.col("_stage").isNull()
     ok = valid & F.col("succeeded")
-    origin = F.coalesce(F.col("origin_offset"), F.col("msg_offset"))
+    origin = F.coalesce(F.when(F.col("requeued"), F.col("origin_offset")), F.col("msg_offset"))
     shaped = attempts.select(
         F.when(~valid, F.lit("invalid")).when(ok, F.lit("response"))
          .otherwise(F.lit("failed")).alias("kind"),
-        F.col("msg_offset").alias("source_offset"),
+        F.col("msg_offset").alias("source_offset"), "requeued",
         "msg_partition", F.col("msg_offset").alias("msg_offset"),
         F.current_timestamp().alias("msg_time"),
         "question_id", "question_text", "answer_ref", "retry_count", "trace_id",
@@ -135,7 +134,7 @@ def start_worker(spark: SparkSession, sources: list[TopicSource], model,
 
 
 WORKER_LOG_SCHEMA = (
-    "source_offset bigint, msg_partition int, msg_offset bigint, msg_time timestamp, "
+    "source_offset bigint, requeued boolean, msg_partition int, msg_offset bigint, msg_time timestamp, "
     "question_id string, question_text string, answer_ref string, retry_count int, "
     "trace_id string, origin_offset bigint, answer_llm string, llm_retries int, "
     "llm_latency_ms bigint, calls int, last_error string, stage string, reason string, "
@@ -193,11 +192,9 @@ def scorer_log_stream(responses: DataFrame, threshold: float = DEFAULT_THRESHOLD
                       score.alias("score"), rc.alias("retry_count"),
                       trace.alias("trace_id"), F.col("_origin").alias("origin_offset")))
              .otherwise(F.col("value")))
-    out_offset = F.when(F.col("route") == "pending", F.col("msg_offset") + F.lit(HOP_STRIDE)) \
-        .otherwise(F.col("msg_offset"))
     return t.select(
         "route", F.col("msg_offset").alias("source_offset"), "msg_partition",
-        out_offset.alias("msg_offset"), F.current_timestamp().alias("msg_time"),
+        "msg_offset", F.current_timestamp().alias("msg_time"),
         "question_id", F.col("_rc_out").alias("retry_count"),
         F.col("retry_count").alias("incoming_retry_count"),
         F.when(valid, F.col("quality_score")).alias("quality_score"),

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from rougegate.operators import corpus as C
 
 CORPUS_SCHEMA = ("id long, class_index int, question_title string, question_content string, "
@@ -113,9 +115,12 @@ def test_feed_publishes_and_skips(spark, sf001, tmp_path):
     assert len(offsets) == len(set(offsets)) == 2 * len(published)
 
 
-def test_distinct_sampling_large_k_path(spark, monkeypatch):
+def test_samples_follow_the_smallest_keys(spark):
     corpus = spark.range(1, 301)
-    small = sorted(r.id for r in C.sample_questions_distinct(corpus, 120, seed=5).collect())
-    monkeypatch.setattr(C, "TOP_K_LIMIT", 10)
-    large = sorted(r.id for r in C.sample_questions_distinct(corpus, 120, seed=5).collect())
-    assert small == large and len(large) == 120
+    keys = corpus.select("id", C._hash_unit(5, F.col("id")).alias("key")).orderBy("key").collect()
+    for k in (1, 120, 300):
+        drawn = sorted(r.id for r in C.sample_questions_distinct(corpus, k, seed=5).collect())
+        assert drawn == sorted(r.id for r in keys[:k])
+    draws = C.sample_questions(corpus, 2000, seed=3).collect()
+    assert sorted(r.draw_no for r in draws) == list(range(1, 2001))
+    assert len({r.id for r in draws}) > 290  # each row is drawn 6.7 times on average

@@ -26,7 +26,12 @@ def kept(df):
 
 BROKEN = [None, "", "{not json", '{"question_id": "7"', "[1, 2]", '"text"',
           '{"question_id": "7", "question_id": "8", "question_text": "q"}',
-          '{"question_id": "7", "question_text": "q"} trailing']
+          '{"question_id": "7", "question_text": "q"} trailing',
+          '{"question_id": "7", "question_text": "q"}{"question_id": "8"}',
+          '{"question_id": "7", "question_text": "q"}}',
+          '{"question_id": "7", "question_text": "q"} {}',
+          '{"question_id": "7", "question_text": "q"},{}',
+          '{"question_id": "7", "question_text": "q"}]']
 
 
 def test_requests_validation(spark):
@@ -124,3 +129,19 @@ def test_routing_vectors(spark):
     got = sorted((r.msg_offset, r.route, r.retry_count) for r in RT.route(df).collect())
     assert got == [(0, "scored", 0), (1, "scored", 3), (2, "pending", 1), (2, "retry", 1),
                    (3, "pending", 3), (3, "retry", 3), (4, "rejected", 3), (5, "rejected", 7)]
+
+
+def test_times_out_of_range_are_set_aside(spark):
+    values = [json.dumps({"question_id": "7", "ts": ts})
+              for ts in (1772409600000, 1772409600000000000, -(2 ** 62))]
+    df = topic(spark, values)
+    assert kept(M.decode_messages(df)) == [0]
+    bad = M.quarantine_records({"response": df}).collect()
+    assert {r.msg_offset: r.reason for r in bad} == dict.fromkeys((1, 2), "ts is out of range")
+
+
+def test_numeric_ids_become_decimal_text(spark):
+    df = topic(spark, ['{"question_id": 1e20, "question_text": "q"}',
+                       '{"question_id": 1.5, "question_text": "q"}'])
+    ids = {r.msg_offset: r.question_id for r in M.filter_valid_requests(df).collect()}
+    assert ids == {0: "100000000000000000000", 1: "1.5"}

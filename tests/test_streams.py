@@ -3,6 +3,9 @@ or replays add nothing."""
 
 from __future__ import annotations
 
+import json
+from datetime import datetime
+
 import regex
 
 from rougegate import jobs
@@ -10,7 +13,8 @@ from rougegate.catalog import read_table
 from rougegate.functions.lcs import lcs_len
 from rougegate.operators import generation as G
 from rougegate.operators import messages as M
-from rougegate.sources.topics import TopicSource
+from rougegate.schemas import TOPIC
+from rougegate.sources.topics import TopicSource, make_folder, publish_batch
 from rougegate.streaming import pipelines as PL
 from rougegate.streaming import services as SV
 
@@ -77,8 +81,8 @@ def test_persisters_equal_batch_merges(spark, sf0001, tmp_path):
     batch = jobs.upsert_answers(spark, sf0001)
     cols = ["question_id", "question_text", "llm_answer", "score"]
     assert rows(streamed, cols) == rows(batch, cols)
-    again = PL.run_answer_persister(spark, src, stored, str(tmp_path / "again"), start=0)
-    assert again.count() == streamed.count()
+    again = PL.run_answer_persister(spark, src, stored, str(tmp_path), start=0)
+    assert rows(again, [*cols, "created_at"]) == rows(streamed, [*cols, "created_at"])
     scores = read_table(spark, sf0001, "stored_scores")
     rsrc = TopicSource.table(sf0001, "retry_topic")
     hist = PL.run_retry_persister(spark, rsrc, scores, str(tmp_path), start=0)
@@ -137,12 +141,12 @@ def test_linked_loop_persists_its_tables(spark, sf0001, tmp_path):
     result = PL.run_linked_loop(spark, TopicSource.table(sf0001, "pending_topic"), outcomes,
                                 str(tmp_path))
     accepted = {r.question_id for r in result.collect() if r.outcome == "accepted"}
-    answers = spark.read.parquet(str(tmp_path / "answers"))
+    answers = PL.read_snapshot(spark, str(tmp_path / "answers"))
     assert {r.question_id for r in answers.collect()} == accepted
-    retries = spark.read.parquet(str(tmp_path / "retry_scores")).count()
+    retries = PL.read_snapshot(spark, str(tmp_path / "retry_scores")).count()
     scorer = PL.scorer_log(spark, SV.JobFolders(str(tmp_path), "scorer"))
     assert retries == scorer.filter("route = 'retry'").count()
-    metrics = spark.read.parquet(str(tmp_path / "call_metrics"))
+    metrics = PL.read_snapshot(spark, str(tmp_path / "call_metrics"))
     assert metrics.count() == metrics.select("question_id").distinct().count() > 0
 
 
@@ -192,3 +196,41 @@ def test_service_runs_continuously_and_restarts(spark, sf0001, tmp_path):
         q.processAllAvailable()
     service.stop()
     assert sizes() == first
+
+
+def _publish(spark, folder, offset, value):
+    row = [(offset, 0, datetime(2026, 3, 2), value)]
+    publish_batch(spark.createDataFrame(row, TOPIC), folder)
+
+
+def test_latest_on_an_empty_topic_reads_what_comes_later(spark, tmp_path):
+    folder = str(tmp_path / "topic")
+    make_folder(spark, folder, TOPIC)
+    for offset in range(3):
+        log = PL.drain_topic(spark, TopicSource.folder(folder), str(tmp_path), "latest")
+        assert log.count() == offset
+        _publish(spark, folder, offset, "text")
+
+
+def test_linked_loop_trusts_no_origin_and_keeps_the_newest_answer(spark, tmp_path):
+    """A made-up request names an origin; a later request replaces a requeued answer."""
+    folder, work = str(tmp_path / "topic"), str(tmp_path / "work")
+    request = {"question_id": "7", "question_text": "q", "answer_ref": "one two three"}
+    outcomes = spark.createDataFrame(
+        [("7", 0, "other"), ("7", 1, "one two three"), ("7", 2, "one two")],
+        "question_id string, retry_count int, answer string")
+    replies = outcomes.selectExpr(
+        "question_id", "retry_count", "1 AS call_no", "'ok' AS outcome",
+        "CAST(NULL AS STRING) AS error_message", "answer AS reply_text", "CAST(retry_count AS BIGINT) AS latency_ms")
+    model = G.recorded_outcomes(replies)
+    _publish(spark, folder, 5, json.dumps(request | {"origin_offset": 99}))
+    first = PL.run_linked_loop(spark, TopicSource.folder(folder), model, work)
+    assert [(r.source_offset, r.outcome, r.final_retry_count) for r in first.collect()] == \
+        [(5, "accepted", 1)]
+    _publish(spark, folder, 6, json.dumps(request | {"retry_count": 2}))
+    second = PL.run_linked_loop(spark, TopicSource.folder(folder), model, work)
+    assert sorted(r.source_offset for r in second.collect()) == [5, 6]
+    answer, = PL.read_snapshot(spark, f"{work}/answers").collect()
+    assert answer.llm_answer == "one two"
+    metrics, = PL.read_snapshot(spark, f"{work}/call_metrics").collect()
+    assert metrics.llm_latency_ms == 2

@@ -69,3 +69,9 @@ def test_latest_per_key(spark):
                             time_col="msg_time").first()
     assert (row.last_msg_offset, row.answer_llm, row.quality_score, row.updates) == \
         (3, "y", None, 3)
+
+
+def test_a_replayed_batch_appends_nothing(spark, tmp_path):
+    rows = spark.createDataFrame([("7", 1), ("7", 1)], "question_id string, retry_count int")
+    for batch, size in (("a", 2), ("b", 4), ("a", 4)):
+        assert TB.append_batch(rows, str(tmp_path), batch).count() == size
