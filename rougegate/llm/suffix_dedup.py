@@ -249,7 +249,7 @@ def remove_repeated_strings(documents: DataFrame, width: int = 400) -> DataFrame
     shards = (grouped.cogroup(found.filter("anchor <> 0").groupBy(F.col("part").cast("int")))
               .applyInArrow(_fetch_passages, _schema(["anchor", "doc", "text_hash", "start"])
                             + ", bytes binary")
-              .groupBy(F.pmod(F.shiftright("anchor", 8), F.lit(parts)).alias("shard"))
+              .groupBy(F.pmod(F.shiftright("anchor", 8), F.lit(4 * parts)).alias("shard"))
               .applyInArrow(_search_shard(width, parts), _schema(FOUND)))
     removed = found.filter("anchor = 0").union(shards)
     return grouped.cogroup(removed.groupBy(F.col("part").cast("int"))).applyInArrow(
