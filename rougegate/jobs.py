@@ -243,7 +243,9 @@ def upsert_answers(spark: SparkSession, base: str) -> DataFrame:
 
 def upsert_call_metrics(spark: SparkSession, base: str) -> DataFrame:
     """The stored metrics table after merging measured generations (written anew)."""
-    measured = G.measure_calls(_attempts(spark, base))
+    latest = _valid_requests_full(spark, base).groupBy("question_id", "retry_count").agg(
+        F.max("msg_offset").alias("msg_offset"))  # equal requests have equal outcomes
+    measured = G.measure_calls(G.apply_outcomes(latest, _outcomes(spark, base)))
     merged = TB.upsert_call_metrics(read_table(spark, base, "stored_metrics"), measured)
     return _write_and_read(spark, merged, "call-metrics")
 
