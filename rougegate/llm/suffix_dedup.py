@@ -21,7 +21,6 @@ from rougegate.llm.document_parts import (ids, in_parts, packed_texts, part_numb
                                             unpack_texts)
 from rougegate.llm.rolling import RollingHash
 from rougegate.llm.suffix_array import common_prefixes, suffix_array
-from rougegate.llm.text import covered
 from rougegate.session import ensure_checkpoint_dir
 
 GRAM = 32
