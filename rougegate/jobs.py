@@ -23,6 +23,7 @@ from rougegate.operators import scoring as S
 from rougegate.operators import tables as TB
 from rougegate.plans import feed as FD
 from rougegate.plans import quality_loop as QL
+from rougegate.plans import upkeep as UP
 from rougegate.session import ensure_checkpoint_dir, new_work_dir
 from rougegate.sources import topics as TP
 from rougegate.streaming import pipelines as PL
@@ -327,6 +328,11 @@ def answer_churn(spark: SparkSession, base: str) -> DataFrame:
     return RP.answer_churn(TB.accepted_updates(_topic(spark, base, "accepted")))
 
 
+def score_regressions(spark: SparkSession, base: str) -> DataFrame:
+    """Accepted updates that scored below the update before them."""
+    return RP.score_regressions(TB.accepted_updates(_topic(spark, base, "accepted")))
+
+
 def draws_per_question(spark: SparkSession, base: str) -> DataFrame:
     """Valid pending requests per question, new draws and requeues apart."""
     return RP.draws_per_question(filter_valid_requests(spark, base))
@@ -364,11 +370,13 @@ def score_and_route(spark: SparkSession, base: str) -> DataFrame:
     return QL.score_and_route(C.prepare_questions(_corpus(spark, base)), _outcomes(spark, base))
 
 
-def _loop(spark: SparkSession, base: str) -> QL.LoopResult:
+def _model(spark: SparkSession, base: str) -> QL.Generator:
     ensure_checkpoint_dir(spark)
-    outcomes = _outcomes(spark, base).checkpoint(eager=True)
-    return QL.run_rounds(C.prepare_questions(_corpus(spark, base)),
-                         QL.recorded_generator(outcomes))
+    return QL.recorded_generator(_outcomes(spark, base).checkpoint(eager=True))
+
+
+def _loop(spark: SparkSession, base: str) -> QL.LoopResult:
+    return QL.run_rounds(C.prepare_questions(_corpus(spark, base)), _model(spark, base))
 
 
 def outcome_by_class(spark: SparkSession, base: str) -> DataFrame:
@@ -381,17 +389,43 @@ def loop_latency_by_outcome(spark: SparkSession, base: str) -> DataFrame:
     return QL.latency_by_outcome(_loop(spark, base))
 
 
+def tune_retry_policy(spark: SparkSession, base: str) -> DataFrame:
+    """Yield and cost of the quality loop at each threshold and retry limit."""
+    return QL.retry_policy_yield(C.prepare_questions(_corpus(spark, base)), _outcomes(spark, base))
+
+
+def _store_loop(spark: SparkSession, base: str, loop: QL.LoopResult, rows: DataFrame,
+                name: str, skip: tuple[str, ...] = ()) -> DataFrame:
+    """Write the tables that a loop changes, and the job's rows; returns these, read back."""
+    out = new_work_dir(spark, name)
+    written = QL.persist_loop_tables(loop, read_table(spark, base, "stored_answers"),
+                                     read_table(spark, base, "stored_scores"),
+                                     read_table(spark, base, "stored_metrics"))
+    for table, df in written.items():
+        if table not in skip:
+            df.write.parquet(f"{out}/{table}")
+    rows.write.parquet(f"{out}/{name}")
+    return spark.read.parquet(f"{out}/{name}")
+
+
 def run_quality_loop(spark: SparkSession, base: str) -> DataFrame:
     """The batch feedback cycle per question; also writes its tables."""
     result = _loop(spark, base)
-    out = new_work_dir(spark, "quality-loop")
-    written = QL.persist_loop_tables(result, read_table(spark, base, "stored_answers"),
-                                     read_table(spark, base, "stored_scores"),
-                                     read_table(spark, base, "stored_metrics"))
-    for name, df in written.items():
-        df.write.parquet(f"{out}/{name}")
-    result.outcomes.write.parquet(f"{out}/outcomes")
-    return spark.read.parquet(f"{out}/outcomes")
+    return _store_loop(spark, base, result, result.outcomes, "quality-loop")
+
+
+def answer_open_questions(spark: SparkSession, base: str) -> DataFrame:
+    """Answers for all open questions, reused or from the model; also stores them."""
+    done = UP.answer_open_questions(_corpus(spark, base), read_table(spark, base, "stored_answers"),
+                                    _model(spark, base))
+    return _store_loop(spark, base, done.loop, done.rows, "open-questions")
+
+
+def refresh_stored_answers(spark: SparkSession, base: str) -> DataFrame:
+    """The answers table, rescored and with weak answers replaced; written anew."""
+    done = UP.refresh_stored_answers(read_table(spark, base, "stored_answers"), _corpus(spark, base),
+                                     _model(spark, base))
+    return _store_loop(spark, base, done.loop, done.rows, "refreshed-answers", skip=("answers",))
 
 
 # -- streams ----------------------------------------------------------------------

@@ -508,3 +508,13 @@ SELECT question_id, count(*) AS updates, count(DISTINCT answer_llm) AS distinct_
        coalesce(arg_max(quality_score, msg_offset) < max(quality_score), false) AS regressed
 FROM ({_ACCEPTED_UPDATES}) GROUP BY question_id
 """
+
+#: score_regressions: updates that scored below the question's update before them.
+SCORE_REGRESSIONS_SQL = f"""
+SELECT * FROM (
+  SELECT msg_offset, question_id, quality_score,
+         lag(msg_offset) OVER w AS previous_offset, lag(quality_score) OVER w AS previous_score
+  FROM ({_ACCEPTED_UPDATES}) WHERE quality_score IS NOT NULL
+  WINDOW w AS (PARTITION BY question_id ORDER BY msg_offset))
+WHERE quality_score < previous_score
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rougegate.functions.text import strip_ws
 from rougegate.partitioning import spread
 from rougegate.operators import messages as M
+from rougegate.operators.earlier import greatest_earlier
 from rougegate.operators.routing import DEFAULT_MAX_RETRIES, DEFAULT_THRESHOLD
 from rougegate.operators.scoring import (f1_expr, measure_overlap, recall_expr, score_bin,
                                          score_rouge_l)
@@ -210,3 +211,20 @@ def top_questions(valid_requests: DataFrame, n: int = 10) -> DataFrame:
     """
     counts = valid_requests.groupBy("question_id").agg(F.count(F.lit(1)).alias("requests"))
     return counts.orderBy(F.col("requests").desc(), F.col("question_id")).limit(n)
+
+
+def score_regressions(updates: DataFrame, parts: int | None = None) -> DataFrame:
+    """Accepted updates that scored below the question's update before them.
+
+    Updates without a score are passed over.  ``parts``: see
+    :func:`~rougegate.operators.earlier.greatest_earlier`.
+    """
+    scored = updates.filter(F.col("quality_score").isNotNull()).select(
+        "msg_offset", "question_id", "quality_score",
+        F.struct("msg_offset", "quality_score").alias("update"))
+    # offsets rise, so the greatest earlier update is the one just before
+    found = greatest_earlier(scored, "question_id", ["msg_offset"], "update", parts)
+    return found.filter(F.col("quality_score") < F.col("earlier.quality_score")).select(
+        "msg_offset", "question_id", "quality_score",
+        F.col("earlier.msg_offset").alias("previous_offset"),
+        F.col("earlier.quality_score").alias("previous_score"))

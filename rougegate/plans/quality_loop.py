@@ -15,7 +15,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rougegate.operators import tables as TB
@@ -30,7 +30,7 @@ from rougegate.session import ensure_checkpoint_dir
 Generator = Callable[[DataFrame], DataFrame]
 
 __all__ = ["Generator", "LoopResult", "recorded_generator", "run_rounds", "score_and_route",
-           "persist_loop_tables", "outcome_by_class", "latency_by_outcome"]
+           "persist_loop_tables", "retry_policy_yield", "outcome_by_class", "latency_by_outcome"]
 
 
 @dataclass
@@ -54,7 +54,7 @@ def run_rounds(prepared: DataFrame, generate: Generator,
     pending = spread(prepared).select("question_id", "question_text", "answer_ref",
                               F.lit(0).alias("retry_count"), F.lit(0).alias("generations"))
     rounds = []
-    for _ in range(max_retries + 1):
+    for retry_count in range(max_retries + 1):
         attempts = generate(pending)
         scored = score_rouge_l(attempts.withColumn("answer_llm",
                                                    F.coalesce("answer_llm", F.lit(""))))
@@ -73,7 +73,8 @@ def run_rounds(prepared: DataFrame, generate: Generator,
         rounds.append(step)
         pending = step.filter(F.col("status") == "retry").select(
             "question_id", "question_text", "answer_ref",
-            (F.col("retry_count") + 1).alias("retry_count"), "generations")
+            # as a constant, it also filters the recorded model before the next join
+            F.lit(retry_count + 1).alias("retry_count"), "generations")
         if pending.isEmpty():
             break
 
@@ -135,6 +136,61 @@ def score_and_route(prepared: DataFrame, outcomes: DataFrame,
     return scored.select("question_id", "retry_count", "quality_score", route.alias("route"))
 
 
+def retry_policy_yield(prepared: DataFrame, outcomes: DataFrame,
+                       thresholds: list[float] | None = None,
+                       max_retries: int = DEFAULT_MAX_RETRIES) -> DataFrame:
+    """What the loop would yield and cost at each threshold and retry limit.
+
+    One row per threshold (0, 0.05, ..., 1 unless given) and limit 0 to
+    ``max_retries``: questions accepted, rejected and failed, successful
+    generations, and model calls.
+
+    Every recorded generation is scored once.  A question then is only a short
+    list of steps, each with the calls it made and the number of thresholds it
+    reaches (-1: it failed).  Questions with equal lists are counted together,
+    and the settings are tried on the distinct lists.
+    """
+    thresholds = sorted(thresholds or [k / 20 for k in range(21)])
+    spark = prepared.sparkSession
+    expanded = spread(prepared).select(
+        "question_id", "answer_ref",
+        F.explode(F.sequence(F.lit(0), F.lit(max_retries))).alias("retry_count"))
+    attempts = apply_outcomes(expanded, outcomes)
+    scored = score_rouge_l(attempts.withColumn("answer_llm", F.coalesce("answer_llm", F.lit(""))))
+    reached = F.size(F.filter(F.array(*[F.lit(float(t)) for t in thresholds]),
+                              lambda t: t <= F.col("quality_score")))
+    step = F.struct("retry_count", F.when(F.col("succeeded"), reached).otherwise(-1).alias("reached"),
+                    "calls")
+    steps = (scored.groupBy("question_id").agg(F.sort_array(F.collect_list(step)).alias("steps"))
+             .groupBy("steps").agg(F.count("*").alias("questions")))
+
+    settings = spark.createDataFrame(
+        [(k, float(t), limit) for k, t in enumerate(thresholds) for limit in range(max_retries + 1)],
+        "k int, threshold double, retry_limit int")
+    tried = steps.select("steps", "questions", F.explode(F.sequence(
+        F.lit(0), F.lit(len(thresholds) - 1))).alias("k")).select("*", F.explode(F.sequence(
+            F.lit(0), F.lit(max_retries))).alias("retry_limit"))
+    ends = F.filter(F.slice("steps", 1, F.col("retry_limit") + 1),
+                    lambda s: (s["reached"] < 0) | (s["reached"] > F.col("k")))
+    tried = tried.withColumn("last", F.coalesce(F.get(ends, F.lit(0))["retry_count"], "retry_limit")) \
+        .withColumn("made", F.slice("steps", 1, F.col("last") + 1)) \
+        .withColumn("reached", F.element_at("made", -1)["reached"])
+
+    def total(amount) -> Column:
+        return F.sum(amount * F.col("questions"))
+
+    failed, accepted = F.col("reached") < 0, F.col("reached") > F.col("k")
+    totals = tried.groupBy("k", "retry_limit").agg(
+        total(accepted.cast("int")).alias("accepted"),
+        total((~accepted & ~failed).cast("int")).alias("rejected"),
+        total(failed.cast("int")).alias("failed"),
+        total(F.size("made") - failed.cast("int")).alias("generations"),
+        total(F.aggregate("made", F.lit(0), lambda n, s: n + s["calls"])).alias("calls"))
+    return settings.join(totals, ["k", "retry_limit"], "left").select(
+        "threshold", "retry_limit", *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in (
+            "accepted", "rejected", "failed", "generations", "calls")])
+
+
 def outcome_by_class(result: LoopResult, corpus: DataFrame) -> DataFrame:
     """Loop outcomes per corpus class: which kinds of question the model answers well.
 

@@ -36,6 +36,10 @@ CASES = {
     "quarantine_summary": REF.QUARANTINE_SUMMARY_SQL,
     "quarantine_by_hour": REF.QUARANTINE_BY_HOUR_SQL,
     "answer_churn": REF.ANSWER_CHURN_SQL,
+    "score_regressions": REF.SCORE_REGRESSIONS_SQL,
+    "tune_retry_policy": PREF.RETRY_POLICY_YIELD_SQL,
+    "answer_open_questions": PREF.OPEN_QUESTIONS_SQL,
+    "refresh_stored_answers": PREF.REFRESHED_ANSWERS_SQL,
 }
 
 
