@@ -26,6 +26,7 @@ from rougegate.plans import quality_loop as QL
 from rougegate.plans import upkeep as UP
 from rougegate.session import ensure_checkpoint_dir, new_work_dir
 from rougegate.sources import topics as TP
+from rougegate.streaming import live_feed as LF
 from rougegate.streaming import pipelines as PL
 
 
@@ -138,6 +139,11 @@ def quarantine_records(spark: SparkSession, base: str) -> DataFrame:
     return _write_and_read(spark, M.quarantine_records(read_topics(spark, base)), "quarantine")
 
 
+def replay_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Quarantined records, repaired where their meaning is clear and published again."""
+    return PL.replay_quarantine(quarantine_records(spark, base), new_work_dir(spark, "replay"))
+
+
 def merge_pending(spark: SparkSession, base: str) -> DataFrame:
     """New requests and requeued questions as one pending stream, repeats kept."""
     new = C.build_requests(C.prepare_questions(_corpus(spark, base))) \
@@ -480,3 +486,9 @@ def generation_service(spark: SparkSession, base: str) -> DataFrame:
     return PL.run_service(spark, base, _outcomes(spark, base), new_work_dir(spark, "service"),
                           start="earliest")
 
+
+def feed_with_live_answers(spark: SparkSession, base: str) -> DataFrame:
+    """Draws of the feed, skipped if an answer was stored at that moment."""
+    return LF.run_live_feed(spark, TP.table_topic(spark, base, "pending_topic"),
+                            TP.table_topic(spark, base, "accepted_topic"),
+                            read_table(spark, base, "stored_answers"), new_work_dir(spark, "live-feed"))

@@ -518,3 +518,20 @@ SELECT * FROM (
   WINDOW w AS (PARTITION BY question_id ORDER BY msg_offset))
 WHERE quality_score < previous_score
 """
+
+#: feed_with_live_answers: each first-try request and the answer stored before it.
+FEED_WITH_LIVE_ANSWERS_SQL = f"""
+WITH draws AS (SELECT v.msg_offset, v.question_id, p.msg_time
+               FROM ({VALID_REQUESTS_SQL}) v JOIN pending_topic p USING (msg_offset)
+               WHERE coalesce(v.retry_count, 0) = 0),
+seen AS (SELECT d.msg_offset, max(u.msg_offset) AS last
+         FROM draws d JOIN ({_ACCEPTED_UPDATES}) u
+           ON u.question_id = d.question_id AND u.msg_time < d.msg_time
+         GROUP BY d.msg_offset)
+SELECT d.msg_offset, d.question_id, (seen.last IS NOT NULL OR s.question_id IS NOT NULL) AS skipped,
+       CASE WHEN seen.last IS NULL THEN s.llm_answer ELSE u.answer_llm END AS llm_answer,
+       CASE WHEN seen.last IS NULL THEN s.score ELSE u.quality_score END AS score
+FROM draws d LEFT JOIN seen USING (msg_offset)
+LEFT JOIN ({_ACCEPTED_UPDATES}) u ON u.msg_offset = seen.last
+LEFT JOIN stored_answers s ON s.question_id = d.question_id
+"""

@@ -8,9 +8,9 @@ makes every micro-batch land exactly once: a restarted or replayed batch adds
 nothing, and readers of the folder (batch or streaming) see only committed
 files.  Nothing is ever deleted or overwritten.
 
-Kafka is the production transport: :func:`read_kafka_topic` maps a Kafka
-subscription onto the same columns (it needs the Kafka connector on the
-classpath).
+Kafka is the production transport: :class:`KafkaTopic` gives a Kafka topic the
+same columns (it needs the Kafka connector on the classpath).  The continuous
+jobs take any object with ``read`` and ``read_stream`` as a source.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from rougegate.schemas import TOPIC
 
 TOPIC_COLUMNS = ["msg_partition", "msg_offset", "msg_time", "value"]
+#: Bytes of files in a micro-batch for each core, unless a source says otherwise.
+BATCH_BYTES_A_CORE = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -32,13 +34,15 @@ class TopicSource:
 
     ``folder_path`` is a folder, optionally narrowed to one file name
     (``file_glob``) or, for a job log that holds several record kinds, to the
-    rows matching ``where`` over the log's ``extra_schema`` columns.
+    rows matching ``where`` over the log's ``extra_schema`` columns.  A stream
+    reads about ``batch_bytes`` at a time, however much the topic holds.
     """
 
     folder_path: str
     file_glob: str | None = None
     where: str | None = None
     extra_schema: str | None = None
+    batch_bytes: int | None = None
 
     @staticmethod
     def table(base_dir: str, table_name: str) -> "TopicSource":
@@ -72,11 +76,9 @@ class TopicSource:
     def read(self, spark: SparkSession) -> DataFrame:
         return self._finish(self._reader(spark.read).parquet(self.folder_path))
 
-    def read_stream(self, spark: SparkSession, max_files_per_trigger: int | None = None
-                    ) -> DataFrame:
-        reader = self._reader(spark.readStream)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    def read_stream(self, spark: SparkSession) -> DataFrame:
+        size = self.batch_bytes or BATCH_BYTES_A_CORE * spark.sparkContext.defaultParallelism
+        reader = self._reader(spark.readStream).option("maxBytesPerTrigger", size)
         return self._finish(reader.parquet(self.folder_path))
 
 
@@ -90,25 +92,33 @@ def table_topic(spark: SparkSession, base_dir: str, table_name: str) -> TopicSou
     return TopicSource.folder(path)
 
 
-def read_kafka_topic(spark: SparkSession, servers: str, topic: str,
-                     starting_offsets: str = "earliest",
-                     min_partitions: int | None = None) -> DataFrame:
-    """A Kafka topic as a stream of topic records (values as UTF-8 text).
+@dataclass(frozen=True)
+class KafkaTopic:
+    """A Kafka topic with the columns of all topics (values as UTF-8 text).
 
-    ``min_partitions`` splits large offset ranges of few Kafka partitions into
-    more Spark tasks, without a shuffle.
+    ``batch_records`` bounds a micro-batch.  ``min_partitions`` splits large
+    offset ranges of few Kafka partitions into more tasks, without a shuffle.
     """
-    reader = (spark.readStream.format("kafka")
-              .option("kafka.bootstrap.servers", servers)
-              .option("subscribe", topic)
-              .option("startingOffsets", starting_offsets))
-    if min_partitions:
-        reader = reader.option("minPartitions", min_partitions)
-    return (reader.load()
-            .select(F.col("partition").alias("msg_partition"),
-                    F.col("offset").alias("msg_offset"),
-                    F.col("timestamp").alias("msg_time"),
-                    F.col("value").cast("string").alias("value")))
+
+    servers: str
+    topic: str
+    batch_records: int = 10_000_000
+    min_partitions: int | None = None
+
+    def _load(self, reader) -> DataFrame:
+        reader = (reader.format("kafka").option("kafka.bootstrap.servers", self.servers)
+                  .option("subscribe", self.topic).option("startingOffsets", "earliest"))
+        if self.min_partitions:
+            reader = reader.option("minPartitions", self.min_partitions)
+        return reader.load().select(
+            F.col("partition").alias("msg_partition"), F.col("offset").alias("msg_offset"),
+            F.col("timestamp").alias("msg_time"), F.col("value").cast("string").alias("value"))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._load(spark.read)
+
+    def read_stream(self, spark: SparkSession) -> DataFrame:
+        return self._load(spark.readStream.option("maxOffsetsPerTrigger", self.batch_records))
 
 
 def write_kafka_topic(stream: DataFrame, servers: str, topic: str, checkpoint: str):
@@ -203,6 +213,23 @@ def publish_batch(records: DataFrame, path: str) -> None:
     records.select(*TOPIC_COLUMNS).write.mode("append").parquet(path)
 
 
+def publish_once(records: DataFrame, path: str) -> None:
+    """Append those records whose partition and offset the topic folder lacks.
+
+    A run that is repeated, or goes on after a failure, publishes nothing twice.
+    One writer at a time.
+    """
+    spark = records.sparkSession
+    try:
+        there = spark.read.schema(TOPIC).parquet(path).select("msg_partition", "msg_offset")
+    except AnalysisException as error:
+        if not _is_missing(error):
+            raise
+    else:
+        records = records.join(there, ["msg_partition", "msg_offset"], "left_anti")
+    publish_batch(records, path)
+
+
 def next_offset(spark: SparkSession, path: str) -> int:
     """The next free offset of a job-written topic folder (0 if it has no records)."""
     try:

@@ -17,8 +17,10 @@ from rougegate import schemas as S
 from rougegate.catalog import read_table
 from rougegate.functions.json_fields import JsonRecord, parse_record
 from rougegate.operators import tables as TB
+from rougegate.operators.messages import CONSUMERS
+from rougegate.operators.replay import replay
 from rougegate.operators.routing import DEFAULT_MAX_RETRIES, DEFAULT_THRESHOLD
-from rougegate.sources.topics import (TOPIC_COLUMNS, TopicSource, resolve_start,
+from rougegate.sources.topics import (TOPIC_COLUMNS, TopicSource, publish_once, resolve_start,
                                       start_filter, table_topic, write_log)
 from rougegate.streaming import services as SV
 
@@ -81,6 +83,22 @@ def copy_topic(spark: SparkSession, source: TopicSource, work_dir: str) -> DataF
     return read_back.select("value")
 
 
+def replay_quarantine(quarantined: DataFrame, work_dir: str) -> DataFrame:
+    """Repair a quarantine table and publish what its consumers now accept.
+
+    Each recovered message goes once to ``<work_dir>/<topic>``, under the offset
+    of its record.  All others are written as the quarantine that remains.
+    """
+    replayed = write_snapshot(replay(quarantined), f"{work_dir}/replayed")
+    for topic in CONSUMERS:
+        publish_once(replayed.filter(F.col("recovered") & (F.col("topic") == topic)).select(
+            F.lit(0).alias("msg_partition"), "msg_offset", F.current_timestamp().alias("msg_time"),
+            "value"), f"{work_dir}/{topic}")
+    lost = replayed.filter(~F.col("recovered")).select("topic", "msg_offset")
+    write_snapshot(quarantined.join(lost, ["topic", "msg_offset"], "left_semi"), f"{work_dir}/quarantine")
+    return replayed
+
+
 # -- worker -------------------------------------------------------------------------
 
 def worker_log(spark: SparkSession, folders: SV.JobFolders) -> DataFrame:
@@ -126,6 +144,28 @@ def run_scorer(spark: SparkSession, source: TopicSource, work_dir: str, start="e
         "source_offset", "route", "question_id", "retry_count", "quality_score")
 
 
+def run_scored_answers(spark: SparkSession, source, stored_answers: DataFrame, work_dir: str,
+                       start="earliest") -> DataFrame:
+    """Score a topic of any number of partitions and keep the newest accepted answers.
+
+    The newest answer to a question has the latest record time, then the higher
+    partition, then the higher offset: offsets alone repeat across partitions.
+    Returns the answers table with the place of the record behind each update.
+    """
+    run_scorer(spark, source, work_dir, start)
+    order = F.struct("source_time", "msg_partition", "source_offset")
+    message = F.from_json("value", "answer_llm string, question_text string")
+    updates = scorer_log(spark, SV.JobFolders(work_dir, "scorer")).filter(
+        "route = 'scored' AND question_id <> ''").select(
+        "question_id", "quality_score", "msg_time", order.alias("order"), message.alias("m")).select(
+        "*", "m.*")
+    newest = updates.groupBy("question_id").agg(F.max("order").alias("last"))
+    table = TB.upsert_answers(stored_answers, updates, seq="order", time_col="msg_time")
+    return write_snapshot(table.join(newest, "question_id", "left").select(
+        *table.columns, F.col("last.msg_partition").alias("source_partition"),
+        F.col("last.source_offset").alias("source_offset")), f"{work_dir}/answers")
+
+
 # -- persisters -----------------------------------------------------------------------
 
 def answers_table(spark: SparkSession, folders: SV.JobFolders,

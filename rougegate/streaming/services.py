@@ -195,7 +195,7 @@ def scorer_log_stream(responses: DataFrame, threshold: float = DEFAULT_THRESHOLD
     return t.select(
         "route", F.col("msg_offset").alias("source_offset"), "msg_partition",
         "msg_offset", F.current_timestamp().alias("msg_time"),
-        "question_id", F.col("_rc_out").alias("retry_count"),
+        F.col("msg_time").alias("source_time"), "question_id", F.col("_rc_out").alias("retry_count"),
         F.col("retry_count").alias("incoming_retry_count"),
         F.when(valid, F.col("quality_score")).alias("quality_score"),
         F.col("_origin").alias("origin_offset"), "trace_id",
@@ -215,7 +215,7 @@ def scorer_topic(folders: JobFolders, name: str) -> TopicSource:
 
 SCORER_LOG_SCHEMA = (
     "source_offset bigint, msg_partition int, msg_offset bigint, msg_time timestamp, "
-    "question_id string, retry_count int, incoming_retry_count int, quality_score double, "
+    "source_time timestamp, question_id string, retry_count int, incoming_retry_count int, quality_score double, "
     "origin_offset bigint, trace_id string, stage string, reason string, value string, "
     "route string")
 

@@ -36,6 +36,7 @@ CASES = {
     "quarantine_summary": REF.QUARANTINE_SUMMARY_SQL,
     "quarantine_by_hour": REF.QUARANTINE_BY_HOUR_SQL,
     "answer_churn": REF.ANSWER_CHURN_SQL,
+    "feed_with_live_answers": REF.FEED_WITH_LIVE_ANSWERS_SQL,
     "score_regressions": REF.SCORE_REGRESSIONS_SQL,
     "tune_retry_policy": PREF.RETRY_POLICY_YIELD_SQL,
     "answer_open_questions": PREF.OPEN_QUESTIONS_SQL,
