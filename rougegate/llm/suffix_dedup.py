@@ -7,6 +7,11 @@ short gram within the string; about one byte in 180 is one.)  Passages that
 are equal as a whole are repeated as a whole.  Where passages share an anchor
 but differ, one of each kind goes to a shard, whose suffix array and common
 prefixes tell exactly which strings of ``width`` bytes they share.
+
+A line that many documents have gives each of them its own passage with the
+same anchor.  Where these are too many bytes for a shard, the anchor is
+crowded: each string of ``width`` bytes in them is hashed and dealt out by its
+own hash instead.
 """
 
 from __future__ import annotations
@@ -19,18 +24,26 @@ from pyspark.sql import functions as F
 
 from rougegate.llm.document_parts import (ids, in_parts, packed_texts, part_numbers,
                                             unpack_texts)
-from rougegate.llm.rolling import RollingHash
+from rougegate.llm.rolling import BASES, RollingHash
 from rougegate.llm.suffix_array import common_prefixes, suffix_array
 from rougegate.session import ensure_checkpoint_dir
 
 GRAM = 32
 SLICE = 1 << 19  # longer texts are cut into slices that overlap by a string's width
 BLOCK_PASSAGES = 1 << 17
+BLOCK_STRINGS = 1 << 20
+#: An anchor is crowded if its passages have more bytes than this.
+ANCHOR_BYTES = 4_000_000
 #: A value for each byte, so that the hashes of short grams spread well.
 BYTE_VALUES = np.random.default_rng(11).integers(0, 1 << 64, 256, np.uint64)
 
 PASSAGES = ["anchor", "content", "doc", "text_hash", "start", "end", "copies"]
 FOUND = ["part", "anchor", "doc", "text_hash", "start", "end"]
+#: In place of an anchor: a repeated passage, and one whose anchor is crowded.
+#: Those that a shard compares have odd anchors.
+REPEATED, CROWDED = 0, 2
+#: In place of a start: the row holds packed hashes of strings, not a passage.
+PACKED = -1
 #: Ends a passage in a shard; it occurs in no UTF-8 text.
 SEPARATOR = 0xFF
 
@@ -113,17 +126,17 @@ def _find_passages(width: int):
 
 
 def _compare_passages(parts: int):
-    """All passages of some anchors: what is repeated, and what a shard must look at.
+    """What is repeated among some passages, and what must be looked at in parts.
 
-    Repeated passages get the anchor 0.
+    All passages of an anchor are there, or if it is crowded, all equal ones.
     """
     def run(table: pa.Table) -> pa.Table:
         known = pc.equal(table["copies"], 0)
         done, table = table.filter(known), table.filter(pc.invert(known))
-        anchor, content, doc, text, start, end, copies = (table[c].to_numpy() for c in PASSAGES)
+        columns = [table[c].to_numpy() for c in [*PASSAGES, "crowded"]]
+        anchor, content, doc, text, start = columns[:5]
         order = np.lexsort((start, text, doc, content, anchor))
-        anchor, content, doc, text, start, end, copies = (
-            c[order] for c in (anchor, content, doc, text, start, end, copies))
+        anchor, content, doc, text, start, end, copies, crowded = (c[order] for c in columns)
         kind = _runs(anchor, content)
         place = np.zeros(len(anchor), bool)
         place[_runs(anchor, content, doc, text, start)] = True  # repeated rows are one place
@@ -132,14 +145,15 @@ def _compare_passages(parts: int):
                            np.maximum.reduceat(copies, kind))
             repeated = np.repeat(n > 1, np.diff(np.append(kind, len(anchor))))
             kinds = np.bincount(np.searchsorted(_runs(anchor), kind, "right") - 1)
-            asked = kind[np.repeat(kinds > 1, kinds)]
+            asked = kind[np.repeat(kinds > 1, kinds) | (crowded[kind] > 0)]
         else:
             repeated, asked = place, kind
         rows = np.concatenate([np.flatnonzero(repeated), asked])
-        label = np.concatenate([np.zeros(int(repeated.sum()), np.int64), anchor[asked] | 1])
+        label = np.concatenate([np.full(int(repeated.sum()), REPEATED),
+                                np.where(crowded[asked] > 0, CROWDED, anchor[asked] | 1)])
         doc, text, start, end = (np.concatenate([c[rows], done[n].to_numpy()]) for c, n in (
             (doc, "doc"), (text, "text_hash"), (start, "start"), (end, "end")))
-        label = np.concatenate([label, np.zeros(done.num_rows, np.int64)])
+        label = np.concatenate([label, np.full(done.num_rows, REPEATED)])
         return pa.table([part_numbers(doc, text, parts), label, doc, text, start, end], FOUND)
     return run
 
@@ -161,19 +175,76 @@ def _by_document(table: pa.Table) -> dict[tuple[int, int], np.ndarray]:
             for a, b in zip(runs, np.append(runs[1:], len(order)))}
 
 
-def _fetch_passages(left: pa.Table, right: pa.Table) -> pa.Table:
-    """The bytes of the passages that shards look at."""
-    asked = _by_document(right)
-    anchor, start, end = (right[c].to_numpy() for c in ("anchor", "start", "end"))
-    rows = [(anchor[i], *key, start[i], value[start[i]:end[i]])
-            for key, value in unpack_texts(left) for i in asked.pop(key, ())]
-    return pa.table([pa.array([r[k] for r in rows], pa.binary() if k == 4 else pa.int64())
-                     for k in range(5)], ["anchor", "doc", "text_hash", "start", "bytes"])
+def _pack_strings(found: list[tuple[np.ndarray, ...]], shards: int) -> list[tuple]:
+    """Rows with the hashes and places of strings, one row for each shard.
+
+    Of equal strings only the first goes to the shard of their hash, with
+    copies = 2.  The others have copies = 0 and go by document.
+    """
+    first_hash, second_hash, doc, text, start = (np.concatenate(c) for c in zip(*found))
+    order = np.lexsort((second_hash, first_hash))
+    first = _runs(first_hash[order], second_hash[order])
+    copies = np.zeros(len(order), np.int64)
+    copies[order[first]] = np.minimum(2, np.diff(np.append(first, len(order))))
+    shard = np.where(copies > 0, (first_hash >> np.uint64(33)).astype(np.int64), doc ^ text) % shards
+    order = np.argsort(shard, kind="stable")
+    columns = np.stack([first_hash.view(np.int64), second_hash.view(np.int64), doc, text, start,
+                        copies])[:, order]
+    edges = np.append(_runs(shard[order]), len(order))
+    return [(int(shard[order[a]]) << 8, 0, 0, PACKED, columns[:, a:b].tobytes())
+            for a, b in zip(edges, edges[1:])]
+
+
+def _fetch_passages(width: int, shards: int):
+    """The bytes of the passages that shards look at, or the hashes of their strings."""
+    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+        asked = _by_document(right)
+        anchor, start, end = (right[c].to_numpy() for c in ("anchor", "start", "end"))
+        rows, strings, held = [], [], 0
+        for key, value in unpack_texts(left):
+            for i in asked.pop(key, ()):
+                piece = value[start[i]:end[i]]
+                if anchor[i] != CROWDED:
+                    rows.append((anchor[i], *key, start[i], piece))
+                    continue
+                values = BYTE_VALUES[np.frombuffer(piece, np.uint8)]
+                hashes = [RollingHash(values, base).windows(width) for base in BASES]
+                n = len(hashes[0])
+                strings.append((*hashes, *(np.full(n, k) for k in key), start[i] + np.arange(n)))
+                held += n
+                if held >= BLOCK_STRINGS:
+                    rows += _pack_strings(strings, shards)
+                    strings, held = [], 0
+        if strings:
+            rows += _pack_strings(strings, shards)
+        return pa.table([pa.array([r[k] for r in rows], pa.binary() if k == 4 else pa.int64())
+                         for k in range(5)], ["anchor", "doc", "text_hash", "start", "bytes"])
+    return run
+
+
+def _repeated_strings(packed: list[bytes], width: int) -> tuple[np.ndarray, ...]:
+    """Document, text hash, start and end of what the packed strings of a shard have twice."""
+    found = np.concatenate([np.zeros((6, 0), np.int64),
+                            *(np.frombuffer(p, np.int64).reshape(6, -1) for p in packed)], 1)
+    found = found[:, np.lexsort((found[1], found[0]))]
+    runs = _runs(found[0], found[1])
+    if len(runs):
+        total = np.repeat(np.add.reduceat(found[5], runs), np.diff(np.append(runs, found.shape[1])))
+        found = found[:, (total > 1) | (found[5] == 0)]
+    doc, text, start = found[2:5, np.lexsort((found[4], found[3], found[2]))]
+    new = np.ones(len(doc), bool)
+    new[1:] = (doc[1:] != doc[:-1]) | (text[1:] != text[:-1]) | (np.diff(start) > width)
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(doc))[:len(first)] - 1
+    return doc[first], text[first], start[first], start[last] + width
 
 
 def _search_shard(width: int, parts: int):
-    """Places in a shard where a string of ``width`` bytes begins that it has twice."""
+    """Places of the strings of ``width`` bytes that a shard has twice."""
     def run(table: pa.Table) -> pa.Table:
+        packed = pc.equal(table["start"], PACKED)
+        strings = _repeated_strings(table.filter(packed)["bytes"].to_pylist(), width)
+        table = table.filter(pc.invert(packed))
         start = table["start"].to_numpy()
         pieces = table["bytes"].to_pylist()
         parts_of: list[bytes] = []
@@ -206,8 +277,10 @@ def _search_shard(width: int, parts: int):
         of = np.array(owner, np.int64).reshape(-1, 4)
         of = of[np.searchsorted(of[:, 3], begin, "right") - 1]
         begin_there = begin - of[:, 3] + of[:, 2]
-        return pa.table([part_numbers(of[:, 0], of[:, 1], parts), np.zeros(len(of), np.int64),
-                         of[:, 0], of[:, 1], begin_there, begin_there + last - begin + width], FOUND)
+        doc, text, start, end = (np.concatenate(c) for c in zip(strings, (
+            of[:, 0], of[:, 1], begin_there, begin_there + last - begin + width)))
+        return pa.table([part_numbers(doc, text, parts), np.full(len(doc), REPEATED),
+                         doc, text, start, end], FOUND)
     return run
 
 
@@ -240,16 +313,24 @@ def remove_repeated_strings(documents: DataFrame, width: int = 400) -> DataFrame
     """
     ensure_checkpoint_dir(documents.sparkSession)
     keyed, parts = in_parts(documents)
-    found = (keyed.select("doc_id", "text", "text_hash")
-             .mapInArrow(_find_passages(width), _schema(PASSAGES))
-             .groupBy(F.pmod("anchor", F.lit(parts)).alias("bucket"))
+    shards = 4 * parts
+    passages = (keyed.select("doc_id", "text", "text_hash")
+                .mapInArrow(_find_passages(width), _schema(PASSAGES)).checkpoint())
+    crowded = (passages.filter("copies > 0").groupBy("anchor")
+               .agg(F.sum(F.col("end") - F.col("start")).alias("size"))
+               .filter(F.col("size") > ANCHOR_BYTES)
+               .select("anchor", F.lit(1).cast("bigint").alias("crowded")))
+    meet = F.when(F.col("crowded") > 0, F.xxhash64("anchor", "content")).otherwise(F.col("anchor"))
+    found = (passages.join(F.broadcast(crowded), "anchor", "left").fillna(0, ["crowded"])
+             .groupBy(F.pmod(meet, F.lit(parts)).alias("bucket"))
              .applyInArrow(_compare_passages(parts), _schema(FOUND)).checkpoint())
     grouped = packed_texts(keyed).groupBy("part")
-    shards = (grouped.cogroup(found.filter("anchor <> 0").groupBy(F.col("part").cast("int")))
-              .applyInArrow(_fetch_passages, _schema(["anchor", "doc", "text_hash", "start"])
-                            + ", bytes binary")
-              .groupBy(F.pmod(F.shiftright("anchor", 8), F.lit(4 * parts)).alias("shard"))
-              .applyInArrow(_search_shard(width, parts), _schema(FOUND)))
-    removed = found.filter("anchor = 0").union(shards)
+    searched = (grouped.cogroup(found.filter(F.col("anchor") != REPEATED)
+                                .groupBy(F.col("part").cast("int")))
+                .applyInArrow(_fetch_passages(width, shards),
+                              _schema(["anchor", "doc", "text_hash", "start"]) + ", bytes binary")
+                .groupBy(F.pmod(F.shiftright("anchor", 8), F.lit(shards)).alias("shard"))
+                .applyInArrow(_search_shard(width, parts), _schema(FOUND)))
+    removed = found.filter(F.col("anchor") == REPEATED).union(searched)
     return grouped.cogroup(removed.groupBy(F.col("part").cast("int"))).applyInArrow(
         _remove, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")

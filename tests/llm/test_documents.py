@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 
 import numpy as np
 import pytest
@@ -62,6 +63,31 @@ def test_repeated_strings(documents, docs):
         assert got == plain.repeated_strings(docs, width)
 
 
+def test_a_line_that_most_documents_have(spark, monkeypatch):
+    """Its passages all differ and don't fit into one shard."""
+    def limited(body):
+        assert len(body) < 100_000
+        return suffix_array.suffix_array(body)
+    monkeypatch.setattr(suffix_dedup, "suffix_array", limited)
+    monkeypatch.setattr(suffix_dedup, "ANCHOR_BYTES", 20_000, raising=False)
+    pick = random.Random(4)
+    line = "".join(pick.choices("abcdefgh ", k=150))
+    passage = line + "".join(pick.choices("abcdefgh ", k=100))
+    docs = [(d, "".join(pick.choices("stuvwxyz ", k=300)) + (line if d % 4 else passage)
+             + "".join(pick.choices("stuvwxyz ", k=300))) for d in range(600)]
+    found = suffix_dedup.remove_repeated_strings(
+        spark.createDataFrame(docs, "doc_id long, text string"), 200)
+    got = {d: (*row[:3], hashlib.sha256(row[3]).hexdigest()) for d, row in by_id(
+        found, "n_bytes", "n_removed", "n_spans", "kept").items()}
+    assert got == plain.repeated_strings(docs, 200)
+    assert sum(row[1] > 0 for row in got.values()) == 150
+
+
+def test_strings_by_their_own_hash(documents, docs, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "ANCHOR_BYTES", 0)
+    test_repeated_strings(documents, docs)
+
+
 def test_suffix_arrays():
     pick = np.random.default_rng(5)
     for size in [*range(12), 200, 500]:
