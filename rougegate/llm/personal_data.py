@@ -31,6 +31,17 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOGIN = re.compile(r"://([^\s/?#:@]++:[^\s/?#@]++)@")
 IBAN = re.compile(r"\s{0,3}[:=]?\s{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})(?![A-Za-z0-9])")
+#: Characters of a bank account number in each country.
+IBAN_SIZES = {
+    "AD": 24, "AE": 23, "AL": 28, "AT": 20, "AZ": 28, "BA": 20, "BE": 16, "BG": 22, "BH": 22,
+    "BR": 29, "BY": 28, "CH": 21, "CR": 22, "CY": 28, "CZ": 24, "DE": 22, "DK": 18, "DO": 28,
+    "EE": 20, "EG": 29, "ES": 24, "FI": 18, "FO": 18, "FR": 27, "GB": 22, "GE": 22, "GI": 23,
+    "GL": 18, "GR": 27, "GT": 28, "HR": 21, "HU": 28, "IE": 22, "IL": 23, "IQ": 23, "IS": 26,
+    "IT": 27, "JO": 30, "KW": 30, "KZ": 20, "LB": 28, "LC": 32, "LI": 21, "LT": 20, "LU": 20,
+    "LV": 21, "LY": 25, "MC": 27, "MD": 24, "ME": 22, "MK": 19, "MR": 27, "MT": 31, "MU": 30,
+    "NL": 18, "NO": 15, "PK": 24, "PL": 28, "PS": 29, "PT": 25, "QA": 29, "RO": 24, "RS": 22,
+    "SA": 24, "SC": 31, "SE": 24, "SI": 19, "SK": 24, "SM": 27, "ST": 25, "SV": 28, "TL": 23,
+    "TN": 24, "TR": 26, "UA": 29, "VA": 22, "VG": 24, "XK": 20}
 ACCOUNT = re.compile(r"(?:\s{1,3}(?:number|no\.?|nr\.?))?\s{0,3}[:=#]?\s{0,3}([0-9]{6,17})(?![0-9])")
 
 CUES = {"email": ["@"], "phone": ["+"], "digit": list("0123456789"), "login": ["://"],
@@ -61,6 +72,20 @@ def _valid_iban(number: str) -> bool:
     return int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97 == 1
 
 
+def _iban_end(found: str) -> int:
+    """Where the bank account number at the start of ``found`` ends, or 0 if none is valid.
+
+    Capital words and numbers that follow it look like more of it.  The size
+    that its country uses is tried first, then every end of a word, the last
+    one first.
+    """
+    ends = [m.start() for m in re.finditer(r" |$", found)]
+    sizes = {end: end - found.count(" ", 0, end) for end in ends}
+    usual = IBAN_SIZES.get(found[:2])
+    ends.sort(key=lambda end: (sizes[end] != usual, -end))
+    return next((end for end in ends if sizes[end] >= 15 and _valid_iban(found[:end])), 0)
+
+
 def find_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every item, by kind in the order of ``KINDS``, then start.
 
@@ -100,7 +125,8 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
                 add("login", *m.span(1), True)
         elif cue == "iban":
             if m := IBAN.match(text, at + 1):
-                add("iban", *m.span(1), _valid_iban(m[1]))
+                end = _iban_end(m[1])
+                add("iban", m.start(1), m.start(1) + end, end > 0)
         elif m := ACCOUNT.match(text, at + 1):
             add("account", *m.span(1), True)
     return [span for kind in KINDS for span in spans[kind]]

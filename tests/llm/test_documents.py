@@ -34,6 +34,16 @@ def test_cued_kinds():
         ("login", "me:pw"), ("iban", "GB82 WEST 1234 5698 7654 32"), ("account", "12345678")]
 
 
+@pytest.mark.parametrize("number, after", [
+    ("DE89 3704 0044 0532 0130 00", " BIC: COBADEFFXXX"), ("DE89370400440532013000", " BIC COBADEFFXXX"),
+    ("GB82 WEST 1234 5698 7654 32", " 2024 USD"), ("NO93 8601 1117 947", " BIC"),
+    ("DE89370400440532013000", " A Bank"), ("DE89370400440532013000", "")])
+def test_account_numbers_before_capital_words(number, after):
+    """The numbers are the published examples of their countries, not real accounts."""
+    body = f"IBAN: {number}{after}"
+    assert [body[a:b] for kind, a, b in personal_data.find_spans(body) if kind == "iban"] == [number]
+
+
 def test_secrets(documents, docs):
     found = by_id(secret_scan.find_secrets(documents), "spans")
     for doc, body in docs:
