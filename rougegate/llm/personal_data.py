@@ -104,8 +104,8 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
         if cue == "digit":
             if at >= after["ip"]:
                 if m := IP.match(text, at):
-                    add("ip", at, m.end(), all(len(p.lstrip("0")) < 4 and int(p) <= 255
-                                               for p in m.groups()))
+                    add("ip", at, m.end(), all(len(p) < 4 and int(p or 0) <= 255 for p in (
+                        part.lstrip("0") for part in m.groups())))
                 else:
                     after["ip"] = DIGITS.match(text, at).end()
             if at >= after["card"] and (m := CARD.match(text, at)):

@@ -44,6 +44,11 @@ def test_account_numbers_before_capital_words(number, after):
     assert [body[a:b] for kind, a, b in personal_data.find_spans(body) if kind == "iban"] == [number]
 
 
+def test_addresses_with_very_many_zeros():
+    body = "0" * 5000 + ".0.0.0 " + "0" * 5000 + "256.0.0.1"
+    assert [s for s in personal_data.find_spans(body) if s[0] == "ip"] == [("ip", 0, 5006)]
+
+
 def test_secrets(documents, docs):
     found = by_id(secret_scan.find_secrets(documents), "spans")
     for doc, body in docs:
