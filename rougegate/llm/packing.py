@@ -4,7 +4,8 @@ A document longer than a sequence is cut; its pieces, and all shorter
 documents, are packed whole.  Packing works on counts of pieces by length,
 within groups of bounded size.  Bin completion takes the longest piece left
 and looks, by branch and bound, for the filling of the rest of its sequence
-that wastes least; a best-fit filling is the first incumbent.
+that wastes least.  Where short pieces are rare, it pays to waste a little and
+keep them for later, so several limits are tried and the best packing is used.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from rougegate.llm.text import utf8
 from rougegate.session import ensure_checkpoint_dir
 
 PIECES = "array<struct<start:bigint,length:bigint,ids_crc32:bigint>>"
+#: Waste that a sequence may have to begin with; None is plain best-fit packing.
+SLACKS = (None, 0, 2, 8, 32, 128)
 #: Words whose ids a task remembers; invented and rare words come once each.
 REMEMBERED = 200_000
 
@@ -120,51 +123,85 @@ def cut_documents(text: Column, tokenizer_path: str, size: int = 2048, end_id: i
     return arrow_udf(cut, PIECES).asNondeterministic()(text)
 
 
-def _best_filling(room: int, longest: int, counts: np.ndarray, lengths: np.ndarray,
-                  budget: int) -> list[int]:
-    """Lengths to put into ``room``, longest first, that waste least.
+class _Sums:
+    """Which sums the pieces left can make, for each limit on their length.
 
-    The first branch is the best fit: always the longest piece that fits.
-    Longer pieces are tried before shorter ones, so a filling that swaps a
-    piece for several smaller ones is dominated and only wins by less waste.
-    A branch ends once its piece can't beat the incumbent's waste.  The
-    search looks at ``budget`` fillings at most and keeps the best so far.
+    Sums are bits of a number.  More pieces of a length than fit into a
+    sequence make no difference, so most sums stay as pieces are used up.
     """
-    best: list[int] = []
-    waste, looks = room, budget
-
-    def search(room: int, longest: int, chosen: list[int]) -> None:
-        nonlocal best, waste, looks
-        looks -= 1
-        if room < waste or not best:
-            best, waste = list(chosen), room
-        top = int(np.searchsorted(lengths, min(room, longest), "right")) - 1
-        while top >= 0 and waste and looks > 0:
-            length = int(lengths[top])
-            if counts[length] > chosen.count(length):
-                search(room - length, length, [*chosen, length])
-            top -= 1
-
-    search(room, longest, [])
-    return best
-
-
-def fill_sequences(counts: np.ndarray, size: int, budget: int) -> list[tuple[list[int], int]]:
+
+    def __init__(self, counts: np.ndarray, size: int):
+        self.size, self.counts = size, counts.tolist()
+        self._up_to = [1]
+
+    def up_to(self, longest: int) -> int:
+        while (length := len(self._up_to)) <= longest:
+            sums, left, step = self._up_to[-1], self._usable(length), 1
+            while left:
+                step = min(step, left)
+                sums |= sums << step * length
+                left, step = left - step, 2 * step
+            self._up_to.append(sums & ((2 << self.size) - 1))
+        return self._up_to[longest]
+
+    def _usable(self, length: int) -> int:
+        return min(self.counts[length], self.size // length)
+
+    def take(self, length: int, n: int) -> None:
+        before = self._usable(length)
+        self.counts[length] -= n
+        if self._usable(length) != before:
+            del self._up_to[length:]
+
+
+def _best_filling(room: int, longest: int, sums: _Sums, slack: int) -> list[int]:
+    """Lengths to put into ``room``, longest first, that waste at most ``slack``.
+
+    If there are none, they waste as little as possible.  The sums that
+    shorter pieces can make bound the waste of every branch, so only branches
+    that end well are followed.  Of all such fillings the one with the longest
+    pieces is taken: no other one dominates it, that is, has pieces into which
+    its own would fit.
+    """
+    length = min(longest, room)
+    most = (sums.up_to(length) & ((2 << room) - 1)).bit_length() - 1
+    least, chosen = min(most, max(0, room - slack)), []
+    while room and length:
+        length = min(length, room)
+        if sums.counts[length]:
+            n, shorter = min(sums.counts[length], room // length), sums.up_to(length - 1)
+            while not (shorter & ((2 << room - n * length) - 1)) >> max(0, least - n * length):
+                n -= 1
+            chosen += [length] * n
+            room, least = room - n * length, max(0, least - n * length)
+        length -= 1
+    return chosen
+
+
+def fill_sequences(counts: np.ndarray, size: int, slack: int | None = 0
+                   ) -> list[tuple[list[int], int]]:
     """(lengths, times) of sequences that hold ``counts[n]`` pieces of each length n.
 
-    ``budget`` 0 gives the plain best-fit packing.
+    Each may waste ``slack`` to use up longer pieces.  None gives the plain
+    best-fit packing.
     """
     counts, out = counts.copy(), []
+    sums = _Sums(counts, size)
     while len(lengths := np.flatnonzero(counts)):
         longest = int(lengths[-1])
-        counts[longest] -= 1
-        rest = lengths if counts[longest] else lengths[:-1]
-        filling = _best_filling(size - longest, longest, counts, rest, max(budget, 1)) \
-            if budget else _best_fit(size - longest, counts)
-        counts[longest] += 1
+        if slack is not None:
+            sums.take(longest, 1)
+            filling = _best_filling(size - longest, longest, sums, slack)
+            sums.take(longest, -1)
+        else:
+            counts[longest] -= 1
+            filling = _best_fit(size - longest, counts)
+            counts[longest] += 1
         lengths_used, used = np.unique([longest, *filling], return_counts=True)
         times = int((counts[lengths_used] // used).min())
         counts[lengths_used] -= used * times
+        for length, n in zip(lengths_used.tolist(), used.tolist()):
+            sums.take(length, n * times)
         out.append(([longest, *filling], times))
     return out
 
@@ -185,12 +222,16 @@ def _best_fit(room: int, counts: np.ndarray) -> list[int]:
     return chosen
 
 
-def pack_lengths(lengths: np.ndarray, size: int = 2048, budget: int = 200
-                 ) -> tuple[np.ndarray, np.ndarray]:
+def pack_lengths(lengths: np.ndarray, size: int = 2048) -> tuple[np.ndarray, np.ndarray]:
     """A sequence number and an offset for each piece; no sequence exceeds ``size``."""
     counts = np.bincount(lengths, minlength=size + 1)
-    packings = [fill_sequences(counts, size, b) for b in (0, budget)]
-    best = min(packings, key=lambda p: sum(times for _, times in p))
+    fewest, best = len(lengths) + 1, []
+    for slack in SLACKS:
+        packing = fill_sequences(counts, size, slack)
+        if (n := sum(times for _, times in packing)) < fewest:
+            fewest, best = n, packing
+        if fewest * size < lengths.sum() + size:  # no packing needs fewer
+            break
     order = np.argsort(lengths, kind="stable")
     free = np.concatenate([[0], np.cumsum(counts)])  # next unplaced piece of each length
     sequence, offset, n = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64), 0

@@ -223,6 +223,12 @@ def test_packing_lengths():
             assert sequence.max() + 1 == -(-lengths.sum() // size)
 
 
+def test_packing_finds_fillings_behind_many_others():
+    """1000 + 548 + 500 is a full sequence; pieces of 801 to 999 leave a gap and come first."""
+    lengths = np.array([1000, 548, 500] * 3000 + [*range(801, 1000)])
+    assert packing.pack_lengths(lengths)[0].max() + 1 == 3000 + 100
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the tokenizer files")
 def test_packed_ids(documents, docs):
     from tokenizers import Tokenizer
