@@ -57,7 +57,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, pivots: int = 64,
     picks the queries; the candidates are all other vectors and the other
     queries.  Null ids or vectors take no part, nor do vectors of another
     length than most.  Rows that repeat an id count as separate candidates,
-    but never for their own id.
+    but never for their own id.  Queries that repeat id and vector are one
+    query; each other vector of an id has a ranking of its own.
     """
     spark = vectors.sparkSession
     ensure_checkpoint_dir(spark)
@@ -87,20 +88,26 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, pivots: int = 64,
     def summarise(batches):
         """One row a cell: vectors, queries, and the smallest distances to the pivot."""
         counts, asked = np.zeros(len(centres), np.int64), np.zeros(len(centres), np.int64)
-        closest = [np.zeros(0)] * len(centres)
+        closest = [(np.zeros(0), np.zeros(0, np.int64))] * len(centres)
         for batch in batches:
-            cell, apart = batch["cell"].to_numpy(), batch["apart"].to_numpy()
+            cell, apart, ids = (batch[c].to_numpy() for c in ("cell", "apart", "vec_id"))
             counts += np.bincount(cell, minlength=len(centres))
             asked += np.bincount(cell[batch["is_query"].to_numpy(zero_copy_only=False)],
                                  minlength=len(centres))
             for c in np.unique(cell):
-                closest[c] = np.sort(np.concatenate([closest[c], apart[cell == c]]))[:k + 1]
+                near = [np.concatenate(n) for n in zip(closest[c], (apart[cell == c], ids[cell == c]))]
+                order = np.lexsort(near[::-1])[:k + 1]
+                closest[c] = near[0][order], near[1][order]
         full = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_pydict({"cell": full, "n": counts[full], "queries": asked[full],
-                                          "closest": [closest[c] for c in full]})
+        near = [[{"apart": a, "vec_id": i} for a, i in zip(*(n.tolist() for n in closest[c]))]
+                for c in full]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(full), pa.array(counts[full]), pa.array(asked[full]),
+             pa.array(near, pa.list_(pa.struct([("apart", pa.float64()), ("vec_id", pa.int64())])))],
+            ["cell", "n", "queries", "closest"])
 
     cells = (placed.mapInArrow(summarise, "cell bigint, n bigint, queries bigint, "
-                                          "closest array<double>")
+                                          "closest array<struct<apart:double,vec_id:bigint>>")
              .groupBy("cell").agg(F.sum("n").alias("n"), F.sum("queries").alias("queries"),
                                   F.slice(F.sort_array(F.flatten(F.collect_list("closest"))),
                                           1, k + 1).alias("closest"))
@@ -110,7 +117,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, pivots: int = 64,
     at = np.array([c["cell"] for c in cells])
     middle = centres[at]
     near_cell = np.array([j for j, c in enumerate(cells) for _ in c["closest"]])
-    near_apart = np.array([a for c in cells for a in c["closest"]])
+    near_apart = np.array([v["apart"] for c in cells for v in c["closest"]])
+    near_ids = np.array([v["vec_id"] for c in cells for v in c["closest"]])
 
     # queries of neighbouring cells share a group; those of a large cell are split
     first, split, n = {}, {}, 0
@@ -121,19 +129,22 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, pivots: int = 64,
     chunks = max(1, -(-sum(c["n"] for c in cells) // chunk))
     per_cell = [F.element_at(F.array(*[F.lit(int(m.get(c, 0))) for c in range(len(centres))]),
                              (F.col("cell") + 1).cast("int")) for m in (first, split)]
-    queries = placed.filter("is_query").withColumn(
+    queries = placed.filter("is_query").dropDuplicates(["vec_id", "vector"]).withColumn(
         "grp", (per_cell[0] + F.pmod(F.xxhash64("vec_id"), per_cell[1])).cast("bigint"))
 
     def bound(batches):
         """For each group: how far from its pivot a vector of a cell must be to serve it.
 
-        A vector at distance d from pivot p scores at most q.p + |q| d.
+        A vector at distance d from pivot p scores at most q.p + |q| d, and at
+        least q.p - |q| d.  The k-th best of these least scores is surely
+        reached by vectors with other ids than the query's.
         """
         for batch in batches:
             q = _matrix(batch["vector"]).astype(float)
             norm, centre = np.sqrt((q * q).sum(1))[:, None], q @ middle.T
-            sure = np.sort(centre[:, near_cell] - norm * near_apart, 1)  # scores surely reached
-            least = sure[:, -(k + 1)] if sure.shape[1] > k else np.full(len(q), -np.inf)
+            own = batch["vec_id"].to_numpy()[:, None] == near_ids
+            sure = np.sort(np.where(own, -np.inf, centre[:, near_cell] - norm * near_apart), 1)
+            least = sure[:, -k] if sure.shape[1] >= k else np.full(len(q), -np.inf)
             need = np.where(norm > 0, (least[:, None] - centre) / np.maximum(norm, 1e-300), -np.inf)
             grp = batch["grp"].to_numpy()
             for g in np.unique(grp):
@@ -148,6 +159,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, pivots: int = 64,
     sent = (placed.join(needs, "cell").filter(F.col("apart") >= F.col("need"))
             .select("grp", part.alias("part"), "vec_id", "vector"))
     asked = queries.select(F.col("grp").alias("to"), F.col("vec_id").alias("query_id"),
+                           F.xxhash64("vector").alias("query_hash"),
                            F.col("vector").alias("query"), F.explode(
         F.sequence(F.lit(0).cast("bigint"), F.lit(chunks - 1).cast("bigint"))).alias("chunk"))
 
@@ -156,17 +168,21 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, pivots: int = 64,
         if left.num_rows and right.num_rows:
             q, x = _matrix(left["query"]), _matrix(right["vector"])
             ids, query_ids = right["vec_id"].to_numpy(), left["query_id"].to_numpy()
+            hashes = left["query_hash"].to_numpy()
             for i in range(0, len(q), 256):
-                for query, scores in zip(query_ids[i:i + 256], _products(q[i:i + 256], x)):
+                for query, query_hash, scores in zip(query_ids[i:i + 256], hashes[i:i + 256],
+                                                     _products(q[i:i + 256], x)):
                     other = np.flatnonzero(ids != query)
                     best = other[_best(scores[other], ids[other], k)]
-                    out.append((np.full(len(best), query), ids[best], scores[best]))
+                    out.append((np.full(len(best), query), np.full(len(best), query_hash),
+                                ids[best], scores[best]))
         columns = [np.concatenate(c) if out else np.zeros(0, np.int64)
-                   for c in (zip(*out) if out else ([], [], []))]
-        return pa.table(columns, ["query_id", "vec_id", "score"])
+                   for c in (zip(*out) if out else ([], [], [], []))]
+        return pa.table(columns, ["query_id", "query_hash", "vec_id", "score"])
 
     found = (asked.groupBy("to", "chunk").cogroup(sent.groupBy("grp", "part"))
-             .applyInArrow(solve, "query_id bigint, vec_id bigint, score bigint"))
-    rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+             .applyInArrow(solve, "query_id bigint, query_hash bigint, vec_id bigint, score bigint"))
+    rank = F.row_number().over(W.partitionBy("query_id", "query_hash")
+                               .orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")

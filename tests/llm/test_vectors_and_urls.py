@@ -30,6 +30,18 @@ def test_top_k_equals_brute_force(spark):
     assert nearest.top_k(vectors, F.lit(False)).count() == 0
 
 
+def test_top_k_with_repeated_ids(spark):
+    pick = random.Random(6)
+    rows = [(i, [pick.randrange(-50, 50) for _ in range(4)]) for i in range(1, 200)]
+    rows += [(0, [900, 900, 900, 900])] * 12 + [(0, [-900, 900, 0, 0])] * 2
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    want = [(0, rank, i, -s) for q in ([900, 900, 900, 900], [-900, 900, 0, 0])
+            for rank, (s, i) in enumerate(sorted(
+                (-sum(a * b for a, b in zip(q, v)), i) for i, v in rows if i)[:5], 1)]
+    found = nearest.top_k(vectors, F.col("vec_id") == 0, pivots=8)
+    assert sorted(tuple(r) for r in found.collect()) == sorted(want)
+
+
 URLS = {
     "https://A.Example.ORG/es/1?q=/x": ("a.example.org", "/es/1", "example.org/es/", "block"),
     "http://example.org/en/12#top": ("example.org", "/en/12", "example.org/en/1", "allow"),
