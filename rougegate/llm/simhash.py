@@ -147,6 +147,17 @@ def _link_by_midpoints(prints: DataFrame, max_bits: int) -> DataFrame:
             .select(F.col("fingerprint").alias("a"), "b").distinct())
 
 
+def _with_first(marked: DataFrame, max_bits: int) -> DataFrame:
+    """Adds ``first``, the smallest ``name`` reachable over links, to ``name`` and ``fingerprint``."""
+    values = marked.groupBy("fingerprint").agg(F.min("name").alias("first")).checkpoint()
+    roots = connected_components(link_fingerprints(values, max_bits))
+    rooted = values.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")).checkpoint()
+    smallest = rooted.groupBy("root").agg(F.min("first").alias("first"))
+    named = rooted.drop("first").join(smallest, "root").select("fingerprint", "first")
+    return marked.join(named, "fingerprint")
+
+
 def near_duplicates(documents: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """``doc_id``, ``fingerprint`` (long) and ``component_id`` of every document.
 
@@ -154,23 +165,23 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, max_bits: int = 2) -
     only where all of those are null.  Repeated rows stay.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    marked = documents.select("doc_id", fingerprints(F.col("text"), shingle)
+    marked = documents.select(F.col("doc_id").alias("name"), fingerprints(F.col("text"), shingle)
                               .alias("fingerprint")).checkpoint()
-    values = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).checkpoint()
-    roots = connected_components(link_fingerprints(values, max_bits))
-    rooted = values.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")).checkpoint()
-    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = rooted.join(smallest, "root").select("fingerprint", "component_id")
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _with_first(marked, max_bits).select(
+        F.col("name").alias("doc_id"), "fingerprint", F.col("first").alias("component_id"))
 
 
 def keep_first(documents: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest id.
 
-    Documents with a null id can't be named and stay.  Of repeated ids, all
-    rows stay or go.
+    Null ids come last.  Of rows that share the smallest id, one stays.
     """
-    found = near_duplicates(documents, shingle, max_bits)
-    dropped = found.filter("doc_id <> component_id").select(F.col("doc_id").alias("_dropped")).distinct()
-    return documents.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    ensure_checkpoint_dir(documents.sparkSession)
+    # stored, as a row must have the same number when it is dropped
+    numbered = documents.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    marked = numbered.select(name.alias("name"), fingerprints(F.col("text"), shingle)
+                             .alias("fingerprint")).checkpoint()
+    dropped = (_with_first(marked, max_bits).filter("name._row <> first._row")
+               .select(F.col("name._row").alias("_row")))
+    return numbered.join(dropped, "_row", "left_anti").drop("_row")

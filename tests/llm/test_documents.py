@@ -156,6 +156,13 @@ def test_near_duplicates(documents, docs):
     assert {r.doc_id for r in kept.collect()} == set(want.values())
 
 
+def test_one_copy_stays_whatever_its_id(odd):
+    kept = simhash.keep_first(odd).collect()
+    assert sorted((r.doc_id, (r.text or "")[:5]) for r in kept) == [(1, "word "), (2, ""), (2, "other")]
+    unnamed = simhash.keep_first(odd.filter("doc_id is null")).collect()
+    assert sorted((r.text or "")[:5] for r in unnamed) == ["", "word "]
+
+
 def test_close_fingerprints_in_small_and_large_groups(spark):
     pick = np.random.default_rng(3)
     values = {0}
