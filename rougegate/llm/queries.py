@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rougegate.catalog import read_table
-from rougegate.llm import (mixing, nearest, packing, personal_data, quality_rules, secret_scan,
-                           simhash, suffix_dedup, url_filter, window_dedup)
+from rougegate.llm import (katz, mixing, nearest, packing, personal_data, quality_rules,
+                           secret_scan, simhash, suffix_dedup, url_filter, window_dedup)
 from rougegate.session import ensure_checkpoint_dir
 
 #: Whole hosts with their subdomains, and sections of them.
@@ -109,3 +109,11 @@ def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words a mix of all sources takes from each document."""
     return mixing.mix_sources(read_table(spark, base_dir, "documents")).drop("text_hash")
+
+
+def text_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each text is to a language model that learns from six of seven documents."""
+    training = F.crc32(F.col("doc_id").cast("string")) % 7 != 2
+    scores = katz.score_texts(read_table(spark, base_dir, "documents"), training)
+    return scores.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")

@@ -5,6 +5,8 @@ Documents are (doc_id, text) pairs with distinct ids.
 
 from __future__ import annotations
 
+import functools
+import math
 import re
 from collections import Counter
 from hashlib import sha256
@@ -126,3 +128,76 @@ def components(prints: dict[int, int], max_bits: int) -> dict[int, int]:
     for d in sorted(prints):
         first.setdefault(root[prints[d]], d)
     return {d: first[root[p]] for d, p in prints.items()}
+
+
+def near_words(counts: dict[str, int]) -> dict[str, list[str]]:
+    """For each word, the others that differ by one inserted, deleted or replaced character."""
+    def cuts(word):
+        return [word[:i] + word[i + 1:] for i in range(len(word))]
+
+    def near(a, b):
+        if len(a) == len(b):
+            return sum(x != y for x, y in zip(a, b)) == 1
+        return b in cuts(a) or a in cuts(b)
+
+    return {a: [b for b in counts if abs(len(a) - len(b)) < 2 and near(a, b)] for a in counts}
+
+
+def katz(docs, training: set, order: int, left) -> dict:
+    """Known tokens, and log10 scores by counts plus one and by the backoff model.
+
+    ``left`` turns how many n-grams occur 1, 2, ... times into discounted counts.
+    """
+    texts = {d: ["<"] * (order - 1) + re.findall(WORD, re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) + [">"]
+             for d, t in docs}
+    seen = [Counter(tuple(t[i - n:i + 1]) for d, t in texts.items() if d in training
+                    for i in range(order - 1, len(t))) for n in range(order)]
+    often = [Counter(s.values()) for s in seen]
+    lefts = [left([o[r] for r in range(1, 7)]) for o in often]
+    follow: dict = {}
+    for s in seen:
+        for gram in s:
+            follow.setdefault(gram[:-1] if len(gram) > 1 else (), []).append(gram)
+
+    def kept(gram):
+        n = seen[len(gram) - 1][gram]
+        return lefts[len(gram) - 1][n] if n <= 5 else n
+
+    @functools.cache
+    def context(gram):
+        after = follow.get(gram, [])
+        return (sum(seen[len(gram)][g] for g in after), sum(seen[len(gram)][g] - kept(g) for g in after),
+                sum(chance(g[1:]) for g in after) if gram else 0)
+
+    def chance(gram):
+        total, lost, covered = context(gram[:-1])
+        if not total:
+            return chance(gram[1:]) if len(gram) > 1 else 1
+        whole = total + (lost <= 0)
+        if gram in seen[len(gram) - 1]:
+            return kept(gram) / whole
+        others = (lost if lost > 0 else 1) / whole
+        return others * chance(gram[1:]) / (1 - covered) if len(gram) > 1 else others
+
+    for before in list(follow)[:20]:  # after each context, all known words and an unknown one make up one
+        if len(before) == order - 1:
+            assert abs(sum(chance((*before, w)) for w in [*(w for w, in seen[0]), "unknown"]) - 1) < 1e-9
+    total, distinct, out = sum(seen[0].values()), len(seen[0]), {}
+    for d, t in texts.items():
+        tokens = t[order - 1:]
+        out[d] = (sum((w,) in seen[0] for w in tokens),
+                  sum(math.log10((seen[0][w,] + 1) / (total + distinct + 1)) for w in tokens),
+                  sum(math.log10(chance(tuple(t[i - order + 1:i + 1]))) for i in range(order - 1, len(t))))
+    return out
+
+
+def hard_negatives(rows, is_anchor, positives=5, negatives=3) -> list[tuple]:
+    """``rows`` are (id, label, vector) with distinct ids."""
+    out = []
+    for i, label, vector in filter(lambda r: is_anchor(r[0]), rows):
+        scored = sorted((-sum(a * b for a, b in zip(vector, v)), j, other)
+                        for j, other, v in rows if j != i and len(v) == len(vector))
+        for p, positive, _ in [s for s in scored if s[2] == label][:positives]:
+            fits = [s for s in scored if s[2] != label and -50 * p <= -100 * s[0] <= -95 * p]
+            out += [(i, positive, rank, j, -p, -n) for rank, (n, j, _) in enumerate(fits[:negatives], 1)]
+    return sorted(out)
