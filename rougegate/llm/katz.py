@@ -16,16 +16,16 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from rougegate.llm.text import utf8
 from rougegate.session import ensure_checkpoint_dir
 
 #: Bytes of text in a block; a longer document is a block of its own.
@@ -33,7 +33,9 @@ BLOCK_BYTES = 12_000_000
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
 #: Stands for the context of a text's first word.
-START = np.uint64(0x9E3779B97F4A7C15)
+START = np.uint64(0)
+#: The hash of the empty word, which ends each text.
+END = np.uint64(xxhash.xxh64_intdigest(b""))
 
 BLOCKS = ("block bigint, ids array<bigint>, training array<boolean>, lengths array<bigint>, "
           "tokens binary, words binary")
@@ -58,38 +60,72 @@ def _pack_sorted(keys: np.ndarray) -> bytes:
     return _pack(np.diff(keys, prepend=np.uint64(0)))
 
 
-def _block(number: int, docs: list[tuple], tokens: list[np.ndarray], words: list[bytes]) -> pa.RecordBatch:
+def _runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with about half a block of text each, or one long text."""
+    sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy().astype(np.int64)
+    part = np.cumsum(sizes + 64) // (BLOCK_BYTES // 2)
+    edges = np.flatnonzero(np.diff(part, prepend=-1, append=part.max(initial=0) + 1))
+    for i, j in zip(edges, edges[1:]):
+        yield batch.slice(i, j - i)
+
+
+def _words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """Tokens as places in a list of distinct words, that list, and the tokens of each text.
+
+    Only A-Z are made lower case, and only ASCII white space parts words.  An
+    empty word ends each text.
+    """
+    none, space = (pa.scalar(c, pa.large_string()) for c in ("", " "))
+    ended = pc.binary_join_element_wise(texts.cast(pa.large_string()).fill_null(none), none, space)
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(ended))
+    flat = lists.flatten().dictionary_encode()
+    tokens, ends = flat.indices.to_numpy(), lists.offsets.to_numpy()[1:] - lists.offsets[0].as_py()
+    keep = tokens != pc.index(flat.dictionary, none).as_py()
+    keep[ends - 1] = True  # each text has an empty word after its last space
+    kept = np.cumsum(keep)[ends - 1]
+    return tokens[keep], flat.dictionary, np.diff(kept, prepend=0)
+
+
+def _block(number: int, runs: list[tuple]) -> pa.RecordBatch:
     """One row: the tokens of some documents as places in a sorted list of hashes."""
-    hashes = np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64)
-    distinct, place = np.unique(hashes, return_inverse=True)
-    ids, training, lengths = zip(*docs)
-    data = zstandard.ZstdCompressor().compress(place.astype(np.uint32)[np.concatenate(tokens)].tobytes())
+    hashes = [np.array([xxhash.xxh64_intdigest(w) for w in words.to_numpy(zero_copy_only=False)], np.uint64)
+              for _, (_, words, _) in runs]
+    distinct, place = np.unique(np.concatenate(hashes), return_inverse=True)
+    first = np.cumsum([0, *map(len, hashes)])
+    tokens = np.concatenate([place[at + t] for at, (_, (t, _, _)) in zip(first, runs)]).astype(np.uint32)
+    docs = pa.Table.from_batches([run.select(["doc_id", "training"]) for run, _ in runs])
+    lengths = np.concatenate([n for _, (_, _, n) in runs])
     return pa.RecordBatch.from_arrays(
-        [pa.array([number]), pa.array([ids], pa.list_(pa.int64())), pa.array([training]),
-         pa.array([lengths], pa.list_(pa.int64())), pa.array([data]), pa.array([_pack_sorted(distinct)])],
+        [pa.array([number]), *(pa.array([values], pa.list_(kind)) for values, kind in (
+            (docs["doc_id"].to_pylist(), pa.int64()), (docs["training"].to_pylist(), pa.bool_()),
+            (lengths, pa.int64()))),
+         pa.array([zstandard.ZstdCompressor().compress(tokens.tobytes())]), pa.array([_pack_sorted(distinct)])],
         ["block", "ids", "training", "lengths", "tokens", "words"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of documents: lower-case words, and after each text an end (a word without letters)."""
+    """Blocks of documents, numbered so that the upper half of a number is the partition."""
     from pyspark import TaskContext
     number = count(TaskContext.get().partitionId() << 32)
-    docs, tokens, size = [], [], 0
-    places = defaultdict(count().__next__)
-    for batch in batches:
-        for doc, trains, text in zip(batch["doc_id"].to_pylist(), batch["training"].to_pylist(),
-                                     utf8(batch["text"])):
-            words = text.lower().split()  # of bytes: A-Z only, and ASCII white space
-            words.append(b"")
-            tokens.append(np.fromiter(map(places.__getitem__, words), np.uint32, len(words)))
-            docs.append((doc, trains, len(words)))
-            size += len(text) + 64
-            if size >= BLOCK_BYTES:
-                yield _block(next(number), docs, tokens, list(places))
-                docs, tokens, size = [], [], 0
-                places = defaultdict(count().__next__)
-    if docs:
-        yield _block(next(number), docs, tokens, list(places))
+    runs, size = [], 0
+    for run in chain.from_iterable(map(_runs, batches)):
+        runs.append((run, _words(run["text"])))
+        size += run["text"].nbytes
+        if size >= BLOCK_BYTES:
+            yield _block(next(number), runs)
+            runs, size = [], 0
+    if runs:
+        yield _block(next(number), runs)
+
+
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct values, a place that has each, and which of them is at every place."""
+    order = np.argsort(values)
+    ranked = values[order]
+    new = np.concatenate([[True], ranked[1:] != ranked[:-1]])[:len(values)]
+    place = np.empty(len(values), np.int64)
+    place[order] = np.cumsum(new) - 1
+    return ranked[new], order[new], place
 
 
 def _mix(context: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -135,67 +171,61 @@ def _follow(block: dict, answers: list[np.ndarray], stats: list[list[int]], orde
     Returns the next keys with the numbers to sum for each; or, at the end, the
     count and the probability of every token.
     """
-    words, tokens, lengths = block["words"], block["tokens"], block["lengths"]
-    starts = np.cumsum(lengths) - lengths
-    trains = np.repeat(block["training"], lengths).astype(float)
-    answers = iter(answers)
+    keys, place = block["words"], block["tokens"]
+    starts = np.cumsum(block["lengths"]) - block["lengths"]
+    trains = np.repeat(block["training"], block["lengths"]).astype(float)
+    words, answers = keys[place], iter(answers)
     asked = next(answers, None)
     if asked is None:
-        return words, [np.bincount(tokens, trains, len(words))]
-    known = np.abs(asked[0])[tokens]
-    total, _, *seen = stats[0]
-    left = good_turing(seen)
+        return keys, [np.bincount(place, trains, len(keys))]
+    total, _, texts, *seen = stats[0]
+    counts, left = np.abs(asked[0]), good_turing(seen)
     lost = sum(n * (r - left[r]) for r, n in enumerate(seen[:DISCOUNTED], 1))
+    known = counts[place]
     share, others = _share(_kept(known, left), np.array(total), np.array(lost))
-    chance, grams = np.where(known > 0, share, others), words[tokens]
+    chance = np.where(known > 0, share, others)
     for level in range(1, order):
-        context = np.concatenate([[START], grams[:-1]])
-        context[starts] = START
-        grams = _mix(context, words[tokens])
-        keys, first, place = np.unique(grams, return_index=True, return_inverse=True)
+        # a context is an n-gram of the order below, or the start of a text
+        contexts, total = np.concatenate([[START], keys]), np.concatenate([[texts], counts])
+        within = np.concatenate([[0], place[:-1] + 1])
+        within[starts] = 0
+        keys, first, place = _distinct(_mix(contexts[within], words))
         if (asked := next(answers, None)) is None:
             return keys, [np.bincount(place, trains, len(keys))]
-        counts, left = np.abs(asked[0]), good_turing(stats[level][2:])
-        contexts, within = np.unique(context, return_inverse=True)
+        counts, left = np.abs(asked[0]), good_turing(stats[level][3:])
+        unseen = counts[place] == 0
         if (asked_again := next(answers, None)) is None:
             mine = asked[0] < 0  # each n-gram is added by one block
             at, own = within[first[mine]], counts[mine]
-            return contexts, [np.bincount(within, trains, len(contexts)),
-                              np.bincount(at, own - _kept(own, left), len(contexts)),
-                              np.bincount(at, chance[first[mine]], len(contexts))]
-        total, lost, covered = (sums[within] for sums in asked_again)
-        share, others = _share(_kept(counts[place], left), total, lost)
+            return contexts, [np.bincount(at, own - _kept(own, left), len(contexts)),
+                              np.bincount(at, chance[first[mine]], len(contexts)),
+                              np.bincount(within, unseen, len(contexts))]
+        lost, covered = asked_again[:2, within]
+        share, others = _share(_kept(counts[place], left), total[within], lost)
         lower = others * chance / np.maximum(1 - covered, 1e-300)
-        chance = np.where(counts[place] > 0, share, np.where(total > 0, lower, chance))
+        chance = np.where(unseen, np.where(total[within] > 0, lower, chance), share)
     return known, chance
 
 
-def _read(rows: pa.Table, replies: pa.Table) -> tuple[dict, list[np.ndarray]]:
-    row = rows.to_pylist()[0]
-    data = zstandard.ZstdDecompressor().decompress(row["tokens"])
-    block = {"tokens": np.frombuffer(data, np.uint32), "words": np.cumsum(_unpack(row["words"], np.uint64)),
-             "lengths": np.array(row["lengths"]), "training": np.array(row["training"]), "ids": row["ids"]}
+def _read(row: Row, replies: list[Row]) -> tuple[dict, list[np.ndarray]]:
+    data = zstandard.ZstdDecompressor().decompress(row.tokens)
+    block = {"tokens": np.frombuffer(data, np.uint32).astype(np.int64), "lengths": np.array(row.lengths),
+             "words": np.cumsum(_unpack(row.words, np.uint64)), "training": np.array(row.training)}
     parts = defaultdict(list)
-    for reply in replies.select(["step", "bucket", "sums"]).sort_by(
-            [("step", "ascending"), ("bucket", "ascending")]).to_pylist():
-        step = reply["step"]
-        parts[step].append(_unpack(reply["sums"], float if step and step % 2 == 0 else np.int64)
-                           .reshape(3 if step and step % 2 == 0 else 1, -1))
-    return block, [np.concatenate(parts[step], 1) for step in sorted(parts)]
+    for reply in sorted(replies, key=lambda r: (r.step, r.bucket)):
+        sums = _unpack(reply.sums, float)
+        parts[reply.step].append(sums.reshape(3 if reply.step and reply.step % 2 == 0 else 1, -1))
+    answers = [np.concatenate(parts[step], 1) for step in sorted(parts)]
+    return block, [a if len(a) > 1 else a.astype(np.int64) for a in answers]
 
 
-def _ask(rows: pa.Table, replies: pa.Table, stats: list[list[int]], order: int, buckets: int) -> pa.Table:
+def _ask(row: Row, replies: list[Row], stats: list[list[int]], order: int, buckets: int) -> Iterator[tuple]:
     """What a block wants to know next, cut into buckets by key."""
-    if not rows.num_rows:
-        return pa.table([pa.array([], t) for t in (pa.int32(), pa.int64(), pa.binary(), pa.binary())],
-                        ["bucket", "block", "keys", "numbers"])
-    keys, numbers = _follow(*_read(rows, replies), stats, order)
+    keys, numbers = _follow(*_read(row, replies), stats, order)
     edges = np.searchsorted(keys, np.array([(b << 64) // buckets for b in range(buckets)], np.uint64))
-    out = [(b, _pack_sorted(keys[i:j]), _pack(np.stack([n[i:j] for n in numbers])))
-           for b, (i, j) in enumerate(zip(edges, [*edges[1:], len(keys)])) if i < j]
-    return pa.table([pa.array([b for b, *_ in out], pa.int32()), pa.repeat(rows["block"][0], len(out)),
-                     pa.array([k for _, k, _ in out], pa.binary()), pa.array([n for *_, n in out], pa.binary())],
-                    ["bucket", "block", "keys", "numbers"])
+    for bucket, (i, j) in enumerate(zip(edges, [*edges[1:], len(keys)])):
+        if i < j:
+            yield bucket, row.block, _pack_sorted(keys[i:j]), _pack(np.stack([n[i:j] for n in numbers]))
 
 
 def _add_up(table: pa.Table, step: int) -> pa.Table:
@@ -203,45 +233,41 @@ def _add_up(table: pa.Table, step: int) -> pa.Table:
 
     Counts are negative for the first block that has the n-gram in a training
     text.  A row without a block holds the sum of all counts, how many keys have
-    one, and how many have 1, 2, ...
+    one, the count of text ends, and how many keys have 1, 2, ...
     """
     table = table.sort_by("block")
     parts = [np.cumsum(_unpack(k, np.uint64)) for k in table["keys"].to_pylist()]
     numbers = np.concatenate([_unpack(n, float).reshape(-1, len(k)) for n, k in
                               zip(table["numbers"].to_pylist(), parts)], 1)
-    keys, place = np.unique(np.concatenate(parts), return_inverse=True)
-    sums, stats = np.stack([np.bincount(place, n, len(keys)) for n in numbers]), None
-    each = sums[:, place]
-    if len(sums) == 1:
-        sums, each = sums.astype(np.int64), each.astype(np.int64)
-        has = np.flatnonzero(numbers[0])
-        each[0, has[np.unique(place[has], return_index=True)[1]]] *= -1
-        stats = [int(sums.sum()), int((sums > 0).sum()),
-                 *np.bincount(np.minimum(sums[0], DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:-1].tolist()]
-    ends = np.cumsum([len(k) for k in parts])[:-1]
-    replies = [_pack(part) for part in np.split(each, ends, 1)]
-    return pa.table([pa.array([*table["block"].to_pylist(), None], pa.int64()),
-                     pa.array([step] * (len(parts) + 1), pa.int32()),
-                     pa.array([table["bucket"][0].as_py()] * (len(parts) + 1), pa.int32()),
-                     pa.array([*replies, None], pa.binary()),
-                     pa.array([None] * len(parts) + [stats], pa.list_(pa.int64()))],
+    keys, _, place = _distinct(np.concatenate(parts))
+    each, stats = np.stack([np.bincount(place, n, len(keys))[place] for n in numbers]), None
+    if len(numbers) == 1:
+        sums = np.bincount(place, numbers[0], len(keys)).astype(np.int64)
+        has = np.flatnonzero(numbers[0])[::-1]
+        owner = np.zeros(len(keys), np.int64)
+        owner[place[has]] = has  # the first one stays
+        each[0, owner[sums > 0]] *= -1
+        stats = [int(sums.sum()), int((sums > 0).sum()), int(sums[keys == END].sum()),
+                 *np.bincount(np.minimum(sums, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:-1].tolist()]
+    else:  # only a context with unseen words after it needs to know what the others cover
+        each[1] *= numbers[2] > 0
+    replies = [_pack(part) for part in np.split(each, np.cumsum([len(k) for k in parts])[:-1], 1)]
+    n = len(parts)
+    return pa.table([pa.array([*table["block"].to_pylist(), None], pa.int64()), pa.array([step] * (n + 1), pa.int32()),
+                     pa.array([table["bucket"][0].as_py()] * (n + 1), pa.int32()),
+                     pa.array([*replies, None], pa.binary()), pa.array([None] * n + [stats], pa.list_(pa.int64()))],
                     ["block", "step", "bucket", "sums", "stats"])
 
 
-def _score(rows: pa.Table, replies: pa.Table, stats: list[list[int]], order: int) -> pa.Table:
-    if not rows.num_rows:
-        return pa.table([pa.array([], t) for t in (pa.int64(), pa.bool_(), *[pa.int64()] * 3, *[pa.float64()] * 2)],
-                        [c.split()[0] for c in SCORES.split(", ")])
-    block, answers = _read(rows, replies)
+def _score(row: Row, replies: list[Row], stats: list[list[int]], order: int) -> Iterator[tuple]:
+    block, answers = _read(row, replies)
     known, chance = _follow(block, answers, stats, order)
     starts = np.cumsum(block["lengths"]) - block["lengths"]
     total, distinct = stats[0][:2]
-    base = np.log10((known + 1) / (total + distinct + 1))
-    return pa.table({
-        "doc_id": pa.array(block["ids"], pa.int64()), "training": block["training"],
-        "n_tokens": block["lengths"], "n_known": np.add.reduceat((known > 0).astype(np.int64), starts),
-        "train_tokens": np.full(len(starts), total), "base_score": np.add.reduceat(base, starts),
-        "score": np.add.reduceat(np.log10(chance), starts)})
+    sums = [np.add.reduceat(n, starts).tolist() for n in (
+        (known > 0).astype(np.int64), np.log10((known + 1) / (total + distinct + 1)), np.log10(chance))]
+    for doc, training, length, n_known, base, score in zip(row.ids, row.training, row.lengths, *sums):
+        yield doc, training, length, n_known, total, base, score
 
 
 def score_texts(documents: DataFrame, is_training: Column, order: int = 2) -> DataFrame:
@@ -257,23 +283,36 @@ def score_texts(documents: DataFrame, is_training: Column, order: int = 2) -> Da
     if it repeats another or has no id.  Without training texts, each token has
     probability one.
     """
-    ensure_checkpoint_dir(documents.sparkSession)
-    parts = int(1 + (documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES)
+    spark = documents.sparkSession
+    ensure_checkpoint_dir(spark)
     flagged = documents.select("doc_id", F.coalesce(is_training, F.lit(False)).alias("training"), "text")
     blocks = flagged.mapInArrow(_cut, BLOCKS).checkpoint()
-    answers = documents.sparkSession.createDataFrame([], ANSWERS)
-    stats: list[list[int]] = []
-
-    def told(run: Callable[..., pa.Table], schema: str) -> DataFrame:
-        replies = answers.filter("block is not null").drop("stats")
-        return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(run, schema)
+    buckets = blocks.count()
+    if not buckets:
+        return spark.createDataFrame([], SCORES)
+    answers, stats, places = spark.createDataFrame([], ANSWERS), [], blocks.rdd.getNumPartitions()
+
+    def told(run: Callable[[Row, list[Row]], Iterator[tuple]], schema: str) -> DataFrame:
+        """Runs over all blocks.  Replies go to the partition of their block, which stays in place."""
+        sent = (answers.filter("block is not null").drop("stats").rdd.map(lambda r: (r.block, r))
+                .partitionBy(places, lambda block: block >> 32))
+
+        def each(both: tuple[list[Row], list[tuple[int, Row]]]) -> Iterator[tuple]:
+            replies = defaultdict(list)
+            for block, reply in both[1]:
+                replies[block].append(reply)
+            for row in both[0]:
+                yield from run(row, replies.pop(row.block, []))
+
+        rows = blocks.rdd.glom().zip(sent.glom()).flatMap(each)
+        return spark.createDataFrame(rows, schema, verifySchema=False)
 
     for step in range(2 * order - 1):
-        asked = told(lambda rows, replies: _ask(rows, replies, stats, order, parts), ASKED)
+        asked = told(lambda row, replies: _ask(row, replies, stats, order, buckets), ASKED)
         sums = asked.groupBy("bucket").applyInArrow(lambda table: _add_up(table, step), ANSWERS).checkpoint()
         answers = answers.unionByName(sums)
         if step == 0 or step % 2:  # a few numbers: how many n-grams occur once, twice, ...
             rows = F.posexplode("stats").alias("i", "n")
             found = {r.i: r.n for r in sums.select(rows).groupBy("i").agg(F.sum("n").alias("n")).collect()}
-            stats.append([found.get(i, 0) for i in range(DISCOUNTED + 3)])
-    return told(lambda rows, replies: _score(rows, replies, stats, order), SCORES)
+            stats.append([found.get(i, 0) for i in range(DISCOUNTED + 4)])
+    return told(lambda row, replies: _score(row, replies, stats, order), SCORES)
