@@ -4,7 +4,7 @@ An n-gram that occurs in the training texts gets its share of its context,
 lowered by a Good-Turing discount.  What the discounts leave goes to all other
 words, in proportion to their probability after the context without its first
 word.  The factor for this is computed exactly, so that every context's
-probabilities add up to one.
+probabilities add up to one; only its sums are rounded, to 24 bits.
 
 Texts are cut into blocks of documents.  A block asks for the counts of its
 distinct n-grams, which are summed in buckets by hash, and then for the sums of
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from rougegate.session import ensure_checkpoint_dir
 
 #: Bytes of text in a block; a longer document is a block of its own.
-BLOCK_BYTES = 12_000_000
+BLOCK_BYTES = 20_000_000
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
 #: Stands for the context of a text's first word.
@@ -47,12 +47,13 @@ SCORES = ("doc_id bigint, training boolean, n_tokens bigint, n_known bigint, tra
 
 def _pack(numbers: np.ndarray) -> bytes:
     """Compressed numbers, their bytes sorted by place."""
-    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8).T
+    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T
     return zstandard.ZstdCompressor().compress(planes.tobytes())
 
 
 def _unpack(data: bytes, kind: type) -> np.ndarray:
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(8, -1)
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
+    planes = planes.reshape(np.dtype(kind).itemsize, -1)
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
@@ -114,6 +115,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if size >= BLOCK_BYTES:
             yield _block(next(number), runs)
             runs, size = [], 0
+            pa.default_memory_pool().release_unused()
     if runs:
         yield _block(next(number), runs)
 
@@ -123,16 +125,20 @@ def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     order = np.argsort(values)
     ranked = values[order]
     new = np.concatenate([[True], ranked[1:] != ranked[:-1]])[:len(values)]
-    place = np.empty(len(values), np.int64)
-    place[order] = np.cumsum(new) - 1
+    place = np.empty(len(values), np.int32)
+    place[order] = np.cumsum(new, dtype=np.int32) - 1
     return ranked[new], order[new], place
 
 
 def _mix(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     """A hash of a context and the word after it."""
-    x = (context ^ (context >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9) + word
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(29))
+    x = context ^ (context >> np.uint64(31))
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x += word
+    x ^= x >> np.uint64(32)
+    x *= np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(29)
+    return x
 
 
 def good_turing(seen: list[int]) -> np.ndarray:
@@ -173,11 +179,11 @@ def _follow(block: dict, answers: list[np.ndarray], stats: list[list[int]], orde
     """
     keys, place = block["words"], block["tokens"]
     starts = np.cumsum(block["lengths"]) - block["lengths"]
-    trains = np.repeat(block["training"], block["lengths"]).astype(float)
+    trains = np.repeat(block["training"], block["lengths"])
     words, answers = keys[place], iter(answers)
     asked = next(answers, None)
     if asked is None:
-        return keys, [np.bincount(place, trains, len(keys))]
+        return keys, [np.bincount(place[trains], minlength=len(keys))]
     total, _, texts, *seen = stats[0]
     counts, left = np.abs(asked[0]), good_turing(seen)
     lost = sum(n * (r - left[r]) for r, n in enumerate(seen[:DISCOUNTED], 1))
@@ -191,15 +197,16 @@ def _follow(block: dict, answers: list[np.ndarray], stats: list[list[int]], orde
         within[starts] = 0
         keys, first, place = _distinct(_mix(contexts[within], words))
         if (asked := next(answers, None)) is None:
-            return keys, [np.bincount(place, trains, len(keys))]
+            return keys, [np.bincount(place[trains], minlength=len(keys))]
         counts, left = np.abs(asked[0]), good_turing(stats[level][3:])
         unseen = counts[place] == 0
         if (asked_again := next(answers, None)) is None:
             mine = asked[0] < 0  # each n-gram is added by one block
             at, own = within[first[mine]], counts[mine]
-            return contexts, [np.bincount(at, own - _kept(own, left), len(contexts)),
-                              np.bincount(at, chance[first[mine]], len(contexts)),
-                              np.bincount(within, unseen, len(contexts))]
+            sums = [np.bincount(at, own - _kept(own, left), len(contexts)),
+                    np.bincount(at, chance[first[mine]], len(contexts)),
+                    np.bincount(within[unseen], minlength=len(contexts))]
+            return contexts, [n.astype(np.float32) for n in sums]
         lost, covered = asked_again[:2, within]
         share, others = _share(_kept(counts[place], left), total[within], lost)
         lower = others * chance / np.maximum(1 - covered, 1e-300)
@@ -207,16 +214,21 @@ def _follow(block: dict, answers: list[np.ndarray], stats: list[list[int]], orde
     return known, chance
 
 
+def _numbers(data: bytes, step: int) -> np.ndarray:
+    """Counts of n-grams; or, in every second step, three sums of contexts."""
+    if step and step % 2 == 0:
+        return _unpack(data, np.float32).reshape(3, -1)
+    return _unpack(data, np.int64).reshape(1, -1)
+
+
 def _read(row: Row, replies: list[Row]) -> tuple[dict, list[np.ndarray]]:
     data = zstandard.ZstdDecompressor().decompress(row.tokens)
-    block = {"tokens": np.frombuffer(data, np.uint32).astype(np.int64), "lengths": np.array(row.lengths),
+    block = {"tokens": np.frombuffer(data, np.int32), "lengths": np.array(row.lengths),
              "words": np.cumsum(_unpack(row.words, np.uint64)), "training": np.array(row.training)}
     parts = defaultdict(list)
     for reply in sorted(replies, key=lambda r: (r.step, r.bucket)):
-        sums = _unpack(reply.sums, float)
-        parts[reply.step].append(sums.reshape(3 if reply.step and reply.step % 2 == 0 else 1, -1))
-    answers = [np.concatenate(parts[step], 1) for step in sorted(parts)]
-    return block, [a if len(a) > 1 else a.astype(np.int64) for a in answers]
+        parts[reply.step].append(_numbers(reply.sums, reply.step))
+    return block, [np.concatenate(parts[step], 1) for step in sorted(parts)]
 
 
 def _ask(row: Row, replies: list[Row], stats: list[list[int]], order: int, buckets: int) -> Iterator[tuple]:
@@ -237,10 +249,9 @@ def _add_up(table: pa.Table, step: int) -> pa.Table:
     """
     table = table.sort_by("block")
     parts = [np.cumsum(_unpack(k, np.uint64)) for k in table["keys"].to_pylist()]
-    numbers = np.concatenate([_unpack(n, float).reshape(-1, len(k)) for n, k in
-                              zip(table["numbers"].to_pylist(), parts)], 1)
+    numbers = np.concatenate([_numbers(n, step) for n in table["numbers"].to_pylist()], 1)
     keys, _, place = _distinct(np.concatenate(parts))
-    each, stats = np.stack([np.bincount(place, n, len(keys))[place] for n in numbers]), None
+    each, stats = np.stack([np.bincount(place, n, len(keys))[place].astype(n.dtype) for n in numbers]), None
     if len(numbers) == 1:
         sums = np.bincount(place, numbers[0], len(keys)).astype(np.int64)
         has = np.flatnonzero(numbers[0])[::-1]
