@@ -96,15 +96,15 @@ class JsonRecord:
 
 
 #: The parser ignores what follows the first JSON value of a text.  So a value
-#: is parsed as the first element of an array that ends in a marker: only a
-#: single JSON value is followed directly by the marker, and by nothing else.
-PARSE_SQL = """try_parse_json(concat('[', value, ',"end-of-record"]'))"""
+#: is parsed as the first element of an array that ends in a hash of the value:
+#: only a single JSON value is followed directly by it, and by nothing else.
+PARSE_SQL = """try_parse_json(concat('[', value, ',"h', xxhash64(value), '"]'))"""
 
 DECODE_ERROR_SQL = """CASE
   WHEN value IS NULL THEN 'null value'
   WHEN value = '' THEN 'empty value'
   WHEN _a IS NULL THEN 'malformed JSON or repeated key'
-  WHEN coalesce(try_variant_get(_a, '$[1]', 'string') <> 'end-of-record', true)
+  WHEN coalesce(try_variant_get(_a, '$[1]', 'string') <> concat('h', xxhash64(value)), true)
     OR variant_get(_a, '$[2]', 'variant') IS NOT NULL THEN 'text after the JSON object'
   WHEN NOT startswith(schema_of_variant(_v), 'OBJECT') THEN 'not a JSON object'
 END"""

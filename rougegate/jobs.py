@@ -21,6 +21,7 @@ from rougegate.operators import reports as RP
 from rougegate.operators import routing as RT
 from rougegate.operators import scoring as S
 from rougegate.operators import tables as TB
+from rougegate.plans import change_feed as CF
 from rougegate.plans import feed as FD
 from rougegate.plans import quality_loop as QL
 from rougegate.plans import upkeep as UP
@@ -141,7 +142,9 @@ def quarantine_records(spark: SparkSession, base: str) -> DataFrame:
 
 def replay_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Quarantined records, repaired where their meaning is clear and published again."""
-    return PL.replay_quarantine(quarantine_records(spark, base), new_work_dir(spark, "replay"))
+    quarantined = M.quarantine_records(read_topics(spark, base), keep=("msg_partition",))
+    replayed = PL.replay_quarantine(_write_and_read(spark, quarantined, "quarantine"), new_work_dir(spark, "replay"))
+    return replayed.drop("msg_partition")
 
 
 def merge_pending(spark: SparkSession, base: str) -> DataFrame:
@@ -274,6 +277,12 @@ def conform_to_table(spark: SparkSession, base: str) -> DataFrame:
                                new_work_dir(spark, "conform"))
 
 
+def answers_change_feed(spark: SparkSession, base: str) -> DataFrame:
+    """What each day's accepted answers changed in the answers table."""
+    return CF.deliver_daily(TB.accepted_updates(_topic(spark, base, "accepted")),
+                            read_table(spark, base, "stored_answers"), new_work_dir(spark, "change-feed"))
+
+
 def _write_and_read(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write a merged table to a fresh folder (never over the table it reads)."""
     path = new_work_dir(spark, name)
@@ -478,7 +487,7 @@ def persist_retries_stream(spark: SparkSession, base: str) -> DataFrame:
 def quality_loop_stream(spark: SparkSession, base: str) -> DataFrame:
     """Worker and scorer linked through topics until every chain ends."""
     return PL.run_linked_loop(spark, TP.table_topic(spark, base, "pending_topic"),
-                              _outcomes(spark, base), new_work_dir(spark, "linked-loop"))
+                              _outcomes(spark, base), new_work_dir(spark, "linked-loop")).drop("source_partition")
 
 
 def generation_service(spark: SparkSession, base: str) -> DataFrame:

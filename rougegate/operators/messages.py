@@ -60,9 +60,9 @@ def _int_fits(name: str) -> str:
 
 
 REQUEST_FIELDS = ["question_id", "question_text", "answer_ref", "attempt", "retry_count",
-                  "trace_id", "ts", "origin_offset"]
+                  "trace_id", "ts", "origin_partition", "origin_offset"]
 RESPONSE_FIELDS = ["question_id", "question_text", "answer_ref", "answer_llm", "retry_count",
-                   "trace_id", "ts", "origin_offset"]
+                   "trace_id", "ts", "origin_partition", "origin_offset"]
 ACCEPTED_FIELDS = ["question_id", "question_text", "answer_ref", "answer_llm", "quality_score",
                    "retry_count", "trace_id"]
 RETRY_FIELDS = ["question_id", "retry_count", "quality_score", "trace_id"]
@@ -91,6 +91,7 @@ def parse_requests(topic: DataFrame) -> DataFrame:
         "retry_count": R.integer("retry_count"),
         "trace_id": _trace_id(),
         "ts": R.double("ts"),
+        "origin_partition": R.integer("origin_partition"),
         "origin_offset": R.bigint("origin_offset"),
     }
     rules = [
@@ -113,6 +114,7 @@ def parse_responses(topic: DataFrame) -> DataFrame:
         "retry_count": f"coalesce({R.integer('retry_count')}, 0)",
         "trace_id": _trace_id(),
         "ts": f"CASE WHEN {_time_fits('ts')} THEN timestamp_millis({R.bigint('ts')}) END",
+        "origin_partition": R.integer("origin_partition"),
         "origin_offset": R.bigint("origin_offset"),
     }
     rules = [
@@ -178,11 +180,11 @@ def good(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("_stage").isNull()).drop("_stage", "_reason")
 
 
-def bad(parsed: DataFrame, topic_name: str, with_time: bool = False) -> DataFrame:
+def bad(parsed: DataFrame, topic_name: str, keep: tuple[str, ...] = ()) -> DataFrame:
     return parsed.filter(F.col("_stage").isNotNull()).select(
         F.lit(topic_name).alias("topic"), "msg_offset",
         F.col("_stage").alias("stage"), F.col("_reason").alias("reason"), "value",
-        *(["msg_time"] if with_time else []))
+        *keep)
 
 
 # -- views returning one result each ------------------------------------------
@@ -209,13 +211,13 @@ def filter_valid_retry_scores(retry_topic: DataFrame) -> DataFrame:
         "msg_offset", "question_id", "retry_count", "quality_score")
 
 
-def quarantine_records(topics: dict[str, DataFrame], with_time: bool = False) -> DataFrame:
+def quarantine_records(topics: dict[str, DataFrame], keep: tuple[str, ...] = ()) -> DataFrame:
     """Every record its consumer rejects, with topic, stage, reason and raw value.
 
     ``topics`` maps short topic names ('pending', 'response', 'accepted',
-    'retry') to topic tables.
+    'retry') to topic tables.  ``keep`` names more columns of them to carry along.
     """
-    parts = [bad(CONSUMERS[name](df), name, with_time) for name, df in topics.items()]
+    parts = [bad(CONSUMERS[name](df), name, keep) for name, df in topics.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

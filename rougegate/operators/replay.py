@@ -51,7 +51,7 @@ def _repair_all(values: pa.Array) -> pa.Array:
 def replay(quarantined: DataFrame) -> DataFrame:
     """Repairs quarantined records and gives them to their consumers again.
 
-    ``quarantined`` has ``topic``, ``msg_offset`` and ``value``.  Returns one
+    ``quarantined`` has ``topic``, ``msg_partition``, ``msg_offset`` and ``value``.  Returns one
     row for each: whether it ``recovered`` and, if so, the ``question_id`` that
     the consumer reads and the repaired ``value``.
     """
@@ -59,10 +59,10 @@ def replay(quarantined: DataFrame) -> DataFrame:
     out = None
     for topic, consumer in CONSUMERS.items():
         repaired = quarantined.filter(F.col("topic") == topic).select(
-            "topic", "msg_offset", repair("value").alias("value"))
+            "topic", "msg_partition", "msg_offset", repair("value").alias("value"))
         good = F.col("_stage").isNull()
         judged = consumer(repaired).select(
-            "topic", "msg_offset", good.alias("recovered"),
+            "topic", "msg_partition", "msg_offset", good.alias("recovered"),
             F.when(good, F.col("question_id")).alias("question_id"),
             F.when(good, F.col("value")).alias("value"))
         out = judged if out is None else out.unionByName(judged)

@@ -118,7 +118,7 @@ def quarantine_summary(topics: dict[str, DataFrame]) -> DataFrame:
 
 def quarantine_by_hour(topics: dict[str, DataFrame]) -> DataFrame:
     """Quarantined records per topic, stage and broker hour, to spot producer incidents."""
-    q = M.quarantine_records(topics, with_time=True)
+    q = M.quarantine_records(topics, keep=("msg_time",))
     return q.groupBy("topic", "stage", F.date_trunc("hour", "msg_time").alias("hour")) \
         .agg(F.count(F.lit(1)).alias("records"))
 

@@ -9,12 +9,15 @@ the aggregate combines map-side, so a hot key costs one row per map task.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rougegate.operators.messages import parse_accepted, good
+from rougegate.sources.live_table import read_if_there
 
 
 def insert_time(now: datetime | None = None) -> Column:
@@ -115,13 +118,88 @@ def new_retry_scores(valid_retries: DataFrame, now: datetime | None = None) -> D
                                 insert_time(now).alias("created_t"))
 
 
+#: What a keyed row needs so that updates can arrive in any batches.
+#: ``last``: the place of the update that it holds; ``first_stored``: it is as old as the table.
+LAST = "struct<msg_time:timestamp,msg_partition:int,msg_offset:bigint>"
+
+
+def keyed_rows(stored: DataFrame) -> DataFrame:
+    """Stored rows as the first rows of a table for :func:`merge_newer`."""
+    return stored.select("*", F.lit(None).cast(LAST).alias("last"), F.lit(True).alias("first_stored"))
+
+
+def merge_newer(table: DataFrame, updates: DataFrame, key: str, newest: list[str],
+                once: tuple[str, ...] = ()) -> DataFrame:
+    """Merge one more batch of updates into rows that know which update they hold.
+
+    Batches may come in any order: for each key the update with the greatest
+    ``last`` wins over all batches.  ``updates`` also has the insert time
+    ``at``.  The ``newest`` columns always follow the winner, those in ``once``
+    only in rows that the table didn't start with.  ``created_at`` is the first
+    insert time.
+    """
+    won = updates.groupBy(key).agg(F.max(F.struct("last", *newest, *once)).alias("_new"),
+                                   F.min("at").cast("timestamp_ntz").alias("_at"))
+    new, old = F.col("_new.last"), F.coalesce("first_stored", F.lit(False))
+    newer = new.isNotNull() & (F.col("last").isNull() | (new > F.col("last")))
+    values = {c: F.when(newer, F.col(f"_new.{c}")).otherwise(F.col(c)) for c in newest}
+    values |= {c: F.when(newer & ~old, F.col(f"_new.{c}")).otherwise(F.col(c)) for c in once}
+    values |= {key: F.col(key), "last": F.when(newer, new).otherwise(F.col("last")), "first_stored": old,
+               "created_at": F.when(old, F.col("created_at")).otherwise(F.least("created_at", "_at"))}
+    return table.join(won, key, "full_outer").select(*[values[c].alias(c) for c in table.columns])
+
+
+def merge_newer_answers(table: DataFrame, updates: DataFrame) -> DataFrame:
+    """:func:`upsert_answers` for one batch of many; see :func:`merge_newer`."""
+    named = updates.select("question_id", "last", "at", F.col("answer_llm").alias("llm_answer"),
+                           F.col("quality_score").alias("score"),
+                           F.coalesce("question_text", F.lit("")).alias("question_text"))
+    return merge_newer(table, named, "question_id", ["llm_answer", "score"], ("question_text",))
+
+
+def merge_newer_metrics(table: DataFrame, updates: DataFrame) -> DataFrame:
+    """:func:`upsert_call_metrics` for one batch of many."""
+    return merge_newer(table, updates, "question_id", ["llm_latency_ms", "llm_retries"])
+
+
+def answer_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Questions whose stored answer or score is new or differs; null equals only null."""
+    old = before.select("question_id", F.col("llm_answer").alias("old_answer"),
+                        F.col("score").alias("old_score"), F.lit("update").alias("change"))
+    both = after.select("question_id", F.col("llm_answer").alias("new_answer"),
+                        F.col("score").alias("new_score")).join(old, "question_id", "left")
+    same = F.col("old_answer").eqNullSafe(F.col("new_answer")) & F.col("old_score").eqNullSafe(F.col("new_score"))
+    return both.filter(F.col("change").isNull() | ~same).select(
+        "question_id", F.coalesce("change", F.lit("insert")).alias("change"),
+        "old_answer", "new_answer", "old_score", "new_score")
+
+
+CHANGES = ("question_id string, change string, old_answer string, new_answer string, "
+           "old_score double, new_score double")
+
+
 def append_batch(new: DataFrame, folder: str, batch_id: str) -> DataFrame:
-    """Append rows to a history kept as one folder a batch; returns all its rows.
+    """Append a batch of rows to a history, once; returns all rows of the history.
 
-    A batch id that is there already is a replay and adds nothing.
+    Rows are written first, and then one small file that records the batch.
+    A batch with a record is a replay and adds nothing.  Without one it is
+    written again: what a lost attempt left behind has no record and is never read.
     """
-    new.write.mode("ignore").parquet(f"{folder}/batch_id={batch_id}")
-    return new.sparkSession.read.schema(new.schema).parquet(folder).select(*new.columns)
+    spark = new.sparkSession
+    record = "batch_id string, attempt string"
+    if read_if_there(spark, f"{folder}/batches", record).filter(F.col("batch_id") == batch_id).isEmpty():
+        attempt = uuid.uuid4().hex
+        new.write.parquet(f"{folder}/rows/attempt={attempt}")
+        (spark.createDataFrame([(batch_id, attempt)], record).coalesce(1)
+         .write.mode("append").parquet(f"{folder}/batches"))
+    return read_batches(spark, folder, new.schema)
+
+
+def read_batches(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """All rows of a history that :func:`append_batch` writes."""
+    rows = read_if_there(spark, f"{folder}/rows", f"{schema.toDDL()}, attempt string")
+    done = read_if_there(spark, f"{folder}/batches", "batch_id string, attempt string")
+    return rows.join(done, "attempt", "left_semi").select(*schema.fieldNames())
 
 
 def append_retry_scores(stored: DataFrame, valid_retries: DataFrame,

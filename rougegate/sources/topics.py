@@ -226,6 +226,8 @@ def publish_once(records: DataFrame, path: str) -> None:
         if not _is_missing(error):
             raise
     else:
+        first, last = records.agg(F.min("msg_offset"), F.max("msg_offset")).first()
+        there = there.filter(F.col("msg_offset").between(first, last))  # passes over older files
         records = records.join(there, ["msg_partition", "msg_offset"], "left_anti")
     publish_batch(records, path)
 

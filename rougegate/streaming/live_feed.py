@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rougegate.operators import messages as M
+from rougegate.operators import tables as TB
 from rougegate.operators.earlier import greatest_earlier
 from rougegate.sources.topics import publish_once, write_log
 from rougegate.streaming import pipelines as PL
@@ -19,6 +21,8 @@ from rougegate.streaming import services as SV
 
 DRAWS_LOG_SCHEMA = ("msg_partition int, msg_offset bigint, msg_time timestamp, question_id string, "
                     "value string, stage string, reason string, kind string")
+JUDGED = ("msg_partition int, msg_offset bigint, msg_time timestamp, question_id string, value string, "
+          "skipped boolean, llm_answer string, score double")
 
 
 def draws_log_stream(requests: DataFrame) -> DataFrame:
@@ -58,17 +62,26 @@ def run_live_feed(spark: SparkSession, draws, accepted, stored_answers: DataFram
     """Read new draws and answers, bring the answers table up to date and publish.
 
     Draws are read before answers: every answer older than a draw is then known.
-    Each draw that isn't skipped is published once to ``<work_dir>/requests``,
-    however often the job runs.  Returns all draws so far.
+    Each run judges the new draws only, with the answers to their questions.  A
+    draw that isn't skipped is published once to ``<work_dir>/requests``, however
+    often the job runs.  Returns all draws so far.
     """
     feed, persister = SV.JobFolders(work_dir, "feed"), SV.JobFolders(work_dir, "answer-persister")
     cores = spark.sparkContext.defaultParallelism
     write_log(draws_log_stream(draws.read_stream(spark).repartition(cores)), feed.log, feed.checkpoint,
               partition_by=["kind"]).awaitTermination()
     PL.run_answer_persister(spark, accepted, stored_answers, work_dir, start="earliest")
-    updates = SV.read_log(spark, persister.log, SV.ANSWERS_LOG_SCHEMA).filter("kind = 'update'")
-    judged = answers_at_draws(SV.read_log(spark, feed.log, DRAWS_LOG_SCHEMA).filter("kind = 'draw'"),
-                              updates, stored_answers)
-    judged = PL.write_snapshot(judged, f"{work_dir}/draws")
-    publish_once(judged.filter(~F.col("skipped")), f"{work_dir}/requests")
-    return judged.select("msg_offset", "question_id", "skipped", "llm_answer", "score")
+
+    def judge(batch: DataFrame, number: int) -> None:
+        drawn = batch.select("question_id").distinct()
+        updates = SV.read_log(spark, persister.log, SV.ANSWERS_LOG_SCHEMA).filter("kind = 'update'")
+        judged = answers_at_draws(batch, updates.join(drawn, "question_id", "left_semi"),
+                                  stored_answers.join(drawn, "question_id", "left_semi")).checkpoint()
+        TB.append_batch(judged, f"{work_dir}/draws", str(number))
+        publish_once(judged.filter(~F.col("skipped")), f"{work_dir}/requests")
+
+    draws = spark.readStream.schema(DRAWS_LOG_SCHEMA).parquet(feed.log).filter("kind = 'draw'")
+    (draws.writeStream.option("checkpointLocation", f"{feed.checkpoint}-judged").foreachBatch(judge)
+     .trigger(availableNow=True).start().awaitTermination())
+    return TB.read_batches(spark, f"{work_dir}/draws", StructType.fromDDL(JUDGED)).select(
+        "msg_offset", "question_id", "skipped", "llm_answer", "score")

@@ -20,6 +20,7 @@ from rougegate.operators import tables as TB
 from rougegate.operators.messages import CONSUMERS
 from rougegate.operators.replay import replay
 from rougegate.operators.routing import DEFAULT_MAX_RETRIES, DEFAULT_THRESHOLD
+from rougegate.sources.live_table import LiveTable
 from rougegate.sources.topics import (TOPIC_COLUMNS, TopicSource, publish_once, resolve_start,
                                       start_filter, table_topic, write_log)
 from rougegate.streaming import services as SV
@@ -46,11 +47,6 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return snapshots.filter(F.col("snapshot") == newest).drop("snapshot")
 
 
-def _published(offset: str, linked: bool):
-    """What orders updates: the offset or, for topics that jobs write, time first."""
-    return F.struct("msg_time", "msg_partition", offset) if linked else F.col(offset)
-
-
 def _cores(spark: SparkSession) -> int:
     """Spread each micro-batch over every core: the runners drain whole topics."""
     return spark.sparkContext.defaultParallelism
@@ -86,16 +82,17 @@ def copy_topic(spark: SparkSession, source: TopicSource, work_dir: str) -> DataF
 def replay_quarantine(quarantined: DataFrame, work_dir: str) -> DataFrame:
     """Repair a quarantine table and publish what its consumers now accept.
 
-    Each recovered message goes once to ``<work_dir>/<topic>``, under the offset
-    of its record.  All others are written as the quarantine that remains.
+    Each recovered message goes once to ``<work_dir>/<topic>``, under the partition
+    and offset of its record.  All others are written as the quarantine that remains.
     """
     replayed = write_snapshot(replay(quarantined), f"{work_dir}/replayed")
     for topic in CONSUMERS:
         publish_once(replayed.filter(F.col("recovered") & (F.col("topic") == topic)).select(
-            F.lit(0).alias("msg_partition"), "msg_offset", F.current_timestamp().alias("msg_time"),
+            "msg_partition", "msg_offset", F.current_timestamp().alias("msg_time"),
             "value"), f"{work_dir}/{topic}")
-    lost = replayed.filter(~F.col("recovered")).select("topic", "msg_offset")
-    write_snapshot(quarantined.join(lost, ["topic", "msg_offset"], "left_semi"), f"{work_dir}/quarantine")
+    place = ["topic", "msg_partition", "msg_offset"]
+    lost = replayed.filter(~F.col("recovered")).select(*place)
+    write_snapshot(quarantined.join(lost, place, "left_semi"), f"{work_dir}/quarantine")
     return replayed
 
 
@@ -105,24 +102,12 @@ def worker_log(spark: SparkSession, folders: SV.JobFolders) -> DataFrame:
     return SV.read_log(spark, folders.log, SV.WORKER_LOG_SCHEMA)
 
 
-def worker_metrics_table(spark: SparkSession, folders: SV.JobFolders,
-                         stored_metrics: DataFrame, linked: bool = False) -> DataFrame:
-    """The stored metrics merged with the worker's updates (later generation wins).
-
-    ``linked``: the worker also read requeues, whose offsets don't say when they came.
-    """
-    updates = worker_log(spark, folders).filter(F.col("kind") == "response").select(
-        "question_id", "llm_latency_ms", "llm_retries", "msg_time",
-        _published("source_offset", linked).alias("order"))
-    return TB.upsert_call_metrics(stored_metrics, updates, seq="order", time_col="msg_time")
-
-
 def run_worker(spark: SparkSession, source: TopicSource, outcomes: DataFrame,
                stored_metrics: DataFrame, work_dir: str, start="earliest") -> DataFrame:
     folders = SV.JobFolders(work_dir, "worker")
     outcomes = outcomes.checkpoint(eager=True)
     _await(SV.start_worker(spark, [source], outcomes, folders, start, parallelism=_cores(spark)))
-    write_snapshot(worker_metrics_table(spark, folders, stored_metrics), f"{work_dir}/call_metrics")
+    _await(SV.start_metrics_table(spark, folders, stored_metrics, f"{work_dir}/call_metrics")[1])
     return worker_log(spark, folders).filter(F.col("kind") == "response").select(
         "source_offset", "question_id", "retry_count", "trace_id", "answer_llm",
         "llm_retries", "llm_latency_ms")
@@ -168,19 +153,19 @@ def run_scored_answers(spark: SparkSession, source, stored_answers: DataFrame, w
 
 # -- persisters -----------------------------------------------------------------------
 
-def answers_table(spark: SparkSession, folders: SV.JobFolders,
-                  stored_answers: DataFrame, linked: bool = False) -> DataFrame:
-    """The stored answers merged with the persister's log.
+def read_answers(spark: SparkSession, path: str) -> DataFrame:
+    """The answers table that a job keeps under ``path``, as it is now."""
+    return LiveTable(spark, path, "question_id").refresh().read().select(*S.ANSWERS.fieldNames())
 
-    ``linked``: the persister read a topic that the scorer wrote.
-    """
-    updates = SV.read_log(spark, folders.log, SV.ANSWERS_LOG_SCHEMA) \
-        .filter(F.col("kind") == "update").withColumn("order", _published("msg_offset", linked))
-    return TB.upsert_answers(stored_answers, updates, seq="order", time_col="applied_at")
+
+def read_metrics(spark: SparkSession, path: str) -> DataFrame:
+    """The call metrics that a job keeps under ``path``, as they are now."""
+    return LiveTable(spark, path, "question_id").refresh().read().select(*S.CALL_METRICS.fieldNames())
 
 
 def retry_history(spark: SparkSession, folders: SV.JobFolders,
                   stored_scores: DataFrame) -> DataFrame:
+    """The stored scores and what the persister's log adds; the log is the history's newer part."""
     new = SV.read_log(spark, folders.log, SV.RETRIES_LOG_SCHEMA) \
         .filter(F.col("kind") == "append") \
         .select("question_id", "retry_count", "quality_score",
@@ -193,14 +178,15 @@ def run_answer_persister(spark: SparkSession, source: TopicSource, stored_answer
                          work_dir: str, start="latest") -> DataFrame:
     folders = SV.JobFolders(work_dir, "answer-persister")
     _await(SV.start_answer_persister(spark, source, folders, start, parallelism=_cores(spark)))
-    return write_snapshot(answers_table(spark, folders, stored_answers), f"{work_dir}/answers")
+    _await(SV.start_answers_table(spark, folders, stored_answers, f"{work_dir}/answers")[1])
+    return read_answers(spark, f"{work_dir}/answers")
 
 
 def run_retry_persister(spark: SparkSession, source: TopicSource, stored_scores: DataFrame,
                         work_dir: str, start="latest") -> DataFrame:
     folders = SV.JobFolders(work_dir, "retry-persister")
     _await(SV.start_retry_persister(spark, source, folders, start, parallelism=_cores(spark)))
-    return write_snapshot(retry_history(spark, folders, stored_scores), f"{work_dir}/retry_scores")
+    return retry_history(spark, folders, stored_scores)
 
 
 # -- constraint check -------------------------------------------------------------------
@@ -245,21 +231,27 @@ def run_linked_loop(spark: SparkSession, pending: TopicSource, outcomes: DataFra
     outcomes = outcomes.checkpoint(eager=True)
     requeues = SV.scorer_topic(scorer, "pending")
     responses = SV.worker_topic(worker, "response")
-    requeued = 0
     # Every hop raises the retry count, so at some pass nothing is requeued.
     while True:
         _await(SV.start_worker(spark, [pending, requeues], outcomes, worker, "earliest",
                                parallelism=_cores(spark)))
-        _await(SV.start_scorer(spark, responses, scorer, "earliest", threshold, max_retries,
-                               parallelism=_cores(spark)))
-        total = scorer_log(spark, scorer).filter(F.col("route") == "pending").count()
-        if total == requeued:
+        scoring = SV.start_scorer(spark, responses, scorer, "earliest", threshold, max_retries,
+                                  parallelism=_cores(spark))
+        _await(scoring)
+        if not _requeued(scoring):
             break
-        requeued = total
     persist_linked_tables(spark, worker, scorer, work_dir)
     return linked_loop_outcomes(spark, worker, scorer)
 
 
+def _requeued(scoring) -> bool:
+    """Whether a finished scorer query sent a question back, as far as its progress is kept."""
+    batches = scoring.recentProgress
+    kept = SparkSession.active().conf.get("spark.sql.streaming.numRecentProgressUpdates", "100")
+    return len(batches) >= int(kept) or any(
+        b.observedMetrics["scorer"]["requeued"] for b in batches if "scorer" in b.observedMetrics)
+
+
 def persist_linked_tables(spark: SparkSession, worker: SV.JobFolders, scorer: SV.JobFolders,
                           work_dir: str) -> None:
     """Persist what the linked loop produced, starting from empty stored tables."""
@@ -270,37 +262,35 @@ def persist_linked_tables(spark: SparkSession, worker: SV.JobFolders, scorer: SV
            SV.start_retry_persister(spark, SV.scorer_topic(scorer, "retry"), retries,
                                     "earliest", parallelism=_cores(spark)))
     empty = {name: spark.createDataFrame([], schema)
-             for name, schema in (("answers", S.ANSWERS), ("scores", S.RETRY_SCORES),
-                                  ("metrics", S.CALL_METRICS))}
-    write_snapshot(answers_table(spark, answers, empty["answers"], True), f"{work_dir}/answers")
-    write_snapshot(retry_history(spark, retries, empty["scores"]), f"{work_dir}/retry_scores")
-    write_snapshot(worker_metrics_table(spark, worker, empty["metrics"], True),
-                   f"{work_dir}/call_metrics")
+             for name, schema in (("answers", S.ANSWERS), ("metrics", S.CALL_METRICS))}
+    _await(SV.start_answers_table(spark, answers, empty["answers"], f"{work_dir}/answers", True)[1],
+           SV.start_metrics_table(spark, worker, empty["metrics"], f"{work_dir}/call_metrics", True)[1])
 
 
 def linked_loop_outcomes(spark: SparkSession, worker: SV.JobFolders,
                          scorer: SV.JobFolders) -> DataFrame:
     """One row per valid request that started a chain, with how the chain ended."""
+    origin = [F.col("origin_partition").alias("source_partition"), F.col("origin_offset").alias("source_offset")]
     w = worker_log(spark, worker)
     s = scorer_log(spark, scorer)
     starts = w.filter((F.col("kind") != "invalid") & ~F.col("requeued")) \
-        .select(F.col("origin_offset").alias("source_offset"), "question_id")
-    generations = w.filter(F.col("kind") == "response").groupBy("origin_offset") \
-        .agg(F.count(F.lit(1)).cast("int").alias("generations")) \
-        .withColumnRenamed("origin_offset", "source_offset")
+        .select(*origin, "question_id")
+    generations = w.filter(F.col("kind") == "response").groupBy(*origin) \
+        .agg(F.count(F.lit(1)).cast("int").alias("generations"))
     ends = s.filter(F.col("route").isin("scored", "rejected")).select(
-        F.col("origin_offset").alias("source_offset"),
+        *origin,
         F.when(F.col("route") == "scored", F.lit("accepted")).otherwise(F.lit("rejected"))
          .alias("outcome"),
         F.col("incoming_retry_count").alias("final_retry_count"), "quality_score")
     failed = w.filter(F.col("kind") == "failed").select(
-        F.col("origin_offset").alias("source_offset"), F.lit("failed").alias("outcome"),
+        *origin, F.lit("failed").alias("outcome"),
         F.coalesce(F.col("retry_count"), F.lit(0)).alias("final_retry_count"),
         F.lit(None).cast("double").alias("quality_score"))
     terminal = ends.unionByName(failed)
-    return (starts.join(terminal, "source_offset", "left")
-                  .join(generations, "source_offset", "left")
-                  .select("source_offset", "question_id", "outcome", "final_retry_count",
+    place = ["source_partition", "source_offset"]
+    return (starts.join(terminal, place, "left")
+                  .join(generations, place, "left")
+                  .select(*place, "question_id", "outcome", "final_retry_count",
                           "quality_score",
                           F.coalesce("generations", F.lit(0)).alias("generations")))
 
@@ -319,7 +309,8 @@ def run_service(spark: SparkSession, base: str, outcomes: DataFrame, work_dir: s
     service = SV.GenerationService(
         spark, work_dir, table_topic(spark, base, "pending_topic"),
         table_topic(spark, base, "accepted_topic"), table_topic(spark, base, "retry_topic"),
-        outcomes, start, _cores(spark))
+        outcomes, start, _cores(spark), read_table(spark, base, "stored_answers"),
+        read_table(spark, base, "stored_metrics"))
     for _ in range(2):
         service.start(available_now=True).await_termination()
     worker = service.folders["worker"]
@@ -336,11 +327,4 @@ def run_service(spark: SparkSession, base: str, outcomes: DataFrame, work_dir: s
             .agg(F.count(F.lit(1)).alias("records")) \
             .select(F.lit(name).alias("consumer"), "kind", "records")
         out = counts if out is None else out.unionByName(counts)
-    for name, table in (
-            ("call_metrics", worker_metrics_table(spark, worker,
-                                                  read_table(spark, base, "stored_metrics"))),
-            ("answers", answers_table(spark, answers, read_table(spark, base, "stored_answers"))),
-            ("retry_scores", retry_history(spark, retries,
-                                           read_table(spark, base, "stored_scores")))):
-        write_snapshot(table, f"{work_dir}/{name}")
     return out

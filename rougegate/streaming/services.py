@@ -15,9 +15,9 @@ update, the quarantine row), tagged by a partition column, so:
 
 A published record keeps the partition and offset of the record it comes
 from, and ``msg_time`` is when it was published: tables fed by these topics
-order updates by time first.  Every message also carries ``origin_offset``,
-the offset of the request that started its chain.  The worker trusts it only
-in requeues, which it reads from a topic of their own.
+order updates by time first.  Every message also carries ``origin_partition`` and
+``origin_offset``, the place of the request that started its chain.  The worker
+trusts them only in requeues, which it reads from a topic of their own.
 """
 
 from __future__ import annotations
@@ -29,10 +29,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rougegate.operators import messages as M
+from rougegate.operators import tables as TB
 from rougegate.operators.generation import recorded_generator
 from rougegate.operators.routing import DEFAULT_MAX_RETRIES, DEFAULT_THRESHOLD, route_tags
 from rougegate.operators.scoring import score_rouge_l
-from rougegate.sources.topics import (TopicSource, make_folder, resolve_start, start_filter,
+from rougegate.sources.live_table import LiveTable
+from rougegate.sources.topics import (BATCH_BYTES_A_CORE, TopicSource, make_folder, resolve_start, start_filter,
                                       write_log)
 
 def _now_ms() -> Column:
@@ -87,6 +89,13 @@ def _generator(model) -> Callable[[DataFrame], DataFrame]:
     return recorded_generator(model) if isinstance(model, DataFrame) else model
 
 
+def _origin(trusted: Column) -> tuple[Column, Column]:
+    """Place of the request that started a record's chain: as the record says, or its own."""
+    named = trusted & F.col("origin_offset").isNotNull()
+    return (F.when(named, F.col("origin_partition")).otherwise(F.col("msg_partition")).alias("origin_partition"),
+            F.when(named, F.col("origin_offset")).otherwise(F.col("msg_offset")).alias("origin_offset"))
+
+
 def worker_log_stream(requests: DataFrame, model) -> DataFrame:
     """Validate requests, generate answers and shape every outcome as a log row.
 
@@ -98,7 +107,7 @@ def worker_log_stream(requests: DataFrame, model) -> DataFrame:
     attempts = _generator(model)(parsed)
     valid = F.col("_stage").isNull()
     ok = valid & F.col("succeeded")
-    origin = F.coalesce(F.when(F.col("requeued"), F.col("origin_offset")), F.col("msg_offset"))
+    partition, offset = _origin(F.col("requeued"))
     shaped = attempts.select(
         F.when(~valid, F.lit("invalid")).when(ok, F.lit("response"))
          .otherwise(F.lit("failed")).alias("kind"),
@@ -106,7 +115,7 @@ def worker_log_stream(requests: DataFrame, model) -> DataFrame:
         "msg_partition", F.col("msg_offset").alias("msg_offset"),
         F.current_timestamp().alias("msg_time"),
         "question_id", "question_text", "answer_ref", "retry_count", "trace_id",
-        origin.alias("origin_offset"), "answer_llm", "llm_retries", "llm_latency_ms",
+        partition, offset, "answer_llm", "llm_retries", "llm_latency_ms",
         "calls", "last_error", F.col("_stage").alias("stage"),
         F.coalesce(F.col("_reason"),
                    F.when(valid & ~F.col("succeeded"),
@@ -118,7 +127,7 @@ def worker_log_stream(requests: DataFrame, model) -> DataFrame:
         "*", F.when(F.col("kind") == "response",
                     F.to_json(F.struct(
                         "question_id", "answer_llm", _now_ms().alias("ts"), "trace_id",
-                        "retry_count", "question_text", "answer_ref", "origin_offset"),
+                        "retry_count", "question_text", "answer_ref", "origin_partition", "origin_offset"),
                         {"ignoreNullFields": "false"}))
               .otherwise(F.col("raw_value")).alias("value")).drop("raw_value")
 
@@ -136,7 +145,7 @@ def start_worker(spark: SparkSession, sources: list[TopicSource], model,
 WORKER_LOG_SCHEMA = (
     "source_offset bigint, requeued boolean, msg_partition int, msg_offset bigint, msg_time timestamp, "
     "question_id string, question_text string, answer_ref string, retry_count int, "
-    "trace_id string, origin_offset bigint, answer_llm string, llm_retries int, "
+    "trace_id string, origin_partition int, origin_offset bigint, answer_llm string, llm_retries int, "
     "llm_latency_ms bigint, calls int, last_error string, stage string, reason string, "
     "value string, kind string")
 
@@ -161,8 +170,8 @@ def scorer_log_stream(responses: DataFrame, threshold: float = DEFAULT_THRESHOLD
     valid = F.col("_stage").isNull()
     routes = F.when(~valid, F.array(F.lit("quarantine"))).otherwise(
         route_tags(F.col("quality_score"), F.col("retry_count"), threshold, max_retries))
-    origin = F.coalesce(F.col("origin_offset"), F.col("msg_offset"))
-    t = scored.select("*", origin.alias("_origin"), F.explode(routes).alias("route"))
+    t = scored.select(*[c for c in scored.columns if c not in ("origin_partition", "origin_offset")],
+                      *_origin(F.lit(True)), F.explode(routes).alias("route"))
     rc_out = F.when(F.col("route").isin("pending", "retry"), F.col("retry_count") + 1) \
         .otherwise(F.col("retry_count"))
     t = t.withColumn("_rc_out", rc_out)
@@ -173,24 +182,25 @@ def scorer_log_stream(responses: DataFrame, threshold: float = DEFAULT_THRESHOLD
     qid, qtext, ref, llm = (F.col("question_id"), F.col("question_text"),
                             F.col("answer_ref"), F.col("answer_llm"))
     score, rc, trace = F.col("quality_score"), F.col("_rc_out"), F.col("trace_id")
+    origin = [F.col("origin_partition"), F.col("origin_offset")]
     value = (F.when(F.col("route") == "scored",
                     js(qid.alias("question_id"), ref.alias("answer_ref"),
                        llm.alias("answer_llm"), score.alias("quality_score"),
                        rc.alias("retry_count"), qtext.alias("question_text"),
-                       trace.alias("trace_id"), F.col("_origin").alias("origin_offset")))
+                       trace.alias("trace_id"), *origin))
              .when(F.col("route") == "pending",
                    js(qid.alias("question_id"), qtext.alias("question_text"),
                       ref.alias("answer_ref"), rc.alias("retry_count"),
-                      trace.alias("trace_id"), F.col("_origin").alias("origin_offset")))
+                      trace.alias("trace_id"), *origin))
              .when(F.col("route") == "retry",
                    js(qid.alias("question_id"), qtext.alias("question_text"),
                       ref.alias("answer_ref"), rc.alias("retry_count"),
                       score.alias("quality_score"), trace.alias("trace_id"),
-                      F.col("_origin").alias("origin_offset")))
+                      *origin))
              .when(F.col("route") == "rejected",
                    js(qid.alias("question_id"), F.lit("low_quality").alias("reason"),
                       score.alias("score"), rc.alias("retry_count"),
-                      trace.alias("trace_id"), F.col("_origin").alias("origin_offset")))
+                      trace.alias("trace_id"), *origin))
              .otherwise(F.col("value")))
     return t.select(
         "route", F.col("msg_offset").alias("source_offset"), "msg_partition",
@@ -198,7 +208,7 @@ def scorer_log_stream(responses: DataFrame, threshold: float = DEFAULT_THRESHOLD
         F.col("msg_time").alias("source_time"), "question_id", F.col("_rc_out").alias("retry_count"),
         F.col("retry_count").alias("incoming_retry_count"),
         F.when(valid, F.col("quality_score")).alias("quality_score"),
-        F.col("_origin").alias("origin_offset"), "trace_id",
+        *origin, "trace_id",
         F.col("_stage").alias("stage"), F.col("_reason").alias("reason"),
         value.alias("value"))
 
@@ -216,7 +226,7 @@ def scorer_topic(folders: JobFolders, name: str) -> TopicSource:
 SCORER_LOG_SCHEMA = (
     "source_offset bigint, msg_partition int, msg_offset bigint, msg_time timestamp, "
     "source_time timestamp, question_id string, retry_count int, incoming_retry_count int, quality_score double, "
-    "origin_offset bigint, trace_id string, stage string, reason string, value string, "
+    "origin_partition int, origin_offset bigint, trace_id string, stage string, reason string, value string, "
     "route string")
 
 
@@ -226,7 +236,9 @@ def start_scorer(spark: SparkSession, source: TopicSource, folders: JobFolders,
                  parallelism: int | None = None):
     """Start the quality scorer over a response topic."""
     stream = _read_sources(spark, [source], start, folders.checkpoint + "-start", parallelism)
-    return write_log(scorer_log_stream(stream, threshold, max_retries), folders.log,
+    requeued = F.count(F.when(F.col("route") == "pending", 1)).alias("requeued")
+    log = scorer_log_stream(stream, threshold, max_retries).observe("scorer", requeued)
+    return write_log(log, folders.log,
                      folders.checkpoint, partition_by=["route"], available_now=available_now)
 
 
@@ -282,6 +294,46 @@ def start_retry_persister(spark: SparkSession, source: TopicSource, folders: Job
                      partition_by=["kind"], available_now=available_now)
 
 
+def _place(linked: bool, offset: str = "msg_offset") -> Column:
+    """What orders updates: the offset or, for topics that jobs write, time first."""
+    time, partition = (F.col("msg_time"), F.col("msg_partition")) if linked else (F.lit(None), F.lit(None))
+    return F.struct(time.cast("timestamp").alias("msg_time"), partition.cast("int").alias("msg_partition"),
+                    F.col(offset).alias("msg_offset")).alias("last")
+
+
+def _follow_log(spark: SparkSession, folders: JobFolders, schema: str) -> DataFrame:
+    ensure_log(spark, folders, schema)
+    size = BATCH_BYTES_A_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", size).parquet(folders.log)
+
+
+def start_answers_table(spark: SparkSession, folders: JobFolders, stored_answers: DataFrame, path: str,
+                        linked: bool = False, available_now: bool = True):
+    """Keep the answers table under ``path`` up to date with the persister's log.
+
+    The table starts with ``stored_answers``.  ``linked``: the persister reads a
+    topic that the scorer writes.  Returns the table and the query.
+    """
+    table = LiveTable(spark, path, "question_id")
+    table.create(TB.keyed_rows(stored_answers))
+    updates = _follow_log(spark, folders, ANSWERS_LOG_SCHEMA).filter("kind = 'update'").select(
+        "question_id", "question_text", "answer_llm", "quality_score", _place(linked), F.col("applied_at").alias("at"))
+    return table, table.follow(updates, TB.merge_newer_answers, "accepted", f"{folders.checkpoint}-table", available_now)
+
+
+def start_metrics_table(spark: SparkSession, folders: JobFolders, stored_metrics: DataFrame, path: str,
+                        linked: bool = False, available_now: bool = True):
+    """Keep the call metrics under ``path`` up to date with the worker's log.
+
+    ``linked``: the worker also reads requeues, whose offsets don't say when they came.
+    """
+    table = LiveTable(spark, path, "question_id")
+    table.create(TB.keyed_rows(stored_metrics))
+    updates = _follow_log(spark, folders, WORKER_LOG_SCHEMA).filter("kind = 'response'").select(
+        "question_id", "llm_latency_ms", "llm_retries", _place(linked, "source_offset"), F.col("msg_time").alias("at"))
+    return table, table.follow(updates, TB.merge_newer_metrics, "worker", f"{folders.checkpoint}-table", available_now)
+
+
 def ensure_log(spark: SparkSession, folders: JobFolders, schema: str) -> None:
     """Create a job's log folder so other streams can watch it before it writes."""
     make_folder(spark, folders.log, schema)
@@ -296,6 +348,10 @@ class GenerationService:
     where they stopped.  ``available_now=True`` drains what the topics hold and
     returns (batch-style runs and tests); otherwise the queries run until
     :meth:`stop`.
+
+    With ``stored_answers`` and ``stored_metrics``, the tables ``<root>/answers``
+    and ``<root>/call_metrics`` start from them and follow the consumers while
+    the service runs.
     """
 
     spark: SparkSession
@@ -306,7 +362,11 @@ class GenerationService:
     model: object
     start_at: object = "latest"
     parallelism: int | None = None
+    stored_answers: DataFrame | None = None
+    stored_metrics: DataFrame | None = None
     queries: list = field(default_factory=list)
+    tables: dict[str, LiveTable] = field(default_factory=dict)
+    _draining: bool = False
 
     @property
     def folders(self) -> dict[str, JobFolders]:
@@ -323,11 +383,29 @@ class GenerationService:
             start_retry_persister(self.spark, self.retry, f["retry-persister"],
                                   self.start_at, available_now, self.parallelism),
         ]
+        self._draining = available_now
+        if not available_now:
+            self._start_tables(False)
         return self
 
+    def _start_tables(self, available_now: bool) -> None:
+        f = self.folders
+        for name, start, folders, stored in (
+                ("answers", start_answers_table, f["answer-persister"], self.stored_answers),
+                ("call_metrics", start_metrics_table, f["worker"], self.stored_metrics)):
+            if stored is not None:
+                self.tables[name], query = start(self.spark, folders, stored, f"{self.root}/{name}",
+                                                 available_now=available_now)
+                self.queries.append(query)
+
     def await_termination(self) -> None:
+        """Waits for all queries.  When they have drained their topics, the tables follow."""
         for q in self.queries:
             q.awaitTermination()
+        if self._draining:
+            self._draining = False
+            self._start_tables(True)
+            self.await_termination()
 
     def stop(self) -> None:
         for q in self.queries:

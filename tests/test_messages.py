@@ -145,3 +145,11 @@ def test_numeric_ids_become_decimal_text(spark):
                        '{"question_id": 1.5, "question_text": "q"}'])
     ids = {r.msg_offset: r.question_id for r in M.filter_valid_requests(df).collect()}
     assert ids == {0: "100000000000000000000", 1: "1.5"}
+
+
+def test_text_after_the_object_is_refused_whatever_it_is(spark):
+    """Broken on purpose: the text tries to look like the end of a record."""
+    values = ['{"question_id": "1"},"end-of-record"]', '{"question_id": "1"},"h1"]', '{"question_id": "1"} {}']
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "msg_offset long, value string")
+    parsed = M.parse_responses(rows.selectExpr("0 AS msg_partition", "current_timestamp() AS msg_time", "*"))
+    assert {r._stage for r in parsed.collect()} == {"decode"}

@@ -31,15 +31,16 @@ def test_replay_publishes_each_recovered_message_once(spark, tmp_path):
     values = ['{"question_id": "1", "question_id": "7", "retry_count": "2", "quality_score": "0.25"}',
               '{"question_id": "1", "retry_count": "x", "quality_score": 0.2}', "", None,
               '{"question_id": "3", "retry_count": 1, "quality_score": 0.1}']
-    topic = spark.createDataFrame([(0, i, DAY, v) for i, v in enumerate(values)],
+    topic = spark.createDataFrame([(0, i, DAY, v) for i, v in enumerate(values)] + [(1, 0, DAY, values[0])],
                                   "msg_partition int, msg_offset bigint, msg_time timestamp, value string")
-    bad = M.quarantine_records({"retry": topic})
+    bad = M.quarantine_records({"retry": topic}, keep=("msg_partition",))
     for _ in range(2):
-        rows = {r.msg_offset: r for r in PL.replay_quarantine(bad, str(tmp_path)).collect()}
+        rows = {r.msg_offset + 10 * r.msg_partition: r for r in PL.replay_quarantine(bad, str(tmp_path)).collect()}
     assert {k: (r.recovered, r.question_id) for k, r in rows.items()} == {
-        0: (True, "7"), 1: (False, None), 2: (False, None), 3: (False, None)}
+        0: (True, "7"), 1: (False, None), 2: (False, None), 3: (False, None), 10: (True, "7")}
     published = spark.read.parquet(f"{tmp_path}/retry").collect()
-    assert [(r.msg_offset, json.loads(r.value)["retry_count"]) for r in published] == [(0, 2)]
+    assert sorted((r.msg_partition, r.msg_offset, json.loads(r.value)["retry_count"]) for r in published) == [
+        (0, 0, 2), (1, 0, 2)]
     assert PL.read_snapshot(spark, f"{tmp_path}/quarantine").count() == 3
 
 

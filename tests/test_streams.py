@@ -13,7 +13,7 @@ from rougegate.catalog import read_table
 from rougegate.functions.lcs import lcs_len
 from rougegate.operators import generation as G
 from rougegate.operators import messages as M
-from rougegate.schemas import TOPIC
+from rougegate.schemas import RETRY_SCORES, TOPIC
 from rougegate.sources.topics import TopicSource, make_folder, publish_batch
 from rougegate.streaming import pipelines as PL
 from rougegate.streaming import services as SV
@@ -141,12 +141,13 @@ def test_linked_loop_persists_its_tables(spark, sf0001, tmp_path):
     result = PL.run_linked_loop(spark, TopicSource.table(sf0001, "pending_topic"), outcomes,
                                 str(tmp_path))
     accepted = {r.question_id for r in result.collect() if r.outcome == "accepted"}
-    answers = PL.read_snapshot(spark, str(tmp_path / "answers"))
+    answers = PL.read_answers(spark, str(tmp_path / "answers"))
     assert {r.question_id for r in answers.collect()} == accepted
-    retries = PL.read_snapshot(spark, str(tmp_path / "retry_scores")).count()
+    retries = PL.retry_history(spark, SV.JobFolders(str(tmp_path), "retry-persister"),
+                               spark.createDataFrame([], RETRY_SCORES)).count()
     scorer = PL.scorer_log(spark, SV.JobFolders(str(tmp_path), "scorer"))
     assert retries == scorer.filter("route = 'retry'").count()
-    metrics = PL.read_snapshot(spark, str(tmp_path / "call_metrics"))
+    metrics = PL.read_metrics(spark, str(tmp_path / "call_metrics"))
     assert metrics.count() == metrics.select("question_id").distinct().count() > 0
 
 
@@ -230,7 +231,7 @@ def test_linked_loop_trusts_no_origin_and_keeps_the_newest_answer(spark, tmp_pat
     _publish(spark, folder, 6, json.dumps(request | {"retry_count": 2}))
     second = PL.run_linked_loop(spark, TopicSource.folder(folder), model, work)
     assert sorted(r.source_offset for r in second.collect()) == [5, 6]
-    answer, = PL.read_snapshot(spark, f"{work}/answers").collect()
+    answer, = PL.read_answers(spark, f"{work}/answers").collect()
     assert answer.llm_answer == "one two"
-    metrics, = PL.read_snapshot(spark, f"{work}/call_metrics").collect()
+    metrics, = PL.read_metrics(spark, f"{work}/call_metrics").collect()
     assert metrics.llm_latency_ms == 2
