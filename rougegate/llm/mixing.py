@@ -57,8 +57,28 @@ def share_budget(sources: DataFrame, max_epochs: float = 3.0) -> DataFrame:
         level, full = (total - held) / free, n
 
 
+def sized_documents(documents: DataFrame) -> DataFrame:
+    """Words, quality weight and text hash of each document, and a number ``_n`` for its row."""
+    text = F.col("text")
+    return (documents.select("doc_id", "source", text, count_words(text).alias("size"))
+            .select("doc_id", "source", "size", quality_weight(text, F.col("size")).alias("_w"),
+                    F.xxhash64("text").alias("text_hash"), F.monotonically_increasing_id().alias("_n"))
+            .checkpoint())
+
+
+def key_ranges(sized: DataFrame, bin_rows: int, seed: int) -> DataFrame:
+    """Adds each document's random ``_key`` and ``_bin``, a range of source and key.
+
+    Ranges hold about ``bin_rows`` documents each, whatever the weights are.
+    """
+    uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text_hash"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    return (sized.withColumn("_key", -F.log(uniform) / F.col("_w"))
+            .repartitionByRange(1 + sized.count() // bin_rows, "source", "_key", "doc_id", "_n")
+            .withColumn("_bin", F.spark_partition_id()).checkpoint())
+
+
 def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1),
-                max_epochs: float = 3.0, seed: int = 0, bin_rows: int = 2_000) -> DataFrame:
+                max_epochs: float = 3.0, seed: int = 0, bin_rows: int = 50_000) -> DataFrame:
     """How many words the mix takes from every document, repeats counted.
 
     Returns ``doc_id``, ``text_hash``, ``size``, ``source``, ``source_size``,
@@ -67,29 +87,20 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1),
     separate documents; null ids and sources are allowed; a source without
     words has target 0.
 
-    Words are summed along the keys in two steps, within bins of about
-    ``bin_rows`` documents and over the bins of a source, so that no task
+    Words are summed along the keys in two steps, within ranges of keys that hold
+    about ``bin_rows`` documents and over the ranges of a source, so that no task
     holds a whole source.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    text, row = F.col("text"), F.monotonically_increasing_id()
-    sized = (documents.select("doc_id", "source", text, count_words(text).alias("size"))
-             .select("doc_id", "source", "size", quality_weight(text, F.col("size")).alias("_w"),
-                     F.xxhash64("text").alias("text_hash"), row.alias("_n"))
-             .checkpoint())
-    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"),
-                                          F.count("*").alias("_docs"))
+    sized = key_ranges(sized_documents(documents), bin_rows, seed)
+    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = share_budget(cycle_weights(sources, weights).checkpoint(), max_epochs)
-    uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text_hash"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    key = -F.log(uniform) / F.col("_w")
     epochs = F.least(F.floor(F.col("target") / F.greatest("source_size", F.lit(1))),
                      F.lit(int(max_epochs)))
     keyed = (sized.join(sources.withColumnRenamed("source", "_source"),
                         F.col("source").eqNullSafe(F.col("_source")))
-             .withColumn("_key", key).withColumn("_epochs", epochs)
-             .withColumn("_budget", F.round(F.col("target")) - epochs * F.col("source_size"))
-             .withColumn("_bin", F.floor((1 - F.exp(-F.col("_key")))
-                                         * F.ceil(F.col("_docs") / bin_rows))))
+             .withColumn("_epochs", epochs)
+             .withColumn("_budget", F.round(F.col("target")) - epochs * F.col("source_size")))
     before = W.partitionBy("source").orderBy("_bin").rowsBetween(W.unboundedPreceding, -1)
     bins = (keyed.groupBy("source", "_bin").agg(F.sum("size").alias("_words"))
             .select(F.col("source").alias("_s"), F.col("_bin").alias("_b"),
@@ -115,7 +126,7 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     copies = same.agg(F.sum("taken").alias("_taken"), F.sum("size").alias("_size")).select(
         "_id", "_hash", F.when(F.col("_size") == 0, 1).otherwise(
             F.floor(F.col("_taken") / F.col("_size") + 0.5)).cast("int").alias("_copies"))
-    joined = documents.join(copies, F.col("doc_id").eqNullSafe(F.col("_id"))
-                            & (F.xxhash64("text") == F.col("_hash"))).filter("_copies > 0")
-    each = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return each.select(*[documents[c] for c in documents.columns])
+    rows = documents.select(F.struct("*").alias("row"))  # whatever its columns are called
+    joined = rows.join(copies, F.col("row.doc_id").eqNullSafe(F.col("_id"))
+                       & (F.xxhash64("row.text") == F.col("_hash"))).filter("_copies > 0")
+    return joined.select("row", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("row.*")

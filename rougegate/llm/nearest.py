@@ -10,6 +10,8 @@ apart from the others.
 
 from __future__ import annotations
 
+from math import isqrt
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,6 +21,9 @@ from pyspark.sql import functions as F
 from rougegate.session import ensure_checkpoint_dir
 
 
+RESULT = "query_id bigint, rank int, vec_id bigint, score bigint"
+
+
 def quantize(vector: Column, scale: float = 256.0) -> Column:
     """floor(scale * x) of each component; null if a component is null or not finite."""
     whole = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x)
@@ -49,26 +54,34 @@ def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     return np.lexsort((ids, -scores))
 
 
-def top_k(vectors: DataFrame, is_query: Column, k: int = 5, pivots: int = 64,
+def top_k(vectors: DataFrame, is_query: Column, k: int = 5, pivots: int | None = None,
           block: int = 1024, chunk: int = 20_000) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's best k vectors.
 
     ``vectors`` has ``vec_id`` and ``vector`` (array of longs).  ``is_query``
     picks the queries; the candidates are all other vectors and the other
-    queries.  Null ids or vectors take no part, nor do vectors of another
-    length than most.  Rows that repeat an id count as separate candidates,
+    queries.  Null ids or vectors take no part.  Vectors of each length are
+    searched apart from the others; there should be few lengths.  Rows that repeat an id count as separate candidates,
     but never for their own id.  Queries that repeat id and vector are one
-    query; each other vector of an id has a ranking of its own.
+    query; each other vector of an id has a ranking of its own.  ``pivots`` is
+    by default the root of the number of vectors, from 64 to 1024.
     """
     spark = vectors.sparkSession
     ensure_checkpoint_dir(spark)
-    whole = vectors.select("vec_id", "vector", is_query.alias("is_query")).dropna()
-    usual = (whole.groupBy(F.size("vector").alias("n")).count()
-             .orderBy(F.desc("count"), "n").first())
-    result = "query_id bigint, rank int, vec_id bigint, score bigint"
-    if usual is None or not usual["n"]:
-        return spark.createDataFrame([], result)
-    whole = whole.filter(F.size("vector") == usual["n"])
+    # a vector without components scores as one that holds a zero
+    filled = F.when(F.size("vector") == 0, F.array(F.lit(0).cast("bigint"))).otherwise(F.col("vector"))
+    whole = (vectors.select("vec_id", "vector", is_query.alias("is_query")).dropna()
+             .withColumn("length", F.size("vector")).withColumn("vector", filled))
+    found = spark.createDataFrame([], RESULT)
+    for row in whole.groupBy("length").count().orderBy("length").collect():
+        alike = whole.filter(F.col("length") == row["length"]).drop("length")
+        found = found.union(_top_k(alike, k, pivots or min(1024, max(64, isqrt(row["count"]))), block, chunk))
+    return found
+
+
+def _top_k(whole: DataFrame, k: int, pivots: int, block: int, chunk: int) -> DataFrame:
+    """:func:`top_k` of vectors of one length."""
+    spark = whole.sparkSession
     centres = np.array([r[0] for r in whole.orderBy(F.xxhash64("vec_id"), "vec_id")
                         .limit(pivots).select("vector").collect()], float)
 
@@ -113,7 +126,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, pivots: int = 64,
                                           1, k + 1).alias("closest"))
              .orderBy("cell").collect())  # one row a pivot
     if not sum(c["queries"] for c in cells):
-        return spark.createDataFrame([], result)
+        return spark.createDataFrame([], RESULT)
     at = np.array([c["cell"] for c in cells])
     middle = centres[at]
     near_cell = np.array([j for j, c in enumerate(cells) for _ in c["closest"]])
@@ -126,7 +139,6 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, pivots: int = 64,
         first[c["cell"]], split[c["cell"]] = n // block, -(-c["queries"] // block) or 1
         n += c["queries"] if split[c["cell"]] == 1 else block * (split[c["cell"]] + 1)
     groups = n // block + 1
-    chunks = max(1, -(-sum(c["n"] for c in cells) // chunk))
     per_cell = [F.element_at(F.array(*[F.lit(int(m.get(c, 0))) for c in range(len(centres))]),
                              (F.col("cell") + 1).cast("int")) for m in (first, split)]
     queries = placed.filter("is_query").dropDuplicates(["vec_id", "vector"]).withColumn(
@@ -139,7 +151,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, pivots: int = 64,
         least q.p - |q| d.  The k-th best of these least scores is surely
         reached by vectors with other ids than the query's.
         """
-        for batch in batches:
+        for batch in (b.slice(i, 512) for b in batches for i in range(0, len(b), 512)):
             q = _matrix(batch["vector"]).astype(float)
             norm, centre = np.sqrt((q * q).sum(1))[:, None], q @ middle.T
             own = batch["vec_id"].to_numpy()[:, None] == near_ids
@@ -155,13 +167,14 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, pivots: int = 64,
              .groupBy("grp", "cell").agg(F.min("need").alias("need")))
     if groups * len(cells) <= 100_000:
         needs = F.broadcast(needs)
-    part = F.pmod(F.xxhash64("vec_id"), F.lit(chunks))
-    sent = (placed.join(needs, "cell").filter(F.col("apart") >= F.col("need"))
-            .select("grp", part.alias("part"), "vec_id", "vector"))
-    asked = queries.select(F.col("grp").alias("to"), F.col("vec_id").alias("query_id"),
+    sent = placed.join(needs, "cell").filter(F.col("apart") >= F.col("need")).select("grp", "vec_id", "vector")
+    # a group is split by the number of vectors that were sent to it
+    chunks = sent.groupBy("grp").agg(F.ceil(F.count("*") / chunk).alias("chunks")).checkpoint()
+    sent = sent.join(chunks, "grp").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("chunks")))
+    asked = queries.join(chunks, "grp").select(F.col("grp").alias("to"), F.col("vec_id").alias("query_id"),
                            F.xxhash64("vector").alias("query_hash"),
                            F.col("vector").alias("query"), F.explode(
-        F.sequence(F.lit(0).cast("bigint"), F.lit(chunks - 1).cast("bigint"))).alias("chunk"))
+        F.sequence(F.lit(0).cast("bigint"), F.col("chunks") - 1)).alias("chunk"))
 
     def solve(left: pa.Table, right: pa.Table) -> pa.Table:
         out: list[tuple[np.ndarray, ...]] = []

@@ -128,21 +128,22 @@ def link_fingerprints(prints: DataFrame, max_bits: int = 2, group_limit: int = 5
 
 
 def _link_by_midpoints(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Links values that share a value at most half of ``max_bits`` bits from both.
+    """Links values that share a value about half of ``max_bits`` bits from both.
 
-    Two values within 2r bits have such a value between them, and all values
-    around it are within 2r bits of each other: a link from each to the
-    smallest is enough.  An odd limit needs one more bit on one side.
+    Two values within 2r bits have a value between them that is at most r bits
+    from each, and all values so near to it are within 2r bits of each other: a
+    link from each to the smallest is enough.  With an odd limit, one of the two
+    may be one bit further away, so all link to the smallest of the nearer ones.
     """
     value, half = F.col("fingerprint"), max_bits // 2
-    flips = [0] + [sum(1 << b for b in bits) for r in range(1, half + 1)
+    flips = [0] + [sum(1 << b for b in bits) for r in range(1, max_bits - half + 1)
                    for bits in combinations(range(64), r)]
-    if max_bits % 2:
-        raise ValueError("large groups need an even limit of bits")
     signed = [f - (1 << 64) if f >> 63 else f for f in flips]
     around = prints.select("fingerprint", F.explode(F.transform(
         F.array(*[F.lit(f) for f in signed]), lambda f: value.bitwiseXOR(f))).alias("between"))
-    first = around.groupBy("between").agg(F.min("fingerprint").alias("b"), F.count("*").alias("n"))
+    near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("between"))) <= half
+    first = around.groupBy("between").agg(F.min(F.when(near, F.col("fingerprint"))).alias("b"),
+                                          F.count("*").alias("n"))
     return (around.join(first.filter("n > 1"), "between").filter("fingerprint <> b")
             .select(F.col("fingerprint").alias("a"), "b").distinct())
 
@@ -178,10 +179,9 @@ def keep_first(documents: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
     """
     ensure_checkpoint_dir(documents.sparkSession)
     # stored, as a row must have the same number when it is dropped
-    numbered = documents.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
-    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    marked = numbered.select(name.alias("name"), fingerprints(F.col("text"), shingle)
+    numbered = documents.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("n")).checkpoint()
+    name = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), "row.doc_id", "n")
+    marked = numbered.select(name.alias("name"), fingerprints(F.col("row.text"), shingle)
                              .alias("fingerprint")).checkpoint()
-    dropped = (_with_first(marked, max_bits).filter("name._row <> first._row")
-               .select(F.col("name._row").alias("_row")))
-    return numbered.join(dropped, "_row", "left_anti").drop("_row")
+    dropped = _with_first(marked, max_bits).filter("name.n <> first.n").select("name.n")
+    return numbered.join(dropped, "n", "left_anti").select("row.*")

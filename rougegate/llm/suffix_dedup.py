@@ -321,7 +321,7 @@ def remove_repeated_strings(documents: DataFrame, width: int = 400) -> DataFrame
                .filter(F.col("size") > ANCHOR_BYTES)
                .select("anchor", F.lit(1).cast("bigint").alias("crowded")))
     meet = F.when(F.col("crowded") > 0, F.xxhash64("anchor", "content")).otherwise(F.col("anchor"))
-    found = (passages.join(F.broadcast(crowded), "anchor", "left").fillna(0, ["crowded"])
+    found = (passages.join(crowded, "anchor", "left").fillna(0, ["crowded"])
              .groupBy(F.pmod(meet, F.lit(parts)).alias("bucket"))
              .applyInArrow(_compare_passages(parts), _schema(FOUND)).checkpoint())
     grouped = packed_texts(keyed).groupBy("part")

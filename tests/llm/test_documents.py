@@ -173,8 +173,9 @@ def test_close_fingerprints_in_small_and_large_groups(spark):
     want = plain.components(dict(enumerate(sorted(values))), 2)
     signed = [(v - (v >> 63 << 64),) for v in sorted(values)]
     frame = spark.createDataFrame(signed, "fingerprint long")
-    for limit in (1, 3, 512):
-        links = simhash.link_fingerprints(frame, 2, limit)
+    odd = plain.components(dict(enumerate(sorted(values))), 3)
+    for bits, limit, want in ((2, 1, want), (2, 3, want), (2, 512, want), (3, 1, odd), (3, 512, odd)):
+        links = simhash.link_fingerprints(frame, bits, limit)
         roots = {r.node: r.root for r in components.connected_components(links).collect()}
         groups: dict = {}
         for i, (v,) in enumerate(signed):
@@ -208,6 +209,30 @@ def test_mix(documents, docs):
     assert mixing.mixed_documents(documents).columns == documents.columns
 
 
+def test_columns_of_any_name_and_empty_tables(spark, nothing):
+    names = ["_row", "_n", "_id", "_hash", "_copies", "_copy", "row", "n", "s", "rule", "col", "n_words"]
+    docs = [(i, f"word{i} " * 40 + f"end{i}") for i in range(20)]
+    extra = spark.createDataFrame(docs, "doc_id long, text string").withColumn("source", F.lit("s"))
+    extra = extra.select("*", *[F.concat(F.lit(name), F.col("doc_id")).alias(name) for name in names])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, quality int")
+    for stage in (simhash.keep_first, mixing.mixed_documents, secret_scan.mask_secrets,
+                  lambda d: quality_rules.keep_good(d, labels)):
+        out = stage(extra)
+        assert out.columns == extra.columns
+        assert all(r[name] == f"{name}{r.doc_id}" for r in out.collect() for name in names)
+        assert stage(nothing).count() == 0
+
+
+def test_bins_are_even_where_weights_are_low(spark):
+    """Documents of low quality have large keys; no range of them gets more rows than others."""
+    poor = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("s").alias("source"),
+                                    F.concat(F.lit("# $ % & "), "id").alias("text"))
+    rows = mixing.mix_sources(poor, bin_rows=500)
+    assert rows.agg(F.sum("taken")).first()[0] == 30_000
+    sizes = mixing.key_ranges(mixing.sized_documents(poor), 500, 0).groupBy("_bin").count().collect()
+    assert max(r["count"] for r in sizes) < 1000
+
+
 def test_budget_is_shared_again_above_the_cap(spark):
     sources = spark.createDataFrame([("a", 10, 5.0), ("b", 100, 2.0), ("c", 100, 1.0), ("d", 0, 5.0)],
                                     "source string, source_size long, weight double")

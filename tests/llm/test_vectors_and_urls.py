@@ -16,13 +16,15 @@ def test_top_k_equals_brute_force(spark):
     rows = [(i, [pick.gauss(i % 5, 1) / 4 for _ in range(6)]) for i in range(400)]
     rows += [(i, rows[7][1]) for i in range(400, 450)]  # ties
     odd = [(500, None), (510, [1.0, None, 1.0, 1.0, 1.0, 1.0]), (520, [math.nan] * 6),
-           (530, [math.inf] * 6), (540, [1.0]), (550, []), (None, rows[0][1])]
+           (530, [math.inf] * 6), (None, rows[0][1])]
+    odd += [(540, [1.0]), (541, [0.5]), (542, [2.0]), (550, []), (551, [])]  # other lengths
     vectors = spark.createDataFrame(rows + odd, "vec_id long, v array<float>").select(
         "vec_id", nearest.quantize(F.col("v")).alias("vector"))
     values = {r.vec_id: r.vector for r in vectors.collect()
-              if r.vec_id is not None and r.vec_id < 500}
+              if r.vec_id is not None and r.vector is not None}
     want = {(q, rank, i, -s) for q in values if q % 10 == 0 for rank, (s, i) in enumerate(sorted(
-        (-sum(a * b for a, b in zip(values[q], values[i])), i) for i in values if i != q)[:5], 1)}
+        (-sum(a * b for a, b in zip(values[q], values[i])), i) for i in values
+        if i != q and len(values[i]) == len(values[q]))[:5], 1)}
     for block, chunk in ((1024, 20_000), (7, 60)):
         found = nearest.top_k(vectors, F.col("vec_id") % 10 == 0, pivots=8, block=block, chunk=chunk)
         assert {tuple(r) for r in found.collect()} == want
