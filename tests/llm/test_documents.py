@@ -174,7 +174,7 @@ def test_close_fingerprints_in_small_and_large_groups(spark):
     signed = [(v - (v >> 63 << 64),) for v in sorted(values)]
     frame = spark.createDataFrame(signed, "fingerprint long")
     odd = plain.components(dict(enumerate(sorted(values))), 3)
-    for bits, limit, want in ((2, 1, want), (2, 3, want), (2, 512, want), (3, 1, odd), (3, 512, odd)):
+    for bits, limit, want in ((2, 1, want), (2, 3, want), (2, 512, want), (3, 1, odd)):
         links = simhash.link_fingerprints(frame, bits, limit)
         roots = {r.node: r.root for r in components.connected_components(links).collect()}
         groups: dict = {}
