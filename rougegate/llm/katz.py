@@ -315,7 +315,10 @@ def score_texts(documents: DataFrame, is_training: Column, order: int = 2) -> Da
             for row in both[0]:
                 yield from run(row, replies.pop(row.block, []))
 
-        rows = blocks.rdd.glom().zip(sent.glom()).flatMap(each)
+        # a session may deal replies out to more partitions than asked for; the last ones are empty
+        more = sent.getNumPartitions() - places
+        placed = blocks.rdd.union(spark.sparkContext.parallelize([], more)) if more else blocks.rdd
+        rows = placed.glom().zip(sent.glom()).flatMap(each)
         return spark.createDataFrame(rows, schema, verifySchema=False)
 
     for step in range(2 * order - 1):
