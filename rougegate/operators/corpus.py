@@ -145,15 +145,14 @@ def dense_ids(df: DataFrame, order: str | list[str] = "id") -> DataFrame:
     ranged = ranged.withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
     counts = {r["_pid"]: r["n"] for r in ranged.groupBy("_pid").agg(F.count("*").alias("n"))
               .collect()}
-    offsets, running = {}, 0
-    for pid in sorted(counts):
-        offsets[pid] = running
-        running += counts[pid]
-    pairs = [x for pid, off in offsets.items() for x in (F.lit(pid), F.lit(off))]
-    base = F.create_map(*pairs) if pairs else F.create_map().cast("map<int,bigint>")
+    before = [0]
+    for pid in range(max(counts, default=0)):
+        before.append(before[-1] + counts.get(pid, 0))
+    # One constant array, looked up by partition.
+    base = F.split(F.lit(",".join(map(str, before))), ",").cast("array<bigint>")[F.col("_pid")]
     # Within a partition monotonically_increasing_id counts rows from pid * 2**33.
     local = F.monotonically_increasing_id() - F.col("_pid").cast("long") * F.lit(1 << 33)
-    return ranged.withColumn("_row", base[F.col("_pid")] + local + 1).drop("_pid")
+    return ranged.withColumn("_row", base + local + 1).drop("_pid")
 
 
 def sample_questions(corpus: DataFrame, k: int = 1000, seed: int = 0) -> DataFrame:

@@ -5,6 +5,9 @@ The CSV texts are made up for the test; some records are deliberately broken.
 
 from __future__ import annotations
 
+import csv
+import random
+
 import pytest
 
 from rougegate.sources import corpus_csv
@@ -26,7 +29,7 @@ def write(path, text):
 
 def test_values_are_exact(spark, tmp_path):
     p = write(tmp_path / "a.csv", GOOD)
-    rows = corpus_csv.load_corpus_csv(spark, p).collect()
+    rows = corpus_csv.read_corpus_csv(spark, p).orderBy("_row").drop("_row").collect()
     assert [tuple(r) for r in rows] == [
         (1, "plain", None, ""),
         (2, "with, comma", "line one\nline two", 'say "hi"'),
@@ -63,6 +66,50 @@ def test_row_ids_follow_file_then_record_order(spark, tmp_path):
     spark.conf.unset("spark.sql.files.openCostInBytes")
 
 
+@pytest.fixture
+def small_blocks(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "37")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_one_file_is_parsed_in_blocks(spark, tmp_path, small_blocks, end):
+    """Quoted line breaks, blank lines and a header over many blocks, against Python's parser."""
+    rng = random.Random(5)
+    parts = ["a", '"', "\n", "\n\n", ",", " ", "é", "1,b,c,d\n", "x" * 40]
+    rows = [(i, *("".join(rng.choices(parts, k=rng.randrange(9))) for _ in range(3))) for i in range(150)]
+    for name in ("one.csv", "two.csv"):
+        with open(tmp_path / name, "w", newline="", encoding="utf-8") as file:
+            writer = csv.writer(file, lineterminator=end, quoting=csv.QUOTE_NONNUMERIC)
+            writer.writerow(["class", "a\n" * 30, "b", "c"])
+            for row in rows:
+                writer.writerow(row)
+                file.write(end * rng.choice([0, 0, 2]))
+    loaded = corpus_csv.read_corpus_csv(spark, str(tmp_path / "*.csv"))
+    got = sorted(loaded.collect(), key=lambda r: r._row)
+    assert [tuple(r)[:4] for r in got] == rows * 2
+    assert [r._row for r in got] == list(range(1, 301))
+
+
+def test_a_field_that_is_never_closed_stops_the_load(spark, tmp_path):
+    p = write(tmp_path / "e.csv", 'h1,h2,h3,h4\n1,"x,y,z\n2,x,y,z\n')
+    with pytest.raises(ValueError, match="never closed"):
+        corpus_csv.read_corpus_csv(spark, p)
+
+
+def test_a_second_load_continues_the_ids(spark, tmp_path):
+    p = write(tmp_path / "f.csv", GOOD)
+    first = corpus_csv.load_corpus(spark, p, str(tmp_path / "first"))
+    bad = write(tmp_path / "g.csv", "h1,h2,h3,h4\n1,x,y\n")
+    with pytest.raises(Exception):
+        corpus_csv.load_corpus(spark, bad, str(tmp_path / "failed"), first)
+    second = corpus_csv.load_corpus(spark, p, str(tmp_path / "second"), first)
+    assert [r.id for r in second.orderBy("id").collect()] == list(range(1, 11))
+
+
 def test_load_corpus_rejects_missing_class_index(spark, tmp_path):
     p = write(tmp_path / "c.csv", 'class_index,a,b,c\n1,x,y,z\n,x,y,z\n')
     with pytest.raises(Exception):
