@@ -185,7 +185,7 @@ def _follow(block: dict, answers: list[np.ndarray], stats: list[list[int]], orde
     if asked is None:
         return keys, [np.bincount(place[trains], minlength=len(keys))]
     total, _, texts, *seen = stats[0]
-    counts, left = np.abs(asked[0]), good_turing(seen)
+    counts, left = asked[0] >> 1, good_turing(seen)
     lost = sum(n * (r - left[r]) for r, n in enumerate(seen[:DISCOUNTED], 1))
     known = counts[place]
     share, others = _share(_kept(known, left), np.array(total), np.array(lost))
@@ -198,10 +198,10 @@ def _follow(block: dict, answers: list[np.ndarray], stats: list[list[int]], orde
         keys, first, place = _distinct(_mix(contexts[within], words))
         if (asked := next(answers, None)) is None:
             return keys, [np.bincount(place[trains], minlength=len(keys))]
-        counts, left = np.abs(asked[0]), good_turing(stats[level][3:])
+        counts, left = asked[0] >> 1, good_turing(stats[level][3:])
         unseen = counts[place] == 0
         if (asked_again := next(answers, None)) is None:
-            mine = asked[0] < 0  # each n-gram is added by one block
+            mine = asked[0] % 2 == 1  # each n-gram is added by one block
             at, own = within[first[mine]], counts[mine]
             sums = [np.bincount(at, own - _kept(own, left), len(contexts)),
                     np.bincount(at, chance[first[mine]], len(contexts)),
@@ -243,8 +243,8 @@ def _ask(row: Row, replies: list[Row], stats: list[list[int]], order: int, bucke
 def _add_up(table: pa.Table, step: int) -> pa.Table:
     """The sums over all blocks, for each block's keys.
 
-    Counts are negative for the first block that has the n-gram in a training
-    text.  A row without a block holds the sum of all counts, how many keys have
+    Counts are doubled, and one more for the first block that has the n-gram in
+    a training text (signed ones take four times the space).  A row without a block holds the sum of all counts, how many keys have
     one, the count of text ends, and how many keys have 1, 2, ...
     """
     table = table.sort_by("block")
@@ -257,7 +257,8 @@ def _add_up(table: pa.Table, step: int) -> pa.Table:
         has = np.flatnonzero(numbers[0])[::-1]
         owner = np.zeros(len(keys), np.int64)
         owner[place[has]] = has  # the first one stays
-        each[0, owner[sums > 0]] *= -1
+        each[0] *= 2
+        each[0, owner[sums > 0]] += 1
         stats = [int(sums.sum()), int((sums > 0).sum()), int(sums[keys == END].sum()),
                  *np.bincount(np.minimum(sums, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:-1].tolist()]
     else:  # only a context with unseen words after it needs to know what the others cover
