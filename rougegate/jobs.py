@@ -10,6 +10,8 @@ under a fresh folder inside the session's checkpoint folder
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +26,11 @@ from rougegate.operators import tables as TB
 from rougegate.plans import change_feed as CF
 from rougegate.plans import feed as FD
 from rougegate.plans import quality_loop as QL
+from rougegate.plans import topic_split as TS
 from rougegate.plans import upkeep as UP
 from rougegate.session import ensure_checkpoint_dir, new_work_dir
 from rougegate.sources import topics as TP
+from rougegate.sources.keyed_topics import KeyedFolder
 from rougegate.streaming import live_feed as LF
 from rougegate.streaming import pipelines as PL
 
@@ -457,6 +461,16 @@ def write_topic(spark: SparkSession, base: str) -> DataFrame:
                          new_work_dir(spark, "write-topic"))
 
 
+def split_topics_by_question(spark: SparkSession, base: str) -> DataFrame:
+    """The four topics published anew, with eight partitions keyed by question."""
+    folder = new_work_dir(spark, "keyed-topics")
+    read = [TS.split_topic(topic, KeyedFolder(f"{folder}/{name}")).select(
+        F.lit(name).alias("topic"), F.col("source_offset").alias("msg_offset"),
+        F.col("msg_key").alias("message_key"), F.col("msg_partition").alias("new_partition"),
+        F.col("msg_offset").alias("new_offset"), "value") for name, topic in read_topics(spark, base).items()]
+    return reduce(DataFrame.unionByName, read)
+
+
 def worker_stream(spark: SparkSession, base: str) -> DataFrame:
     """The answer worker drained over the pending topic."""
     return PL.run_worker(spark, TP.table_topic(spark, base, "pending_topic"),
