@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from rougegate.session import ensure_checkpoint_dir
 
 #: Bytes of text in a block; a longer document is a block of its own.
-BLOCK_BYTES = 10_000_000
+BLOCK_BYTES = 7_000_000
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
 #: Stands for the context of a text's first word.
