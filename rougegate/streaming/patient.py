@@ -69,7 +69,9 @@ def patient_generator(make_responder: Callable[[], G.Responder], max_calls: int
                 if failures < max_calls:
                     wait = quota_wait_ms if last == "quota" else backoff_ms(failures)
                     state.update((pickle.dumps(request), failures, wait_ms + wait, started, last))
-                    state.setTimeoutDuration(wait)
+                    # Spark counts from the start of the micro-batch, not from the failed call
+                    behind = max(0, round(time.time() * 1000) - state.getCurrentProcessingTimeMs())
+                    state.setTimeoutDuration(behind + wait)
                     return
                 yield result(request, failures, False, None, wait_ms, None, None, last)
             else:
